@@ -9,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -26,12 +31,12 @@ def nan_to_null(value: Column) -> Column:
 
 def as_number(name: str) -> Column:
     """The column as a double that is null when missing."""
-    return nan_to_null(named(name).cast("double"))
+    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
 
 
 def as_category(name: str) -> Column:
     """The column as exact text; booleans become ``true`` and ``false``."""
-    return named(name).cast("string")
+    return F.expr(f"CAST({quoted(name)} AS STRING)")
 
 
 def null_if_in(value: Column, placeholders: Sequence) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from wellcast.functions.classes import best_class, class_index, class_shares, softmax
 from wellcast.functions.values import as_number, named
 from wellcast.ml.stage import PREDICTION, PROBABILITIES, Setting, Stage
+from wellcast.sources.storage import checkpoint
 
 LEAF = "leaf"
 
@@ -63,7 +64,8 @@ class FeatureVector(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         arrays = [name for name in self["inputCols"] if isinstance(dataset.schema[name].dataType, ArrayType)]
-        numbers = [F.coalesce(as_number(name), F.lit(0.0)) for name in self["inputCols"] if name not in arrays]
+        zero = F.lit(0.0)
+        numbers = [F.coalesce(as_number(name), zero) for name in self["inputCols"] if name not in arrays]
         values = F.concat(F.array(*numbers).cast("array<double>"), *map(named, arrays))
         return dataset.withColumn(_VECTOR, array_to_vector(values))
 
@@ -80,6 +82,13 @@ class ClassNames(Stage, Transformer):
 
 
 class _FittedByMLlib(Classifier):
+    """MLlib reads its rows several times and sends their whole lineage along with every iteration.
+
+    A checkpoint prepares them once, keeps tasks small, and is all that a lost executor falls back on.
+    """
+
+    checkpointRows = Setting("whether to checkpoint the feature vectors; of no use if they are cheap to make", True)
+
     @abstractmethod
     def _learner(self, dataset: DataFrame) -> Estimator:
         """The MLlib estimator with this classifier's settings."""
@@ -89,8 +98,10 @@ class _FittedByMLlib(Classifier):
         # Declaring the classes saves MLlib a pass, and keeps a class that training happens to lack.
         declared = {"ml_attr": {"type": "nominal", "vals": list(self["classes"])}}
         label = class_index(named(self["labelCol"]), self["classes"]).cast("double").alias(_LABEL, metadata=declared)
-        learner = self._learner(dataset).setParams(featuresCol=_VECTOR, labelCol=_LABEL, **_OUTPUTS)
-        model = learner.fit(vectors.transform(dataset).select(_VECTOR, label))
+        rows = vectors.transform(dataset).select(_VECTOR, label)
+        if self["checkpointRows"]:
+            rows = checkpoint(rows)
+        model = self._learner(rows).setParams(featuresCol=_VECTOR, labelCol=_LABEL, **_OUTPUTS).fit(rows)
         return PipelineModel([vectors, model, ClassNames(classes=self["classes"])])
 
 
@@ -99,7 +110,7 @@ class Logistic(_FittedByMLlib):
 
     standardise = Setting("whether the penalty applies to coefficients of standardised features", True)
     maxIter = Setting("the most iterations of the solver", 1000)
-    tol = Setting("the relative change of the objective at which the solver stops", 1e-9)
+    tol = Setting("the relative change of the objective at which the solver stops", 1e-6)
 
     def _learner(self, dataset: DataFrame) -> Estimator:
         n_rows = dataset.count()
@@ -147,6 +158,8 @@ class Forest(_FittedByMLlib):
         return RandomForestClassifier(
             numTrees=self["numTrees"],
             featureSubsetStrategy="sqrt",
+            # Rows remember their nodes, so the growing forest is not sent out and walked at every level.
+            cacheNodeIds=True,
             maxDepth=self["maxDepth"],
             maxBins=self["maxBins"],
             seed=self["seed"],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -34,24 +34,26 @@ def learn_vocabularies(
     return {name: counts for name, counts in vocabularies.items() if counts}
 
 
-def category_number(column: str, categories: Sequence[str | None]) -> Column:
-    """The place of the row's value in a short list of categories, from 1, or 0 if it is not listed."""
-    of_null = categories.index(None) + 1 if None in categories else 0
-    place = F.array_position(constant(list(categories), "array<string>"), as_category(column))
-    return F.coalesce(place.cast("int"), F.lit(of_null))
+def look_up(categories: Mapping[str, Sequence[str | None]], answers: Sequence[Sequence], answer_type: str) -> Column:
+    """An array with one answer per column, chosen by the row's value among the column's few categories.
 
+    A column's answers are listed for an unseen value, for each category, and for an unseen null.
+    All columns share one loop: written out one by one, the generated method grows too large for
+    the JVM to compile, which makes it some ten times slower.
+    """
+    listed = [list(seen) for seen in categories.values()]
+    values, table = constant(listed, "array<array<string>>"), constant(answers, f"array<array<{answer_type}>>")
+    of_null = constant([[*seen, None].index(None) + 1 for seen in listed], "array<int>")
+    return F.transform(
+        F.array(*map(as_category, categories)).cast("array<string>"),
+        lambda value, i: table[i][F.coalesce(F.array_position(values[i], value), of_null[i])],
+    )
 
-def indicator_block(
-    column: str, categories: Sequence[str | None], on: Sequence[float], off: Sequence[float], element_type: str
-) -> Column:
-    """One number per category: its ``on`` value if the row holds it, else its ``off`` value.
 
-    A column has only one more such array than it has categories, so rows look theirs up in a
-    literal table. The generated code stays small however wide the result is.
-    """
-    places = range(len(categories))
-    table = [[on[place] if place == held else off[place] for place in places] for held in (None, *places)]
-    return constant(table, f"array<array<{element_type}>>")[category_number(column, categories)]
+def indicator_patterns(on: Sequence[float], off: Sequence[float]) -> list[list[float]]:
+    """The answers of :func:`look_up` that give each category its ``on`` value if held and else its ``off`` value."""
+    places = range(len(on))
+    return [[on[place] if place == held else off[place] for place in places] for held in (None, *places, None)]
 
 
 class IndicatorEncoder(Stage, Estimator):
@@ -72,9 +74,8 @@ class IndicatorModel(Stage, Model):
     categories = Setting("the ordered categories of each encoded column")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        learned = self["categories"].items()
-        blocks = [indicator_block(name, seen, [1] * len(seen), [0] * len(seen), "int") for name, seen in learned]
-        unseen = [(category_number(name, seen) == 0).cast("int") for name, seen in learned]
-        return dataset.withColumns(
-            {"indicators": F.concat(constant([], "array<int>"), *blocks), "n_unseen": sum(unseen, F.lit(0))}
-        )
+        categories = self["categories"]
+        patterns = [indicator_patterns([1] * len(seen), [0] * len(seen)) for seen in categories.values()]
+        looked_up = dataset.withColumn("_blocks", look_up(categories, patterns, "array<int>"))
+        unseen = F.array_size(F.filter("_blocks", lambda block: ~F.array_contains(block, 1)))
+        return looked_up.withColumns({"indicators": F.flatten("_blocks"), "n_unseen": unseen}).drop("_blocks")

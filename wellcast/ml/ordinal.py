@@ -9,8 +9,8 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import as_category, named
-from wellcast.ml.indicators import category_number, count_categories
+from wellcast.functions.values import as_category, quoted
+from wellcast.ml.indicators import count_categories, look_up
 from wellcast.ml.stage import Setting, Stage
 from wellcast.operators.joins import salted_lookup
 from wellcast.operators.ranking import number_rows
@@ -79,17 +79,20 @@ class OrdinalModel(Stage, Model):
         return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        source = dataset.withColumns({name: as_category(name) for name in self["columns"]})
-        joined, codes = source, {}
-        for index, (name, facts) in enumerate(self["columns"].items()):
-            if facts["listed"] is not None:
-                found = F.nullifzero(category_number(name, facts["listed"]))
-            else:
-                joined = self._join_codes(joined, source, name, f"_code_{index}")
-                found = F.col(f"_code_{index}")
-            otherwise = F.when(named(name).isNull(), facts["null_code"]).otherwise(UNSEEN_VALUE)
-            codes[name] = F.coalesce(found, otherwise).cast("bigint")
-        return joined.withColumns(codes).select(*map(named, dataset.columns))
+        columns = self["columns"]
+        listed = {name: facts["listed"] for name, facts in columns.items() if facts["listed"] is not None}
+        large = [name for name in columns if name not in listed]
+        codes = {name: f"_codes[{index}]" for index, name in enumerate(listed)}
+
+        joined = source = dataset.withColumns({name: as_category(name) for name in large})
+        for index, name in enumerate(large):
+            joined = self._join_codes(joined, source, name, f"_code_{index}")
+            unmatched = f"IF({quoted(name)} IS NULL, {columns[name]['null_code']}, {UNSEEN_VALUE})"
+            codes[name] = f"coalesce(_code_{index}, {unmatched})"
+
+        answers = [[UNSEEN_VALUE, *range(1, len(seen) + 1), UNSEEN_NULL] for seen in listed.values()]
+        coded = joined.withColumn("_codes", look_up(listed, answers, "bigint"))
+        return coded.selectExpr(*[f"{codes.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns])
 
     def _join_codes(self, df: DataFrame, source: DataFrame, name: str, output: str) -> DataFrame:
         entries = self.dictionary.where(F.col("column_name") == name).select("category", "code").toDF(name, output)

@@ -67,9 +67,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share work whose cost goes by rows rather than by bytes."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    """How many tasks should share work whose cost goes by rows: a few for few rows, else whole waves of the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
+    return max(1, min(waves * cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
 
 
 def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -80,6 +81,20 @@ def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     return df.repartition(task_count(df.sparkSession, n_rows), named(key)).sortWithinPartitions(named(key))
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a table that is stored in too few pieces to keep the cores busy with costly rows.
+
+    A Parquet row group of up to a million rows is read by one task. Large tables come back as they are.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    n_rows = scan.count()
+    worthwhile = 4 * _MIN_ROWS_PER_TASK < n_rows < cores * _MAX_ROWS_PER_TASK / 2
+    return scan.repartition(task_count(spark, n_rows), named(key)) if worthwhile else scan
+
+
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:
     """Submit independent Spark jobs side by side, so that one fills the gaps between another's stages."""
     with ThreadPoolExecutor(threads) as pool:

@@ -29,5 +29,5 @@ def salted_lookup(df: DataFrame, wanted: DataFrame, table: DataFrame, on: str, s
     """
     n_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64(named(spread_by)), F.lit(n_salts)).alias("_salt")
-    copies = wanted.select(on, salt).distinct().join(table, on)
+    copies = wanted.select(named(on), salt).distinct().join(table, on)
     return df.select("*", salt).join(copies, [on, "_salt"], "left").drop("_salt")

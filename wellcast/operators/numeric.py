@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wellcast.functions.values import as_number
-from wellcast.operators.cells import aggregate_columns, number_cells
+from wellcast.operators.cells import aggregate_columns, for_every_column, number_cells
 from wellcast.operators.frames import pinned, small_table
 from wellcast.operators.joins import natural_join
 from wellcast.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY = ["mean", "std", "min_value", *QUARTILES, "max_value"]
+_COUNTS = ["n_values", "n_missing"]
 
 
 def moments(value: Column) -> dict[str, Column]:
@@ -68,14 +69,13 @@ def describe_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     spread = quantiles.join(_quantile_table(distances, ["column_name"], {"mad": 0.5}), "column_name")
 
-    def measures(name: str) -> dict[str, Column]:
-        value = as_number(name)
-        return {**moments(value), "skewness": F.skewness(value), "kurtosis": F.kurtosis(value)}
+    measures = {**moments(F.col("value")), "skewness": F.skewness("value"), "kurtosis": F.kurtosis("value")}
+    measured = cells.groupBy("column_name").agg(*[measure.alias(name) for name, measure in measures.items()])
 
     n, varies = F.col("n_values").cast("double"), F.col("min_value") < F.col("max_value")
     skewness = F.sqrt(n * (n - 1)) / (n - 2) * F.col("skewness")
     kurtosis = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * F.col("kurtosis") + 6)
-    summary = aggregate_columns(df, columns, measures).join(F.broadcast(spread), "column_name", "left")
+    summary = for_every_column(measured.join(F.broadcast(spread), "column_name", "left"), columns, _COUNTS)
     return summary.withColumns(
         {
             "iqr": F.col("q3") - F.col("q1"),

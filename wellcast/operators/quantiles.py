@@ -128,7 +128,9 @@ def _narrow(values: DataFrame, groups: Sequence[str], searches: Sequence[_Search
     )
 
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    inside = natural_join(values, F.broadcast(brackets)).where(value.between(start, stop))
+    # Ruling most values out by their band alone is far cheaper than looking each one up.
+    nearby = values.where(f"band IN ({', '.join(map(str, {search.band for search in searches}))})")
+    inside = natural_join(nearby, F.broadcast(brackets)).where(value.between(start, stop))
     binned = inside.withColumn("bin", F.floor((value - start) / (stop - start) * _BINS_PER_BRACKET))
     hits = _hits(_histogram(binned, ["bracket"], "bin").join(F.broadcast(targets), "bracket")).collect()
 

@@ -26,9 +26,9 @@ def majority() -> Pipeline:
     return Pipeline(stages=[Majority(**TARGET)])
 
 
-def logistic() -> Pipeline:
+def logistic(**settings) -> Pipeline:
     """The solver standardises the features itself, which lets the indicators stay sparse."""
-    classifier = Logistic(inputCols=[FEATURES], standardise=True, **TARGET)
+    classifier = Logistic(inputCols=[FEATURES], standardise=True, **TARGET, **settings)
     return Pipeline(stages=[*preparations.for_linear_models(standardise=False), classifier])
 
 
