@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wellcast.plans.statements import sql_for
+
 
 def duck(data_dir):
     """A DuckDB connection with a view for each pump table in the folder."""
@@ -40,3 +42,13 @@ def _same(a, b):
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(map(_same, a, b))
     return a == b
+
+
+def frame(df):
+    """A Spark result in pandas."""
+    return df.toArrow().to_pandas()
+
+
+def stated(job, data_dir):
+    """What a job's SQL gives, in pandas."""
+    return duck(data_dir).sql(sql_for(job)).to_arrow_table().to_pandas()
