@@ -25,6 +25,7 @@ def test_csv_files_can_be_imported_and_run(spark, tmp_path):
     cli.main(["run", "csv_load_join_split", f"--input={tmp_path}/tables", f"--output={tmp_path}/out"])
     result = Outputs(spark, f"{tmp_path}/out").table("result").read()
     assert_matches_sql(result, sql_for(JOBS["csv_load_join_split"]), as_table)
+    assert PumpTables(spark, f"{tmp_path}/tables").labelled().count() == result.where("dataset = 'labelled'").first().n_rows
 
 
 def test_a_saved_model_can_score_a_table(spark, awkward, tmp_path):

@@ -71,8 +71,10 @@ def test_a_finished_table_is_not_built_again(spark, outputs):
     assert outputs.table("t").read_or_build(lambda: failing(spark)).count() == 3
 
 
-def test_merges_write_only_what_they_touch_until_the_table_is_compacted(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "k", max_layers=2), dict.fromkeys(range(50), 0)
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_merges_write_only_what_they_touch_until_the_table_is_compacted(spark, tmp_path, max_broadcast_keys):
+    table = KeyedTable(spark, str(tmp_path), "k", max_layers=2, max_broadcast_keys=max_broadcast_keys)
+    expected = dict.fromkeys(range(50), 0)
     table.replace(small_table(spark, expected.items(), "k int, at int"))
     written = []
     for changes in [[(1, 5), (1, 3), (60, 1)], [(1, 4), (2, 1)], [(60, 2)], [(3, 9)]]:

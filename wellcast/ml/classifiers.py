@@ -20,12 +20,12 @@ from pyspark.sql.types import ArrayType
 from wellcast.functions.classes import best_class, class_index, class_shares, softmax
 from wellcast.functions.values import as_number, named
 from wellcast.ml.stage import PREDICTION, PROBABILITIES, Setting, Stage
+from wellcast.operators.frames import for_quick_passes
 from wellcast.sources.storage import checkpoint
 
-LEAF = "leaf"
-
 _VECTOR, _LABEL = "_vector", "_label"
 _OUTPUTS = {"rawPredictionCol": "_raw", "probabilityCol": "_probability", "predictionCol": "_class"}
+_COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, **_OUTPUTS}
 
 # Room for the split statistics of one pass. With less, a deep level takes several passes over the rows.
 _SPLIT_STATISTICS_MB = 512
@@ -90,8 +90,8 @@ class _FittedByMLlib(Classifier):
     checkpointRows = Setting("whether to checkpoint the feature vectors; of no use if they are cheap to make", True)
 
     @abstractmethod
-    def _learner(self, dataset: DataFrame) -> Estimator:
-        """The MLlib estimator with this classifier's settings."""
+    def _train(self, rows: DataFrame) -> Transformer:
+        """Fit the MLlib model on rows of feature vector and class index."""
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         vectors = FeatureVector(inputCols=self["inputCols"])
@@ -99,9 +99,7 @@ class _FittedByMLlib(Classifier):
         declared = {"ml_attr": {"type": "nominal", "vals": list(self["classes"])}}
         label = class_index(named(self["labelCol"]), self["classes"]).cast("double").alias(_LABEL, metadata=declared)
         rows = vectors.transform(dataset).select(_VECTOR, label)
-        if self["checkpointRows"]:
-            rows = checkpoint(rows)
-        model = self._learner(rows).setParams(featuresCol=_VECTOR, labelCol=_LABEL, **_OUTPUTS).fit(rows)
+        model = self._train(checkpoint(rows) if self["checkpointRows"] else rows)
         return PipelineModel([vectors, model, ClassNames(classes=self["classes"])])
 
 
@@ -112,8 +110,8 @@ class Logistic(_FittedByMLlib):
     maxIter = Setting("the most iterations of the solver", 1000)
     tol = Setting("the relative change of the objective at which the solver stops", 1e-6)
 
-    def _learner(self, dataset: DataFrame) -> Estimator:
-        n_rows = dataset.count()
+    def _train(self, rows: DataFrame) -> Transformer:
+        n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("there are no rows to learn from")
         # MLlib averages the loss and scales by the sample deviation. Correcting the penalty for
@@ -125,7 +123,8 @@ class Logistic(_FittedByMLlib):
             standardization=self["standardise"],
             maxIter=self["maxIter"],
             tol=self["tol"],
-        )
+            **_COLUMNS,
+        ).fit(for_quick_passes(rows, n_rows))
 
 
 class Tree(_FittedByMLlib):
@@ -136,14 +135,15 @@ class Tree(_FittedByMLlib):
     maxBins = Setting("the most candidate thresholds per feature", 64)
     seed = Setting("the seed of the sample that thresholds are chosen from", 42)
 
-    def _learner(self, dataset: DataFrame) -> Estimator:
+    def _train(self, rows: DataFrame) -> Transformer:
         return DecisionTreeClassifier(
             maxDepth=self["maxDepth"],
             minInstancesPerNode=self["minLeafRows"],
             maxBins=self["maxBins"],
             seed=self["seed"],
             maxMemoryInMB=_SPLIT_STATISTICS_MB,
-        )
+            **_COLUMNS,
+        ).fit(rows)
 
 
 class Forest(_FittedByMLlib):
@@ -154,7 +154,7 @@ class Forest(_FittedByMLlib):
     maxBins = Setting("the most candidate thresholds per feature", 32)
     seed = Setting("the seed of the samples of rows and features", 42)
 
-    def _learner(self, dataset: DataFrame) -> Estimator:
+    def _train(self, rows: DataFrame) -> Transformer:
         return RandomForestClassifier(
             numTrees=self["numTrees"],
             featureSubsetStrategy="sqrt",
@@ -164,7 +164,8 @@ class Forest(_FittedByMLlib):
             maxBins=self["maxBins"],
             seed=self["seed"],
             maxMemoryInMB=_SPLIT_STATISTICS_MB,
-        )
+            **_COLUMNS,
+        ).fit(rows)
 
 
 class Majority(Classifier):

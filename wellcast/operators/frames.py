@@ -20,6 +20,7 @@ from wellcast.functions.values import named
 # Below the first figure a task costs more to start than to run; above the second it risks spilling.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MIN_ROWS_PER_QUICK_TASK = 25_000
 
 _MAX_SUMMARY_ROWS = 100_000
 
@@ -81,6 +82,11 @@ def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     return df.repartition(task_count(df.sparkSession, n_rows), named(key)).sortWithinPartitions(named(key))
 
 
+def for_quick_passes(df: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions that would be all overhead in passes that spend under a microsecond on a row."""
+    return df.coalesce(max(1, math.ceil(n_rows / _MIN_ROWS_PER_QUICK_TASK)))
+
+
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a table that is stored in too few pieces to keep the cores busy with costly rows.
 

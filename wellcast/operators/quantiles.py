@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from wellcast.operators.frames import collect_bounded, small_table
 from wellcast.operators.joins import natural_join
 
-_BANDS_PER_E_FOLD = 1024
-_BINS_PER_BRACKET = 4096
+_BANDS_PER_E_FOLD = 256
+_BINS_PER_BRACKET = 16_384
 _MAX_SEARCHES = 1_000_000
 
 

@@ -27,11 +27,17 @@ DATASET = "dataset"
 
 
 def import_csv_files(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -> None:
-    """Store CSV files, given as a path or glob per kind, as the lines table of a new input folder."""
-    unknown = set(paths) - set(LAYOUTS)
-    if unknown:
-        raise ValueError(f"unknown kinds of file: {', '.join(sorted(unknown))}")
-    read_lines(spark, paths).write.parquet(PumpTables(spark, data_dir).path("pump_csv_lines"))
+    """Turn CSV files, given as a path or glob per kind, into a new input folder that any batch job can read.
+
+    It gets the lines table, a typed table per kind with one row per id, and the ``quarantine``.
+    """
+    if set(paths) != set(LAYOUTS):
+        raise ValueError(f"one path is needed for each of: {', '.join(LAYOUTS)}")
+    tables = PumpTables(spark, data_dir)
+    read_lines(spark, paths).write.parquet(tables.path("pump_csv_lines"))
+    records = _store_records(tables.csv_lines, LAYOUTS, Outputs(spark, data_dir))
+    for kind in LAYOUTS:
+        _latest_records(records, kind).write.parquet(tables.path(f"pump_{kind}"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

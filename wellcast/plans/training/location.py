@@ -14,7 +14,7 @@ from wellcast.ml.evaluation import SCORES_SCHEMA
 from wellcast.ml.stage import PROBABILITIES
 from wellcast.ml.surfaces import feature_grid, score_grid
 from wellcast.ml.trees import FittedTree
-from wellcast.operators.frames import in_parallel, small_table
+from wellcast.operators.frames import in_parallel, pinned, small_table
 from wellcast.operators.ranking import rank_summary
 from wellcast.plans.datasets import held_for_fitting, split_for_fitting
 from wellcast.plans.training import recipes
@@ -65,7 +65,7 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     with split_for_fitting(PumpTables(spark, data_dir).labelled(COORDINATES)) as pumps:
         preparation, model = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max(_DEPTHS)), pumps))
         tree = FittedTree(spark, model)
-        sweep = tree.accuracy_by_depth(preparation.transform(pumps), LABEL, _DEPTHS)
+        sweep = pinned(tree.accuracy_by_depth(preparation.transform(pumps), LABEL, _DEPTHS))
     Outputs(spark, output_dir).table("nodes").replace(_top_nodes(tree))
     ranked = rank_summary(sweep, [F.desc("validation_accuracy"), "max_depth"])
     return ranked.withColumn("is_best", F.col("rank") == 1).drop("rank")

@@ -57,15 +57,28 @@ class KeyedTable(Table):
 
     A merge writes only the rows of the keys it touches, and readers lay those over the last whole
     version. Every ``max_layers`` merges the table is written whole again to keep reading cheap.
+    Up to ``max_broadcast_keys`` touched keys are broadcast, so that the stored rows are scanned
+    but not shuffled; beyond that the join is an ordinary one, on a key that is unique on both sides.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_layers: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, max_layers: int = 8, max_broadcast_keys: int = 4_000_000
+    ):
         super().__init__(spark, path)
         self.key = key
         self.max_layers = max_layers
+        self.max_broadcast_keys = max_broadcast_keys
 
     def read(self) -> DataFrame:
-        return self._overlay(self._layers())
+        whole, *partial = self._layers()
+        if not partial:
+            return self._load(whole)
+        layers = [self._load(version).withColumn("_layer", F.lit(age)) for age, version in enumerate(partial)]
+        changes = reduce(DataFrame.unionByName, layers)
+        if len(partial) > 1:
+            changes = latest_per_key(changes, self.key, ["_layer"])
+        n_keys = sum(version.note["merged_keys"] for version in partial)
+        return self._overlay(self._load(whole), changes.drop("_layer"), n_keys)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Update and insert rows. ``incoming`` may repeat keys, but none may be null.
@@ -76,34 +89,32 @@ class KeyedTable(Table):
         if not self.exists():
             self._commit(combine(incoming))
             return
-        layers = self._layers()
-        touched = self._overlay(layers).join(incoming.select(self.key).distinct(), self.key, "left_semi")
-        merged = combine(touched.unionByName(incoming))
-        if len(layers) > self.max_layers:
-            self._commit(self._overlay([*layers, merged]))
+        keys = incoming.select(self.key).distinct()
+        n_keys = keys.count()
+        if n_keys == 0:
+            return
+        stored = self.read()
+        merged = combine(incoming.unionByName(self._match(stored, keys, n_keys, "left_semi"))).select(stored.columns)
+        if len(self._layers()) > self.max_layers:
+            self._commit(self._overlay(stored, merged, n_keys))
         else:
-            self._commit(merged, partial=True)
+            self._commit(merged, merged_keys=n_keys)
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self) -> list[Version]:
         """The last whole version, followed by the partial ones since."""
         layers = []
         for version in self.versions.newest_first():
-            layers.insert(0, self._load(version))
-            if not version.note.get("partial"):
+            layers.insert(0, version)
+            if "merged_keys" not in version.note:
                 return layers
         raise FileNotFoundError(f"no whole table has been committed at {self.versions.path}")
 
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        whole, *partial = layers
-        if not partial:
-            return whole
-        changes = reduce(
-            DataFrame.unionByName, [rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(partial)]
-        )
-        untouched = whole.join(changes, self.key, "left_anti").select(whole.columns)
-        if len(partial) > 1:
-            changes = latest_per_key(changes, self.key, ["_layer"])
-        return untouched.unionByName(changes.drop("_layer"))
+    def _overlay(self, rows: DataFrame, changes: DataFrame, n_keys: int) -> DataFrame:
+        return self._match(rows, changes.select(self.key), n_keys, "left_anti").unionByName(changes)
+
+    def _match(self, rows: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
+        sized = F.broadcast(keys) if n_keys <= self.max_broadcast_keys else keys
+        return rows.join(sized, self.key, how).select(rows.columns)
 
 
 class Record:
