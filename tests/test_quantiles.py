@@ -36,6 +36,13 @@ def test_every_rank_of_whole_numbers_is_exact(spark, values):
     assert order_statistics(table, "x", [], lambda n: F.sequence(F.lit(0), n - 1)) == {(): (len(values), sorted(values))}
 
 
+def test_a_weighted_row_counts_like_repeated_ones(spark):
+    values, weights = np.random.default_rng(1).normal(50, 0.1, 3000), np.arange(3000) % 40 + 1
+    table = small_table(spark, zip(values, weights), "x double, n bigint")
+    expected = np.quantile(np.repeat(values, weights), FRACTIONS)
+    np.testing.assert_allclose(exact_quantiles(table, "x", [], FRACTIONS, weight="n")[()], expected, rtol=1e-14)
+
+
 def test_description_of_four_values_and_of_none(spark):
     table = small_table(spark, [(value, None) for value in (1.0, 2.0, 3.0, 4.0, None, float("nan"))], "x double, y int")
     x, y = numeric.describe(table, ["x", "y"]).orderBy("column_name").select("n_values", *numeric.SUMMARY).collect()

@@ -23,7 +23,9 @@ class Scores(NamedTuple):
     validation_accuracy: float | None
 
 
-SCORES_SCHEMA = "n_train bigint, n_validation bigint, baseline double, train_accuracy double, validation_accuracy double"
+SCORES_SCHEMA = (
+    "n_train bigint, n_validation bigint, baseline double, train_accuracy double, validation_accuracy double"
+)
 
 
 def confusion(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

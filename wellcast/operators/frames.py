@@ -104,4 +104,6 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:
     """Submit independent Spark jobs side by side, so that one fills the gaps between another's stages."""
     with ThreadPoolExecutor(threads) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        # Wrapped once per item, since each wrapper owns one copy of the caller's job group and other properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in running]

@@ -16,7 +16,6 @@ from wellcast.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY = ["mean", "std", "min_value", *QUARTILES, "max_value"]
-_COUNTS = ["n_values", "n_missing"]
 
 
 def moments(value: Column) -> dict[str, Column]:
@@ -62,27 +61,7 @@ def approximate_quantiles(value: Column, fractions: list[float], rank_error: flo
 
 def describe_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`describe` plus tails, robust spread, and skewness and kurtosis corrected for sample size."""
-    cells = number_cells(df, columns)
-    quantiles = _quantile_table(cells, ["column_name"], {"p05": 0.05, **QUARTILES, "p95": 0.95})
-    distances = cells.join(F.broadcast(quantiles), "column_name").withColumn(
-        "value", F.abs(F.col("value") - F.col("median"))
-    )
-    spread = quantiles.join(_quantile_table(distances, ["column_name"], {"mad": 0.5}), "column_name")
-
-    measures = {**moments(F.col("value")), "skewness": F.skewness("value"), "kurtosis": F.kurtosis("value")}
-    measured = cells.groupBy("column_name").agg(*[measure.alias(name) for name, measure in measures.items()])
-
-    n, varies = F.col("n_values").cast("double"), F.col("min_value") < F.col("max_value")
-    skewness = F.sqrt(n * (n - 1)) / (n - 2) * F.col("skewness")
-    kurtosis = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * F.col("kurtosis") + 6)
-    summary = for_every_column(measured.join(F.broadcast(spread), "column_name", "left"), columns, _COUNTS)
-    return summary.withColumns(
-        {
-            "iqr": F.col("q3") - F.col("q1"),
-            "skewness": F.when(varies & (n >= 3), skewness),
-            "kurtosis": F.when(varies & (n >= 4), kurtosis),
-        }
-    )
+    return for_every_column(shape_of_counts(_counted_once(df, columns)), columns, ["n_values"])
 
 
 def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 50) -> DataFrame:
@@ -90,17 +69,61 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 50) -> DataF
 
     A constant column has only bin 0, and a column without values has no bins.
     """
-    ranges = pinned(bounds(df, columns).dropna())
+    return histograms_of_counts(_counted_once(df, columns), pinned(bounds(df, columns)), n_bins)
+
+
+def shape_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`describe_shape` from rows of ``column_name``, a non-null ``value`` and its ``n_rows``."""
+    fractions = {"min_value": 0.0, "p05": 0.05, **QUARTILES, "p95": 0.95, "max_value": 1.0}
+    quantiles = _quantile_table(counts, ["column_name"], fractions, "n_rows")
+    # The median is within one deviation of the mean, so powers of the offset from it lose no precision.
+    offsets = counts.join(F.broadcast(quantiles), "column_name").selectExpr(
+        "column_name", "n_rows", "value - median AS offset", "abs(value - median) AS value"
+    )
+    spread = quantiles.join(_quantile_table(offsets, ["column_name"], {"mad": 0.5}, "n_rows"), "column_name")
+    powers = offsets.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_values"),
+        *[F.expr(f"sum(n_rows{' * offset' * k}) / sum(n_rows) AS s{k}") for k in (1, 2, 3, 4)],
+    )
+    central = powers.join(F.broadcast(spread), "column_name").selectExpr(
+        "*",
+        "double(n_values) AS n",
+        "s2 - s1 * s1 AS m2",
+        "s3 - 3 * s1 * s2 + 2 * pow(s1, 3) AS m3",
+        "s4 - 4 * s1 * s3 + 6 * s1 * s1 * s2 - 3 * pow(s1, 4) AS m4",
+    )
+    return central.selectExpr(
+        "column_name",
+        "n_values",
+        "median + s1 AS mean",
+        "IF(n > 1, sqrt(m2 * n / (n - 1)), NULL) AS std",
+        *fractions,
+        "q3 - q1 AS iqr",
+        "mad",
+        "IF(n > 2, sqrt(n * (n - 1)) / (n - 2) * try_divide(m3, pow(m2, 1.5)), NULL) AS skewness",
+        "IF(n > 3, (n - 1) / (n - 2) / (n - 3) * ((n + 1) * try_divide(m4, m2 * m2) - 3 * (n - 1)), NULL) AS kurtosis",
+    )
+
+
+def histograms_of_counts(counts: DataFrame, extremes: DataFrame, n_bins: int) -> DataFrame:
+    """:func:`histograms` from counted values, given each column's ``min_value`` and ``max_value``."""
+    ranges = extremes.select("column_name", "min_value", "max_value").dropna()
     low, high = F.col("min_value"), F.col("max_value")
     last_bin = F.when(low < high, n_bins - 1).otherwise(0)
     place = F.least(F.floor(F.try_divide(n_bins * (F.col("value") - low), high - low)), last_bin)
-    values = number_cells(df, columns).dropna().join(F.broadcast(ranges), "column_name")
-    counts = values.groupBy("column_name", place.cast("int").alias("bin")).agg(F.count("*").alias("n_values"))
-    all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last_bin)))
-    return all_bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n_values"])
+    placed = counts.join(F.broadcast(ranges), "column_name").withColumn("bin", place.cast("int"))
+    filled = placed.groupBy("column_name", "bin").agg(F.sum("n_rows").alias("n_values"))
+    all_bins = ranges.select("column_name", F.explode(F.sequence(F.lit(0), last_bin)).alias("bin"), low, high)
+    return all_bins.join(F.broadcast(filled), ["column_name", "bin"], "left").fillna(0, ["n_values"])
+
+
+def _counted_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return number_cells(df, columns).dropna().withColumn("n_rows", F.lit(1))
 
 
-def _quantile_table(cells: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    found = exact_quantiles(cells, "value", by, list(fractions.values()))
+def _quantile_table(
+    cells: DataFrame, by: Sequence[str], fractions: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    found = exact_quantiles(cells, "value", by, list(fractions.values()), weight)
     layout = StructType([cells.schema[name] for name in by] + [StructField(name, DoubleType()) for name in fractions])
     return small_table(cells.sparkSession, [(*group, *values) for group, values in found.items()], layout)

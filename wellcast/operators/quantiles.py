@@ -3,8 +3,8 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here each pass
 builds a histogram of bounded size instead, finds the bin that holds a wanted rank, and the next
 pass looks only inside that bin. A search ends when its rank is the bin's first or last value or
-the bin holds a single distinct value. A pass narrows a bin some thousandfold, so a million
-values take two or three passes and a trillion about five. Repeats of one value only end it sooner.
+the bin holds a single distinct value. A pass narrows a bin over ten thousandfold, so a million
+values take two or three passes and a trillion about four. Repeats of one value do not slow it down.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellcast.functions.values import named
 from wellcast.operators.frames import collect_bounded, small_table
 from wellcast.operators.joins import natural_join
 
@@ -46,7 +47,7 @@ class _Search:
 
     @property
     def bracket(self) -> tuple:
-        return (*self.group, self.band, self.low, self.high)
+        return (*self.group, self.band, self.low, self.high, self.size <= _BINS_PER_BRACKET)
 
     @property
     def answer(self) -> float | None:
@@ -56,19 +57,26 @@ class _Search:
 
 
 def order_statistics(
-    df: DataFrame, value: str, by: Sequence[str], ranks: Callable[[Column], Column]
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    ranks: Callable[[Column], Column],
+    weight: str | None = None,
+    near: float = 0.0,
 ) -> dict[tuple, Selection]:
     """The values at given ranks in each of a modest number of groups of any size.
 
-    ``value`` names a double or bigint column without NaN or infinities; nulls are skipped.
-    ``ranks`` turns a group's number of values into an array of sorted positions, counted from 0.
-    Positions outside the group give no value, and a group without any is left out.
+    ``value`` names a double or bigint column without NaN or infinities; nulls are skipped. A row
+    counts ``weight`` times if that column is given. ``ranks`` turns a group's number of values into
+    an array of sorted positions, counted from 0. Positions outside the group give no value, and a
+    group without any is left out. A good guess of what the answers are ``near`` saves passes.
     """
     groups = [f"group_{index}" for index in range(len(by))]
-    values = df.select(*by, value).toDF(*groups, "value").dropna(subset="value")
-    # Logarithmic bands suit any range of values, so the first pass needs no minimum and maximum.
-    number = F.col("value").cast("double")
-    values = values.withColumn("band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
+    # Bands that widen with the distance from the guess suit any range, so no minimum and maximum are needed.
+    offset = named(value).cast("double") - near
+    band = F.floor(F.signum(offset) * F.log1p(F.abs(offset)) * _BANDS_PER_E_FOLD)
+    chosen = df.select(*map(named, by), named(value), named(weight) if weight else F.lit(1), band)
+    values = chosen.toDF(*groups, "value", "weight", "band").where("value IS NOT NULL")
 
     bands = _histogram(values, groups, "band").withColumn("total", F.sum("size").over(Window.partitionBy(*groups)))
     wanted = bands.select("*", F.posexplode(ranks(F.col("total"))).alias("slot", "rank"))
@@ -85,7 +93,7 @@ def order_statistics(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, by: Sequence[str], fractions: Sequence[float]
+    df: DataFrame, value: str, by: Sequence[str], fractions: Sequence[float], weight: str | None = None
 ) -> dict[tuple, list[float]]:
     """Each group's quantiles, interpolated linearly at sorted position ``fraction * (n - 1)``."""
 
@@ -96,13 +104,13 @@ def exact_quantiles(
         pairs = zip(fractions, selection.values[::2], selection.values[1::2], strict=True)
         return [low + (high - low) * math.modf((selection.n_values - 1) * p)[0] for p, low, high in pairs]
 
-    return {group: interpolate(found) for group, found in order_statistics(df, value, by, neighbours).items()}
+    return {group: interpolate(found) for group, found in order_statistics(df, value, by, neighbours, weight).items()}
 
 
 def _histogram(values: DataFrame, by: Sequence[str], bin_name: str) -> DataFrame:
     """Size and extremes of each bin, and how many of its group's values lie ``before`` it."""
     bins = values.groupBy(*by, bin_name).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     running = F.sum("size").over(Window.partitionBy(*by).orderBy(bin_name))
     return bins.withColumn("before", running - F.col("size"))
@@ -115,11 +123,11 @@ def _hits(bins: DataFrame) -> DataFrame:
 
 
 def _narrow(values: DataFrame, groups: Sequence[str], searches: Sequence[_Search]) -> None:
-    """One pass over the values that shrinks the bracket of every search."""
+    """One pass that shrinks the bracket of every search. In a small bracket each value gets a bin of its own."""
     spark, value_type = values.sparkSession, values.schema["value"].dataType
     numbers = {bracket: n for n, bracket in enumerate(dict.fromkeys(search.bracket for search in searches))}
     layout = StructType([values.schema[name] for name in (*groups, "band")])
-    layout.add("start", value_type).add("stop", value_type).add("bracket", "integer")
+    layout.add("start", value_type).add("stop", value_type).add("is_small", "boolean").add("bracket", "integer")
     brackets = small_table(spark, [(*bracket, n) for bracket, n in numbers.items()], layout)
     targets = small_table(
         spark,
@@ -131,7 +139,8 @@ def _narrow(values: DataFrame, groups: Sequence[str], searches: Sequence[_Search
     # Ruling most values out by their band alone is far cheaper than looking each one up.
     nearby = values.where(f"band IN ({', '.join(map(str, {search.band for search in searches}))})")
     inside = natural_join(nearby, F.broadcast(brackets)).where(value.between(start, stop))
-    binned = inside.withColumn("bin", F.floor((value - start) / (stop - start) * _BINS_PER_BRACKET))
+    equal_width = F.floor((value - start) / (stop - start) * _BINS_PER_BRACKET)
+    binned = inside.withColumn("bin", F.when(F.col("is_small"), value).otherwise(equal_width))
     hits = _hits(_histogram(binned, ["bracket"], "bin").join(F.broadcast(targets), "bracket")).collect()
 
     if sum(row.size < searches[row.search].size for row in hits) != len(searches):

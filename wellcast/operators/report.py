@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellcast.operators import frequencies, numeric
 from wellcast.operators.columns import columns_by_type
@@ -27,9 +28,10 @@ _ALERT_SHARE = 0.01
 _ALERT_SKEWNESS = 20
 
 
-def full_profile(df: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
-    """Profile ``df``, given its :func:`value_counts`. Both are read several times and should be cached.
+def full_profile(counts: DataFrame, schema: StructType, limit: int) -> DataFrame:
+    """Profile a table from its :func:`value_counts` alone, so that the table itself is scanned only once.
 
+    The counts are read several times and should be cached.
     Each row is one fact, identified by ``section``, ``column_name``, ``item`` and ``position``:
 
     ========== ============================================================================
@@ -42,28 +44,26 @@ def full_profile(df: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
     alert      a column is constant, unique, of high cardinality, often missing or 0, or skewed
     ========== ============================================================================
     """
-    numbers, _ = columns_by_type(df)
-    measured = frequencies.summarise_columns(counts, df.schema, limit)
-    measured = measured.join(_value_measures(counts), "column_name", "left")
-    if numbers:
-        measured = measured.join(numeric.describe_shape(df, numbers).drop("n_missing"), "column_name", "left")
-    columns = pinned(measured)
-
+    numbers = counts.select("column_name", F.col("value_number").alias("value"), "n_rows").where("value IS NOT NULL")
+    columns = pinned(
+        frequencies.summarise_columns(counts, schema, limit)
+        .join(_value_measures(counts), "column_name", "left")
+        .join(numeric.shape_of_counts(numbers), "column_name", "left")
+    )
+    types = columns.select("column_name", F.col("data_type").alias("value_text"))
+    bins = numeric.histograms_of_counts(numbers, columns, _HISTOGRAM_BINS).withColumnRenamed("n_values", "n_rows")
+    edge = F.col("min_value") + F.col("bin") * (F.col("max_value") - F.col("min_value")) / _HISTOGRAM_BINS
     frequent = frequencies.commonest_values(counts, _LISTED_VALUES)
     extreme = frequencies.outermost_values(counts, _LISTED_VALUES)
-    types = columns.select("column_name", F.col("data_type").alias("value_text"))
     sections = [
-        _section("overview", _measures_as_rows(_overview(columns, numbers), [])),
+        _section("overview", _measures_as_rows(_overview(columns), [])),
         _section("type", types, item=F.lit("data_type")),
         _section("statistic", _measures_as_rows(columns, ["column_name"])),
+        _section("histogram", bins, item=F.lit("bin"), position=F.col("bin"), value_number=edge),
         _section("frequent", frequent, item=F.lit("value"), position=F.col("rank")),
         _section("extreme", extreme, item=F.col("side"), position=F.col("rank")),
         _section("alert", _alerts(columns)),
     ]
-    if numbers:
-        edge = F.col("min_value") + F.col("bin") * (F.col("max_value") - F.col("min_value")) / _HISTOGRAM_BINS
-        bins = numeric.histograms(df, numbers, _HISTOGRAM_BINS).withColumnRenamed("n_values", "n_rows")
-        sections.append(_section("histogram", bins, item=F.lit("bin"), position=F.col("bin"), value_number=edge))
     return reduce(DataFrame.unionByName, sections)
 
 
@@ -90,11 +90,11 @@ def _value_measures(counts: DataFrame) -> DataFrame:
     )
 
 
-def _overview(columns: DataFrame, numbers: list[str]) -> DataFrame:
+def _overview(columns: DataFrame) -> DataFrame:
     return columns.agg(
         F.max("n_rows").alias("n_rows"),
         F.count("*").alias("n_columns"),
-        F.lit(len(numbers)).alias("n_numeric_columns"),
+        F.count("n_zeros").alias("n_numeric_columns"),
         F.count_if(F.col("n_missing") > 0).alias("n_columns_with_missing"),
         F.count_if(F.col("n_distinct") == 0).alias("n_columns_all_missing"),
         F.sum("n_missing").alias("n_missing_cells"),
@@ -109,8 +109,7 @@ def _alerts(columns: DataFrame) -> DataFrame:
         "high_cardinality": F.col("is_high_cardinality"),
         "missing": F.col("missing_share") > _ALERT_SHARE,
         "zeros": F.try_divide("n_zeros", "n_rows") > _ALERT_SHARE,
+        "skewed": F.abs("skewness") > _ALERT_SKEWNESS,
     }
-    if "skewness" in columns.columns:
-        rules["skewed"] = F.abs("skewness") > _ALERT_SKEWNESS
     raised = F.array_compact(F.array(*[F.when(rule, name) for name, rule in rules.items()]))
     return columns.select("column_name", F.explode(raised).alias("item"))

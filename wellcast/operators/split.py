@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import named
-from wellcast.operators.frames import cached
 from wellcast.operators.quantiles import order_statistics
 
 SPLIT = "split"
@@ -29,8 +28,12 @@ def split_by_class(df: DataFrame, key: str, label: str, seed: int, share: float
     if not 0 < share < 1:
         raise ValueError("the validation share must lie between 0 and 1")
     draw = F.xxhash64(F.lit("split"), F.lit(seed), named(key))
-    with cached(df.select(named(label).alias("label"), draw.alias("draw"))) as draws:
-        cutoffs = order_statistics(draws, "draw", ["label"], lambda n: F.array(validation_rows(n, share) - 1))
+    draws = df.select(named(label).alias("label"), draw.alias("draw"))
+    # Draws are uniform over 64 bits. Knowing where to look, the search takes one pass, or two for huge classes.
+    expected = (share - 0.5) * 2.0**64
+    cutoffs = order_statistics(
+        draws, "draw", ["label"], lambda n: F.array(validation_rows(n, share) - 1), near=expected
+    )
 
     split = F.when(F.lit(False), VALIDATION)
     for (name,), cutoff in sorted(cutoffs.items(), key=repr):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import constant
-from wellcast.operators.frames import cached, collect_bounded
+from wellcast.operators.frames import collect_bounded
 from wellcast.operators.joins import natural_join
 from wellcast.operators.keys import audit_keys
 from wellcast.operators.split import validation_rows
@@ -45,8 +45,8 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled pump's side of the 80/20 split, with its class's size and held-out count."""
-    with cached(PumpTables(spark, data_dir).labelled([])) as pumps:
-        sizes = dict(collect_bounded(pumps.groupBy(LABEL).count(), len(CLASSES), "classes"))
-        split = split_pumps(pumps)
+    pumps = PumpTables(spark, data_dir).labelled([])
+    sizes = dict(collect_bounded(pumps.groupBy(LABEL).count(), len(CLASSES), "classes"))
     class_rows = constant(sizes, "map<string,bigint>")[F.col(LABEL)]
-    return split.withColumns({"class_rows": class_rows, "class_validation_rows": validation_rows(class_rows)})
+    counts = {"class_rows": class_rows, "class_validation_rows": validation_rows(class_rows)}
+    return split_pumps(pumps).withColumns(counts)

@@ -22,10 +22,8 @@ def resurvey_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
     anonymous = F.col(KEY).isNull()
-    judged = F.col(LABEL).isNotNull()
-    incoming = tables.reports.where(~anonymous).withColumns(
-        {"is_original": F.lit(False), **{new: F.when(judged, F.col(old)) for new, old in zip(_STATUS_ORDER, REPORT_ORDER)}}
-    )
+    judged = {new: F.when(F.col(LABEL).isNotNull(), F.col(old)) for new, old in zip(_STATUS_ORDER, REPORT_ORDER)}
+    incoming = tables.reports.where(~anonymous).withColumns({**judged, "is_original": F.lit(False)})
 
     pumps = outputs.keyed_table("pumps", KEY)
     if not pumps.exists():

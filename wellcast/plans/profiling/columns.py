@@ -110,6 +110,6 @@ def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole ``profile`` of the train split: overview, statistics, histograms, values and alerts."""
-    with cached(rows_of(split_pumps(PumpTables(spark, data_dir).labelled()), TRAIN).drop(SPLIT)) as train:
-        with cached(value_counts(train, train.columns)) as counts:
-            return Outputs(spark, output_dir).table("profile").replace(full_profile(train, counts, MAX_CATEGORIES))
+    train = rows_of(split_pumps(PumpTables(spark, data_dir).labelled()), TRAIN).drop(SPLIT)
+    with cached(value_counts(train, train.columns)) as counts:
+        return Outputs(spark, output_dir).table("profile").replace(full_profile(counts, train.schema, MAX_CATEGORIES))

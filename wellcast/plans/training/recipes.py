@@ -32,9 +32,9 @@ def logistic(**settings) -> Pipeline:
     return Pipeline(stages=[*preparations.for_linear_models(standardise=False), classifier])
 
 
-def tree(min_leaf_rows: int = 1, max_depth: int = 30) -> Pipeline:
+def tree(min_leaf_rows: int = 1, **settings) -> Pipeline:
     """One tree on the linear model's features, unscaled."""
-    classifier = Tree(inputCols=[FEATURES], minLeafRows=min_leaf_rows, maxDepth=max_depth, seed=SEED, **TARGET)
+    classifier = Tree(inputCols=[FEATURES], minLeafRows=min_leaf_rows, seed=SEED, **TARGET, **settings)
     return Pipeline(stages=[*preparations.for_linear_models(standardise=False), classifier])
 
 
@@ -57,9 +57,8 @@ def boosting() -> Pipeline:
 
 def early_stopped_boosting(**settings) -> Pipeline:
     """Deeper trees and larger steps, ended by the validation error."""
-    classifier = BoostedTrees(
-        inputCols=MODEL_FEATURES, maxDepth=7, learningRate=0.5, patience=50, validationCol=_HELD_OUT, **TARGET, **settings
-    )
+    chosen = {"maxDepth": 7, "learningRate": 0.5, "patience": 50, **settings}
+    classifier = BoostedTrees(inputCols=MODEL_FEATURES, validationCol=_HELD_OUT, **TARGET, **chosen)
     return Pipeline(stages=[*preparations.for_ensembles(fill=None), classifier])
 
 

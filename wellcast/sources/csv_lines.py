@@ -128,7 +128,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _text_of(column: str, layouts: Mapping[str, Layout]) -> Column:
     """The column's field, wherever the line's kind keeps it."""
-    places = {kind: layout.schema.names.index(column) for kind, layout in layouts.items() if column in layout.schema.names}
+    headers = {kind: layout.schema.names for kind, layout in layouts.items()}
+    places = {kind: names.index(column) for kind, names in headers.items() if column in names}
     if len(places) == len(layouts) and len(set(places.values())) == 1:
         return F.get("_fields", min(places.values()))
     return F.get("_fields", constant(places, "map<string,int>")[F.col("file_kind")])
