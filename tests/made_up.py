@@ -22,10 +22,10 @@ SCHEMAS = {
 }
 
 NAN = float("nan")
-LOOKALIKES = ["Other", "other", "other ", "", "nan", "null", None, "a.b", "a_b", "`x`", "café", "café"]
+LOOKALIKES = ["Other", "other", "other ", "", "nan", "null", None, "a.b", "a_b", "`x`", "caf\u00e9", "cafe\u0301"]
 DATES = [
     "2022-03-14", "2021-12-31", "2020-02-29", "2023-02-29", "2022-02-30", "0000-01-01", "0001-01-01", "1582-10-10",
-    "9999-12-31", "2022-3-14", " 2022-03-14", "2022-03-14\n", "2022-03-14 10:00", "٢٠٢٢-03-14",
+    "9999-12-31", "2022-3-14", " 2022-03-14", "2022-03-14\n", "2022-03-14 10:00", "\u0662\u0660\u0662\u0662-03-14",
     "2022", "", None,
 ]
 
@@ -70,7 +70,7 @@ def pump(pump_id, number=0, **given):
         permit=pick([True, False]),
         construction_year=pick([0, None, 1975, 1979, 1980, 2030, 1950 + number % 90]),
         extraction_type=None if number % 51 == 50 else f"make {number % 51}",
-        payment=pick(["～", "\U0001f4a7", "nan", None]),
+        payment=pick(["\uff5e", "\U0001f4a7", "nan", None]),
         quantity=pick(["dry", "dry", "Dry", "dry ", "enough", None]),
         source_class=None,
     )
@@ -102,19 +102,21 @@ def delivery(files):
 
 
 def awkward_delivery():
+    very_long = '"' + 'x"",' * 5000 + '"'
     spellings = {
         "amount": ["1.", ".5", "+1e3", "1E-400", "1e400", "Infinity", "1d", " 1", "0x10", '"2.5"', "-", "1\r"],
         "population": ["+7", "007", "1.0", "9223372036854775807", "9223372036854775808", "-9223372036854775808"],
         "permit": ["TRUE", "fAlSe", "yes", "1", " true", '"NA"'],
-        "funder": ['"open', '"a"b', 'a"b', '""""', '"a,""b"",c"', ' "a', "a\\", '"a\\"', "Na", '"' + 'x"",' * 5000 + '"'],
+        "funder": ['"open', '"a"b', 'a"b', '""""', '"a,""b"",c"', ' "a', "a\\", '"a\\"', "Na", very_long],
         "id": ["", "NULL", '""', "x", "1,2"],
     }
     damaged = [(name, text) for name, texts in spellings.items() for text in texts]
     odd = [pump_line(500 + n, n, **{name: text}) for n, (name, text) in enumerate(damaged)]
     labels = [f"{n},{schema.CLASSES[n % 3]}" for n in [*range(5, 70), *range(500, 540)]]
+    labels += ["6,not working", '7,"needs repair"', "8,Functional", "9,", ",functional", "x,y", "10"]
     return delivery(
         [
-            ("labels", [*labels, "6,not working", '7,"needs repair"', "8,Functional", "9,", ",functional", "x,y", "10"]),
+            ("labels", labels),
             ("features", [*(pump_line(n, n) for n in range(60)), "", " ", ",", *odd]),
             ("features", [pump_line(6, 99), pump_line(7, 7), pump_line(8, 98, amount="lots"), odd[4]]),
             ("test", [*(pump_line(n, n) for n in range(100, 120)), pump_line(100, 77), "1,2"]),
@@ -131,8 +133,8 @@ def awkward_reports(known_ids):
     for number in range(150):
         pump_id = known_ids[0] if number % 3 == 0 else rng.choice([None, 10**6 + number % 5, *known_ids[1:12]])
         signed = rng.choice([*moments, datetime(2024, 3, 1) + timedelta(hours=13 * number)])
-        status = rng.choice([*schema.CLASSES, None])
-        reports.append(pump(pump_id, 700 + number, report_id=number * 37 % 151, reported_at=signed, status_group=status))
+        visit = pump(pump_id, 700 + number, status_group=rng.choice([*schema.CLASSES, None]))
+        reports.append({"report_id": number * 37 % 151, "reported_at": signed, **visit})
     return rng.sample(reports + reports[::6], len(reports) + len(reports[::6]))
 
 
@@ -143,7 +145,7 @@ def awkward_tables():
     return {
         "pump_features": [pump(pump_id, number) for number, pump_id in enumerate(ids)],
         "pump_labels": [
-            {"id": pump_id, "status_group": random.Random(pump_id).choice(schema.CLASSES)} for pump_id in [*ids[:-9], 7777]
+            {"id": key, "status_group": random.Random(key).choice(schema.CLASSES)} for key in [*ids[:-9], 7777]
         ],
         "pump_test": [pump(pump_id, 280 + n, **(unseen if n % 4 == 0 else {})) for n, pump_id in enumerate(test_ids)],
         "pump_template": [{"id": pump_id, "status_group": None} for pump_id in [*test_ids[3:], 8888]],

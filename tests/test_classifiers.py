@@ -39,7 +39,8 @@ def test_the_sparse_fit_minimises_the_objective_of_standardised_features(points)
     weights, intercepts = standardised_coefficients(model)
 
     rows = DesignMatrix(**inputs).fit(points).transform(points).collect()
-    features, truth = np.array([row.features for row in rows]), np.array([[row.label == c for c in CLASSES] for row in rows])
+    features = np.array([row.features for row in rows])
+    truth = np.array([[row.label == name for name in CLASSES] for row in rows])
     odds = np.exp(features @ weights.T + intercepts)
     probabilities = odds / odds.sum(axis=1, keepdims=True)
     np.testing.assert_allclose((probabilities - truth).T @ features + weights, 0, atol=1e-3)
@@ -75,7 +76,8 @@ def test_a_trees_nodes_count_the_rows_that_their_tests_lead_there(spark, points)
     top = tree.top_levels(3)
     tests = {n.node: F.col("xy"[n.feature_index]) > n.threshold for n in top.collect() if n.threshold is not None}
     assert len(tests) == 7
-    assert_same_rows(top.drop("feature_index", "threshold").collect(), segments(points, tests, "label", CLASSES).collect())
+    routed = segments(points, tests, "label", CLASSES)
+    assert_same_rows(top.drop("feature_index", "threshold").collect(), routed.collect())
 
 
 def test_a_grid_rises_along_x_and_falls_along_y(spark):
@@ -92,7 +94,8 @@ def test_a_grid_rises_along_x_and_falls_along_y(spark):
 def test_permutation_importance_equals_scoring_every_shuffled_table(points):
     features = ["x", "y", "noise", "fixed"]
     model = Tree(inputCols=features, maxDepth=5, **TARGET).fit(points)
-    found = {row.feature: row for row in importance.permutation_importance(points, model, features, "id", "label", 2).collect()}
+    ranked = importance.permutation_importance(points, model, features, "id", "label", repeats=2)
+    found = {row.feature: row for row in ranked.collect()}
 
     def accuracy(rows):
         return model.transform(rows).where("label = prediction").count() / 900

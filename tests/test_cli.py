@@ -1,5 +1,7 @@
 from itertools import groupby
 
+import pytest
+
 from tests import made_up
 from tests.compare import assert_matches_sql
 from wellcast import cli
@@ -15,6 +17,11 @@ def test_every_job_is_listed(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_options_that_a_job_cannot_use_are_refused():
+    with pytest.raises(SystemExit, match="do not apply to key_audit"):
+        cli.main(["run", "key_audit", "--input=in", "--output=out", "--interval=1 minute"])
+
+
 def test_csv_files_can_be_imported_and_run(spark, tmp_path):
     delivery = [line for line in made_up.awkward_delivery() if not {"\r", "\n"} & set(line["line_text"])]
     as_table = made_up.write_tables(tmp_path / "expected", {"pump_csv_lines": delivery})
@@ -25,7 +32,8 @@ def test_csv_files_can_be_imported_and_run(spark, tmp_path):
     cli.main(["run", "csv_load_join_split", f"--input={tmp_path}/tables", f"--output={tmp_path}/out"])
     result = Outputs(spark, f"{tmp_path}/out").table("result").read()
     assert_matches_sql(result, sql_for(JOBS["csv_load_join_split"]), as_table)
-    assert PumpTables(spark, f"{tmp_path}/tables").labelled().count() == result.where("dataset = 'labelled'").first().n_rows
+    labelled = PumpTables(spark, tmp_path / "tables").labelled()
+    assert labelled.count() == result.where("dataset = 'labelled'").first().n_rows
 
 
 def test_a_saved_model_can_score_a_table(spark, awkward, tmp_path):

@@ -194,7 +194,9 @@ def test_the_submission_is_plain_csv_and_gaps_are_reported(spark, awkward, tmp_p
     assert "1 of 58 template ids lack a prediction" in caplog.text
 
 
-@pytest.mark.parametrize(("job", "table"), [(revisits.resurvey_upsert, "pumps"), (predictions.prediction_upsert, "predictions")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(revisits.resurvey_upsert, "pumps"), (predictions.prediction_upsert, "predictions")]
+)
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, awkward, tmp_path, monkeypatch, job, table):
     tables, output = made_up.awkward_tables(), str(tmp_path / "out")
     early = made_up.write_tables(tmp_path / "early", {**tables, "pump_resurveys": tables["pump_resurveys"][:90]})

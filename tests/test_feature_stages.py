@@ -24,7 +24,9 @@ def test_whole_numbers_are_filled_without_rounding(table, strategy, fill):
     assert outcome(model.transform(table([99.0, None, float("nan")], "double"))) == [99.0, fill, fill]
 
 
-@pytest.mark.parametrize("stage", [Filler(inputCols=["x"]), Filler(inputCols=["x"], strategy="median"), Scaler(inputCols=["x"])])
+@pytest.mark.parametrize(
+    "stage", [Filler(inputCols=["x"]), Filler(inputCols=["x"], strategy="median"), Scaler(inputCols=["x"])]
+)
 def test_a_column_that_training_never_saw_stays_null(table, stage):
     assert outcome(stage.fit(table([None], "int")).transform(table([1, None], "int"))) == [None, None]
 
@@ -60,7 +62,8 @@ def test_feature_names_are_unique_even_ignoring_case(table):
 
 
 def test_the_design_matrix_equals_its_steps_run_by_hand(spark):
-    rows = small_table(spark, [(1, 1.0, "a"), (2, None, "b"), (3, 7.0, "a"), (4, 2.5, None)], "id int, n double, c string")
+    values = [(1, 1.0, "a"), (2, None, "b"), (3, 7.0, "a"), (4, 2.5, None)]
+    rows = small_table(spark, values, "id int, n double, c string")
     encoded = IndicatorEncoder(inputCols=["c"], keyCol="id").fit(rows).transform(rows)
     wide = encoded.selectExpr("id", "n", *[f"indicators[{i}] AS c{i}" for i in range(3)])
     steps = Pipeline(stages=[Filler(inputCols=["n"]), Scaler(inputCols=wide.columns[1:])])
@@ -87,7 +90,9 @@ def test_large_dictionaries_give_the_same_codes_broadcast_or_not(spark, broadcas
 
 
 def test_fitted_stages_survive_saving_and_loading(spark, tmp_path):
-    rows = spark.range(200).selectExpr("id", "string(id % 90) AS many", "string(id % 3) AS few", "nullif(id % 7, 0) AS n")
+    rows = spark.range(200).selectExpr(
+        "id", "string(id % 90) AS many", "string(id % 3) AS few", "nullif(id % 7, 0) AS n"
+    )
     stages = [
         OrdinalEncoder(inputCols=["many"], keyCol="id"),
         Filler(inputCols=["n"], strategy="median"),
@@ -97,4 +102,5 @@ def test_fitted_stages_survive_saving_and_loading(spark, tmp_path):
     ]
     model = Pipeline(stages=stages).fit(rows)
     model.save(str(tmp_path / "model"))
-    assert_same_rows(PipelineModel.load(str(tmp_path / "model")).transform(rows).collect(), model.transform(rows).collect())
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_same_rows(loaded.transform(rows).collect(), model.transform(rows).collect())

@@ -68,11 +68,13 @@ def test_a_very_long_quoted_field_does_not_overflow_the_stack(evaluate):
     ],
 )
 def test_text_must_spell_its_type_exactly(evaluate, data_type, good, bad):
-    assert evaluate(lambda text: csv_fields.typed(text, data_type), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    values = evaluate(lambda text: csv_fields.typed(text, data_type), [*good, *bad])
+    assert values == [*good.values(), *[None] * len(bad)]
 
 
 def test_softmax_survives_huge_scores(evaluate):
-    even, lopsided = evaluate(lambda scores: classes.softmax(scores, 2), [[0.0, math.log(3)], [1e6, 0.0]], "array<double>")
+    scores = [[0.0, math.log(3)], [1e6, 0.0]]
+    even, lopsided = evaluate(lambda values: classes.softmax(values, 2), scores, "array<double>")
     assert even == pytest.approx([0.25, 0.75])
     assert lopsided == [1.0, 0.0]
 

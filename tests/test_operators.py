@@ -31,7 +31,8 @@ def test_salted_lookup_equals_a_plain_left_join(spark):
     values = ["hot", "hot", "cold", "unknown", None]
     rows = small_table(spark, [(n, values[n % 5]) for n in range(200)], "id int, value string")
     table = small_table(spark, [("hot", 1), ("cold", 2), ("unused", 3)], "value string, code int")
-    assert_same_rows(salted_lookup(rows, rows, table, "value", "id").collect(), rows.join(table, "value", "left").collect())
+    salted = salted_lookup(rows, rows, table, "value", "id")
+    assert_same_rows(salted.collect(), rows.join(table, "value", "left").collect())
 
 
 def test_misspelt_columns_are_errors(spark):
@@ -138,7 +139,7 @@ def test_only_the_outermost_block_releases_a_cache(spark):
 
 def test_spreading_forgets_how_rows_were_stored(spark):
     def layout(rows):
-        return spread(rows, "id", 12_000).select("id", F.spark_partition_id()).collect()
+        return sorted(spread(rows, "id", 12_000).select("id", F.spark_partition_id()).collect())
 
     forwards = layout(spark.range(0, 12_000, 1, 2))
     assert forwards == layout(spark.range(11_999, -1, -1, 7))

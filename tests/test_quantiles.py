@@ -33,7 +33,8 @@ def test_quantiles_equal_a_sort_on_hard_distributions(spark):
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(2**62, 2**62 + 40), min_size=1, max_size=40))
 def test_every_rank_of_whole_numbers_is_exact(spark, values):
     table = small_table(spark, [(value,) for value in values], "x bigint")
-    assert order_statistics(table, "x", [], lambda n: F.sequence(F.lit(0), n - 1)) == {(): (len(values), sorted(values))}
+    found = order_statistics(table, "x", [], lambda n: F.sequence(F.lit(0), n - 1))
+    assert found == {(): (len(values), sorted(values))}
 
 
 def test_a_weighted_row_counts_like_repeated_ones(spark):

@@ -128,7 +128,15 @@ MARKS = {"marks": Layout(StructType().add("id", "long").add("mark", "string"), "
 
 def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
     # The damage is made up.
-    reasons = {"1,pass": None, "x,?,?": "shape", '1,"pass': "shape", "x,?": "type", ",?": "id", "1,?": "label", "1,": "label"}
+    reasons = {
+        "1,pass": None,
+        "x,?,?": "shape",
+        '1,"pass': "shape",
+        "x,?": "type",
+        ",?": "id",
+        "1,?": "label",
+        "1,": "label",
+    }
     checked = check_lines(lines_of(spark, ['"id",mark', "", *reasons]), MARKS)
     assert dict(checked.select("line_text", "reason").collect()) == reasons
 

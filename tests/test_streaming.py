@@ -72,7 +72,9 @@ def test_streamed_predictions_beat_the_baseline(spark, small):
     assert (scored.prediction == scored.status_group).mean() > baseline + 0.08
 
 
-@pytest.mark.parametrize("job", [reports.stream_wrangle, monitors.stream_class_distribution, upserts.stream_geo_density])
+@pytest.mark.parametrize(
+    "job", [reports.stream_wrangle, monitors.stream_class_distribution, upserts.stream_geo_density]
+)
 def test_a_stream_to_which_nothing_has_come_is_empty(spark, tmp_path, job):
     (tmp_path / "pump_resurveys.parquet").mkdir()
     assert job(spark, str(tmp_path)).collect() == []

@@ -43,7 +43,8 @@ def assert_sound_probabilities(predictions):
 
 
 def assert_ranked(table, score, tie_break):
-    assert table.sort_values([score, tie_break], ascending=[False, True])["rank"].tolist() == [*range(1, len(table) + 1)]
+    ordered = table.sort_values([score, tie_break], ascending=[False, True])
+    assert ordered["rank"].tolist() == [*range(1, len(table) + 1)]
 
 
 @pytest.mark.parametrize(("model", "lead"), [("logistic", 0.12), ("tree", 0.04), ("forest", 0.10), ("boosting", 0.15)])
@@ -58,12 +59,13 @@ def test_submissions_beat_the_baseline_on_the_shared_split(result, baseline, mod
 
 def test_logistic_probabilities_are_calibrated_on_train_rows(result):
     train = result("logistic_submission").query("split == 'train'")
-    np.testing.assert_allclose(train[SHARES].mean(), train.status_group.value_counts(normalize=True)[CLASSES], atol=0.005)
+    shares = train.status_group.value_counts(normalize=True)[CLASSES]
+    np.testing.assert_allclose(train[SHARES].mean(), shares, atol=0.005)
 
 
 @pytest.mark.parametrize("model", ["logistic", "tree", "forest", "boosting"])
 def test_odd_rows_never_prevent_a_prediction(spark, awkward, tmp_path, model):
-    predictions = frame(JOBS[f"{model}_submission"](spark, awkward, str(tmp_path)))
+    predictions = frame(JOBS[f"{model}_submission"](spark, awkward, str(tmp_path), save_model=True))
     assert_sound_probabilities(predictions)
     assert len(predictions) == 291 + 60
 
@@ -73,6 +75,9 @@ def test_odd_rows_never_prevent_a_prediction(spark, awkward, tmp_path, model):
     assert_same_rows(outputs.csv("submission").read().collect(), [(key, predicted.get(key)) for (key,) in template])
     assert outputs.record("scores").read()["validation_accuracy"] == accuracy(predictions, "validation")
 
+    again = serving.score_with_saved_model(spark, outputs.path("model"), PumpTables(spark, awkward).test)
+    assert dict(again.select("id", "prediction").collect()) == predicted.to_dict()
+
 
 def test_coefficients_are_centred_and_dry_speaks_against_working(result):
     coefficients = result("logistic_coefficients").query("feature_index >= 0")
@@ -147,7 +152,7 @@ def test_the_logistic_surface_is_that_of_the_exact_minimum(result, small):
     surface = result("location_logistic_surface")
     grid = surface[["longitude", "latitude"]].assign(one=1).to_numpy()
     np.testing.assert_allclose(surface.probability, probabilities(grid)[:, 0], atol=1e-6)
-    np.testing.assert_allclose(surface.loc[0, ["longitude_coefficient", "latitude_coefficient"]], weights[:2], atol=1e-6)
+    np.testing.assert_allclose(surface.filter(like="_coefficient").loc[0], weights[:2], atol=1e-6)
 
 
 def test_deeper_trees_fit_the_train_rows_ever_better(spark, small, baseline, tmp_path):
@@ -218,7 +223,7 @@ def test_a_saved_model_scores_raw_rows_on_its_own(spark, small, tmp_path):
     assert (alone.prediction == "not working").mean() > 0.8
 
 
-def test_a_restart_from_csv_reuses_finished_stages(spark, awkward, tmp_path, monkeypatch):
+def test_a_restart_from_csv_reuses_finished_stages(spark, awkward, tiny, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -233,9 +238,11 @@ def test_a_restart_from_csv_reuses_finished_stages(spark, awkward, tmp_path, mon
     restarted = submissions.csv_to_submission(spark, awkward, str(tmp_path)).collect()
     assert_same_rows(restarted, unbroken)
     assert {row.id: row.has_features for row in restarted} == {key: key < 120 for key in range(102, 123)}
+    with pytest.raises(ValueError, match="other inputs"):
+        submissions.csv_to_submission(spark, tiny, str(tmp_path))
 
 
-def test_a_stopped_study_fits_only_what_is_left_and_agrees_with_the_single_jobs(spark, small, result, tmp_path, monkeypatch):
+def test_a_restarted_study_fits_the_rest_and_agrees_with_the_single_jobs(spark, small, result, tmp_path, monkeypatch):
     def stop():
         raise InterruptedError
 

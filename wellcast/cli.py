@@ -14,9 +14,7 @@ from wellcast.plans.ingest.delivery import LAYOUTS, import_csv_files
 from wellcast.plans.training.serving import score_with_saved_model
 from wellcast.session import build_session
 from wellcast.sources.outputs import Outputs
-from wellcast.streaming.sinks import Pace
-
-log = logging.getLogger(__name__)
+from wellcast.streaming.sinks import CATCH_UP, Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,9 +33,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[common], help="run a job and store what it returns as 'result'")
+    run = commands.add_parser("run", parents=[common], help="run a job, storing its outputs or its 'result'")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of input tables")
+    run.add_argument("--save-model", action="store_true", help="for submissions: keep the fitted model")
     run.add_argument("--files-per-batch", type=int, help="for streams: the most files taken in at once")
     run.add_argument("--interval", help="for streams: keep running and look for files this often, e.g. '1 minute'")
     run.set_defaults(command=_run)
@@ -63,9 +62,21 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    offered = {"output_dir": options.output, "pace": Pace(options.files_per_batch, options.interval)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    _store(job(_session(options), options.input, **taken), options.output)
+    accepted, pace = inspect.signature(job).parameters, Pace(options.files_per_batch, options.interval)
+    settings = {"output_dir": options.output} if "output_dir" in accepted else {}
+    if options.save_model:
+        settings["save_model"] = True
+    if pace != CATCH_UP:
+        settings["pace"] = pace
+    if not settings.keys() <= accepted.keys():
+        raise SystemExit(f"some of these options do not apply to {options.job}")
+
+    result = job(_session(options), options.input, **settings)
+    if "output_dir" in accepted and result.inputFiles():
+        # The job returned rows that it has stored itself; a second copy could be as large as the input.
+        result.show()
+    else:
+        _store(result, options.output)
 
 
 def _import_csv(options: argparse.Namespace) -> None:
@@ -82,6 +93,4 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _store(result: DataFrame, folder: str) -> None:
-    table = Outputs(result.sparkSession, folder).table("result")
-    table.replace(result).show()
-    log.info("the result is in %s", table.versions.current().path)
+    Outputs(result.sparkSession, folder).table("result").replace(result).show()

@@ -75,11 +75,8 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Lay rows out evenly, in an order that depends on their keys and not on how they were stored.
-
-    Seeded learners draw random numbers by partition and position, so this makes them repeatable.
-    """
-    return df.repartition(task_count(df.sparkSession, n_rows), named(key)).sortWithinPartitions(named(key))
+    """Deal about ``n_rows`` rows evenly over tasks by a fine-grained key, whatever the size of the shuffle in bytes."""
+    return df.repartition(task_count(df.sparkSession, n_rows), named(key))
 
 
 def for_quick_passes(df: DataFrame, n_rows: int) -> DataFrame:
@@ -92,13 +89,12 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
     A Parquet row group of up to a million rows is read by one task. Large tables come back as they are.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores:
         return scan
     n_rows = scan.count()
     worthwhile = 4 * _MIN_ROWS_PER_TASK < n_rows < cores * _MAX_ROWS_PER_TASK / 2
-    return scan.repartition(task_count(spark, n_rows), named(key)) if worthwhile else scan
+    return spread(scan, key, n_rows) if worthwhile else scan
 
 
 def in_parallel(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellcast.operators.columns import select_features
 from wellcast.operators.frames import cached, spread
 from wellcast.operators.split import SPLIT, TEST, split_by_class
 from wellcast.schema import KEY, LABEL, SEED
+from wellcast.sources.pump_tables import PumpTables
 
 
 def split_pumps(labelled: DataFrame) -> DataFrame:
@@ -24,18 +26,32 @@ def with_test_pumps(split: DataFrame, test: DataFrame) -> DataFrame:
     return split.withColumn("is_test", F.lit(False)).unionByName(unlabelled.withColumn("is_test", F.lit(True)))
 
 
+def labelled_for_fitting(tables: PumpTables, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Key, ``columns`` and label of the labelled pumps, cached in a layout that makes every fit repeatable.
+
+    Both tables are spread before the join, which then needs no shuffle of its own.
+    """
+    n_rows = tables.labels.count()
+    features = select_features(tables.features, KEY, columns)
+    return _held(spread(features, KEY, n_rows).join(spread(tables.labels, KEY, n_rows), KEY))
+
+
 @contextmanager
-def held_for_fitting(pumps: DataFrame) -> Iterator[DataFrame]:
-    """The pumps, cached in a layout that makes every fit on them repeatable."""
-    n_rows = pumps.count()
-    if n_rows == 0:
-        raise ValueError("there are no labelled pumps to learn from")
-    with cached(spread(pumps, KEY, n_rows)) as rows:
-        yield rows
+def split_for_fitting(tables: PumpTables, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """Like :func:`labelled_for_fitting`, with the ``split`` added."""
+    with labelled_for_fitting(tables, columns) as pumps:
+        yield split_pumps(pumps)
+
+
+def stored_for_fitting(pumps: DataFrame, n_rows: int) -> AbstractContextManager[DataFrame]:
+    """Like :func:`labelled_for_fitting`, for about ``n_rows`` pumps that were stored with their labels."""
+    return _held(spread(pumps, KEY, n_rows))
 
 
 @contextmanager
-def split_for_fitting(labelled: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`held_for_fitting`, with the ``split`` added."""
-    with held_for_fitting(labelled) as rows:
-        yield split_pumps(rows)
+def _held(pumps: DataFrame) -> Iterator[DataFrame]:
+    # Seeded learners draw by partition and position, so neither may depend on how the rows were stored.
+    with cached(pumps.sortWithinPartitions(KEY)) as rows:
+        if rows.isEmpty():
+            raise ValueError("there are no labelled pumps to learn from")
+        yield rows

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.operators.frames import cached, shapes
+from wellcast.operators.frames import pinned, shapes
 from wellcast.operators.latest import latest_per_key
 from wellcast.operators.split import SPLIT, TRAIN, VALIDATION
 from wellcast.plans.datasets import split_pumps
@@ -64,17 +64,8 @@ def csv_load_join_split(spark: SparkSession, data_dir: str, output_dir: str | No
     stored = store_datasets(PumpTables(spark, data_dir).csv_lines, outputs)
     records = _accepted(outputs.table("records").read())
     inputs = {kind: _latest_records(records, kind) for kind in ("features", "labels")}
-    train, validation = dataset(stored, TRAIN), dataset(stored, VALIDATION)
-    return shapes(
-        {
-            **inputs,
-            "test": dataset(stored, "test"),
-            "template": dataset(stored, "template"),
-            "labelled": train.unionByName(validation),
-            "train": train,
-            "validation": validation,
-        }
-    )
+    sets = {name: dataset(stored, name) for name in ("test", "template", TRAIN, VALIDATION)}
+    return pinned(shapes({**inputs, **sets, "labelled": sets[TRAIN].unionByName(sets[VALIDATION])}))
 
 
 def store_datasets(lines: DataFrame, outputs: Outputs) -> DataFrame:
@@ -84,11 +75,10 @@ def store_datasets(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """
     records = _store_records(lines, LAYOUTS, outputs)
     latest = {kind: _latest_records(records, kind) for kind in LAYOUTS}
-    with cached(latest["features"].join(latest["labels"], KEY)) as labelled:
-        sets = split_pumps(labelled).withColumnRenamed(SPLIT, DATASET)
-        for kind in ("test", "template"):
-            sets = sets.unionByName(latest[kind].withColumn(DATASET, F.lit(kind)), allowMissingColumns=True)
-        return outputs.table("datasets").replace(sets, partition_by=[DATASET])
+    sets = split_pumps(latest["features"].join(latest["labels"], KEY)).withColumnRenamed(SPLIT, DATASET)
+    for kind in ("test", "template"):
+        sets = sets.unionByName(latest[kind].withColumn(DATASET, F.lit(kind)), allowMissingColumns=True)
+    return outputs.table("datasets").replace(sets, partition_by=[DATASET])
 
 
 def dataset(stored: DataFrame, name: str) -> DataFrame:

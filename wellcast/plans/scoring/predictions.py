@@ -10,7 +10,7 @@ from wellcast.ml.stage import PREDICTION, PROBABILITIES
 from wellcast.operators.joins import natural_join
 from wellcast.operators.latest import latest_parts, latest_per_key
 from wellcast.operators.ranking import top_k
-from wellcast.plans.scoring.rules_of_thumb import SCORECARD_INPUTS, age_and_flow_scorecard
+from wellcast.plans.scoring.rules_of_thumb import SCORECARD_INPUTS, age_and_flow_scorecard, stored_scorecard
 from wellcast.plans.scoring.submission import write_submission
 from wellcast.schema import CLASSES, KEY, NOT_WORKING, REPORT_ORDER
 from wellcast.sources.outputs import Outputs
@@ -45,14 +45,14 @@ def prediction_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     The first run stores a prediction for every test pump. Rows remember the report they were
     scored from, so late, repeated and re-merged reports do no harm.
     """
-    tables = PumpTables(spark, data_dir)
-    model = age_and_flow_scorecard(tables.features)
+    tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
+    model = stored_scorecard(tables, outputs)
     reports = tables.reports.dropna(subset=KEY).select(KEY, *REPORT_ORDER, *SCORECARD_INPUTS)
     rescored = model.transform(latest_per_key(reports, KEY, REPORT_ORDER)).select(
         KEY, *REPORT_ORDER, PREDICTION, F.lit(None).cast("string").alias("first_prediction")
     )
 
-    stored = Outputs(spark, output_dir).keyed_table("predictions", KEY)
+    stored = outputs.keyed_table("predictions", KEY)
     if not stored.exists():
         first = model.transform(tables.test).select(KEY, PREDICTION, F.col(PREDICTION).alias("first_prediction"))
         stored.replace(first.to(rescored.schema.toNullable()))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from wellcast.ml.classifiers import Scorecard
 from wellcast.schema import FUNCTIONAL, NEEDS_REPAIR, NOT_WORKING
+from wellcast.sources.outputs import Outputs
+from wellcast.sources.pump_tables import PumpTables
 
 # The only columns that the age-and-flow scorecard reads.
 SCORECARD_INPUTS = ["construction_year", "quantity"]
@@ -31,6 +33,12 @@ def age_and_flow_scorecard(training: DataFrame) -> Scorecard:
     )
 
 
+def stored_scorecard(tables: PumpTables, outputs: Outputs) -> Scorecard:
+    """The age-and-flow scorecard as the job's first run stored it, so that later runs score alike without a scan."""
+    scores = outputs.record("scorecard").read_or_build(lambda: age_and_flow_scorecard(tables.features)["scores"])
+    return Scorecard(scores=scores)
+
+
 def location_scorecard() -> Scorecard:
     """Pumps tend to work towards the east and to fail towards the north."""
     return Scorecard(

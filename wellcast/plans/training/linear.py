@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellcast.ml.coefficients import INTERCEPT_INDEX, coefficient_table, penalised_log_loss
 from wellcast.operators.ranking import top_and_bottom
-from wellcast.plans.datasets import held_for_fitting
+from wellcast.plans.datasets import labelled_for_fitting
 from wellcast.plans.training import recipes
 from wellcast.schema import FUNCTIONAL, LABEL, USED
 from wellcast.sources.pump_tables import PumpTables
@@ -18,7 +18,7 @@ _TOLERANCE = 1e-10
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class's coefficient for every standardised feature, with the objective that fitting reached."""
-    with held_for_fitting(PumpTables(spark, data_dir).labelled(USED)) as pumps:
+    with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
         model = recipes.logistic(tol=_TOLERANCE).fit(pumps)
         objective = penalised_log_loss(model, pumps, LABEL)
     return coefficient_table(spark, model, LABEL).withColumn("objective", F.lit(objective))
@@ -26,7 +26,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bottom_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that speak most for a pump being functional, and the ten that speak most against."""
-    with held_for_fitting(PumpTables(spark, data_dir).labelled(USED)) as pumps:
+    with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
         coefficients = coefficient_table(spark, recipes.logistic(tol=_TOLERANCE).fit(pumps), LABEL)
     functional = coefficients.where((F.col(LABEL) == FUNCTIONAL) & (F.col("feature_index") != INTERCEPT_INDEX))
     ends = top_and_bottom(functional, 10, "coefficient", tie_break="feature_index")

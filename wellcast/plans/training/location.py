@@ -16,7 +16,7 @@ from wellcast.ml.surfaces import feature_grid, score_grid
 from wellcast.ml.trees import FittedTree
 from wellcast.operators.frames import in_parallel, pinned, small_table
 from wellcast.operators.ranking import rank_summary
-from wellcast.plans.datasets import held_for_fitting, split_for_fitting
+from wellcast.plans.datasets import labelled_for_fitting, split_for_fitting
 from wellcast.plans.training import recipes
 from wellcast.schema import CLASSES, COORDINATES, FUNCTIONAL, LABEL
 from wellcast.sources.outputs import Outputs
@@ -34,7 +34,7 @@ def location_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "location_logistic": recipes.location_logistic(),
         "location_tree": recipes.location_tree(),
     }
-    with split_for_fitting(PumpTables(spark, data_dir).labelled(COORDINATES)) as pumps:
+    with split_for_fitting(PumpTables(spark, data_dir), COORDINATES) as pumps:
         rows = in_parallel(spark, lambda name: (name, *recipes.fit_and_measure(models[name], pumps)), models, 3)
     return small_table(spark, rows, f"model string, {SCORES_SCHEMA}")
 
@@ -62,7 +62,7 @@ def depth_sweep_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and validation accuracy as the depth limit grows from 1 to 20. Each tree's top is stored as ``nodes``."""
-    with split_for_fitting(PumpTables(spark, data_dir).labelled(COORDINATES)) as pumps:
+    with split_for_fitting(PumpTables(spark, data_dir), COORDINATES) as pumps:
         preparation, model = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max(_DEPTHS)), pumps))
         tree = FittedTree(spark, model)
         sweep = pinned(tree.accuracy_by_depth(preparation.transform(pumps), LABEL, _DEPTHS))
@@ -85,6 +85,6 @@ def _top_nodes(tree: FittedTree) -> DataFrame:
 
 def _grid_and_classifier(tables: PumpTables, recipe: Pipeline) -> tuple[DataFrame, PipelineModel]:
     """A grid over the filled coordinates of all labelled pumps, and the classifier fitted on them."""
-    with held_for_fitting(tables.labelled(COORDINATES)) as pumps:
+    with labelled_for_fitting(tables, COORDINATES) as pumps:
         preparation, classifier = recipes.take_apart(recipe.fit(pumps))
         return feature_grid(preparation.transform(pumps), *COORDINATES), classifier

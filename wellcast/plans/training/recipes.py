@@ -50,7 +50,7 @@ def forest(fill: str, features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
 
 
 def boosting() -> Pipeline:
-    """A hundred rounds of shallow trees: every level costs a pass over the rows, and deeper ones score no better."""
+    """A hundred rounds of shallow trees: every level costs a pass over the rows, and deeper ones gain little."""
     classifier = BoostedTrees(inputCols=MODEL_FEATURES, maxDepth=4, **TARGET)
     return Pipeline(stages=[*preparations.for_ensembles(fill=None), classifier])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.classes import class_column, per_class
 from wellcast.ml.stage import PREDICTION, PROBABILITIES
-from wellcast.plans.datasets import held_for_fitting
+from wellcast.plans.datasets import labelled_for_fitting
 from wellcast.plans.training import recipes
 from wellcast.schema import CLASSES, FUNCTIONAL, KEY, USED
 from wellcast.sources.outputs import ModelStore, Outputs
@@ -17,7 +17,7 @@ from wellcast.sources.pump_tables import PumpTables
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a chain on all labelled pumps, save it as ``model``, and score test pumps with it and its loaded copy."""
     tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
-    with held_for_fitting(tables.labelled(USED)) as pumps:
+    with labelled_for_fitting(tables, USED) as pumps:
         model = recipes.coded_tree(max_depth=10).fit(pumps)
     outputs.model().save(model)
 

@@ -164,11 +164,16 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else fresh_folder(spark, "run")
+        self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "run")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def require_same_inputs(self, description: dict) -> None:
+        """Refuse to carry on from stages that an earlier run made from other inputs."""
+        if self.record("inputs").read_or_build(lambda: description) != description:
+            raise ValueError(f"{self.folder} holds a run on other inputs; give the job a new output folder")
+
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 

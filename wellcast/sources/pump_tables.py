@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wellcast import schema
 from wellcast.operators.cleaning import nans_to_null
 from wellcast.operators.columns import require_columns, select_features
+from wellcast.sources.storage import Files
 
 
 class PumpTables:
@@ -19,7 +20,7 @@ class PumpTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -69,6 +70,10 @@ class PumpTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def sizes(self, *names: str) -> dict[str, int]:
+        """The stored bytes of some tables: a cheap way to notice that they were exchanged or have grown."""
+        return {name: Files(self.spark, self.folder).size(self.path(name)) for name in names}
+
     def _read(self, name: str, expected: StructType) -> DataFrame:
         table = self.spark.read.parquet(self.path(name))
         require_columns(table, expected.names, name)

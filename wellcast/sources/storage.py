@@ -55,6 +55,10 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:

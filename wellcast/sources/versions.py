@@ -9,6 +9,7 @@ current version while it writes the next. A location takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from wellcast.sources.storage import Files
 
+log = logging.getLogger(__name__)
+
 NOTE = "_commit.json"
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
@@ -40,6 +43,7 @@ class Versions:
         if write is not None:
             write(folder)
         self._files.create(f"{folder}/{NOTE}", json.dumps(note).encode())
+        log.log(logging.INFO if write else logging.DEBUG, "committed %s", folder)
         return Version(folder, note)
 
     def newest_first(self) -> Iterator[Version]:

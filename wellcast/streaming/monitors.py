@@ -1,4 +1,7 @@
-"""Streams that keep monthly figures current, to show when arriving reports drift from the training data."""
+"""Streams that keep monthly figures current, to show when arriving reports drift from the training data.
+
+What they take from the training tables is stored by the first run, so a restart compares with the same.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,7 @@ from wellcast.operators.classes import commonest_class
 from wellcast.operators.numeric import moments
 from wellcast.operators.ranking import rank_summary
 from wellcast.plans.cleaning.rules import clean_placeholders
-from wellcast.plans.scoring.rules_of_thumb import SCORECARD_INPUTS, age_and_flow_scorecard
+from wellcast.plans.scoring.rules_of_thumb import SCORECARD_INPUTS, stored_scorecard
 from wellcast.schema import LABEL, USED_NUMERIC
 from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
@@ -40,28 +43,31 @@ def stream_column_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each month's numeric statistics current in ``monthly_profile``, beside the means used for filling."""
-    tables = PumpTables(spark, data_dir)
-    fills = Filler(inputCols=USED_NUMERIC).fit(clean_placeholders(tables.features))["fills"]
+    tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
+    fills = outputs.record("training_means").read_or_build(
+        lambda: Filler(inputCols=USED_NUMERIC).fit(clean_placeholders(tables.features))["fills"]
+    )
     reports = _monthly(clean_placeholders(tables.report_stream(pace.files_per_batch)), USED_NUMERIC)
     measures = [measure.alias(name) for name, measure in moments(F.col("value")).items()]
     profile = number_cells(reports, USED_NUMERIC, keep=["month"]).groupBy("month", "column_name").agg(*measures)
     compared = profile.withColumn("training_mean", constant(fills, "map<string,double>")[F.col("column_name")])
-    return publish_totals(compared, Outputs(spark, output_dir), "monthly_profile", pace)
+    return publish_totals(compared, outputs, "monthly_profile", pace)
 
 
 def stream_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the scorecard's monthly accuracy on judged reports current in ``monthly_accuracy``, beside the baseline."""
-    tables = PumpTables(spark, data_dir)
-    commonest = commonest_class(tables.labelled([]), LABEL)
+    tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
+    baseline = outputs.record("baseline").read_or_build(lambda: {LABEL: commonest_class(tables.labelled([]), LABEL)})
     judged = _monthly(tables.report_stream(pace.files_per_batch).dropna(subset=LABEL), [LABEL, *SCORECARD_INPUTS])
-    accuracy = age_and_flow_scorecard(tables.features).transform(judged).groupBy("month").agg(
+    scored = stored_scorecard(tables, outputs).transform(judged)
+    accuracy = scored.groupBy("month").agg(
         F.count("*").alias("n_reports"),
         F.avg(is_right(LABEL).cast("int")).alias("accuracy"),
-        F.avg((F.col(LABEL) == F.lit(commonest)).cast("int")).alias("baseline"),
+        F.avg((F.col(LABEL) == F.lit(baseline[LABEL])).cast("int")).alias("baseline"),
     )
-    return publish_totals(accuracy, Outputs(spark, output_dir), "monthly_accuracy", pace)
+    return publish_totals(accuracy, outputs, "monthly_accuracy", pace)
 
 
 def _monthly(reports: DataFrame, columns: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.classes import per_class
 from wellcast.ml.stage import PREDICTION, PROBABILITIES
 from wellcast.plans.cleaning.rules import model_ready
-from wellcast.plans.datasets import held_for_fitting
+from wellcast.plans.datasets import labelled_for_fitting
 from wellcast.plans.training import recipes
 from wellcast.schema import CLASSES, KEY, LABEL, USED
 from wellcast.sources.outputs import Outputs
@@ -36,7 +36,7 @@ def stream_scoring(
     tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
 
     def fit() -> PipelineModel:
-        with held_for_fitting(tables.labelled(USED)) as pumps:
+        with labelled_for_fitting(tables, USED) as pumps:
             return recipes.logistic().fit(pumps)
 
     scored = outputs.model().load_or_fit(fit).transform(tables.report_stream(pace.files_per_batch))
