@@ -1,15 +1,16 @@
-"""The command line: list jobs, run one, import CSV files, or score pumps with a saved model."""
+"""The command line: list, describe and run jobs, import CSV files, or score pumps with a saved model."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellcast.jobs import JOBS, TOPICS
+from wellcast.jobs import JOBS, TOPICS, options_of
 from wellcast.plans.ingest.delivery import LAYOUTS, import_csv_files
 from wellcast.plans.training.serving import score_with_saved_model
 from wellcast.session import build_session
@@ -33,9 +34,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="say what a job does and how it can be tuned")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", parents=[common], help="run a job, storing its outputs or its 'result'")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder of input tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     run.add_argument("--save-model", action="store_true", help="for submissions: keep the fitted model")
     run.add_argument("--files-per-batch", type=int, help="for streams: the most files taken in at once")
     run.add_argument("--interval", help="for streams: keep running and look for files this often, e.g. '1 minute'")
@@ -57,13 +63,36 @@ def _list(_: argparse.Namespace) -> None:
     for topic, jobs in TOPICS.items():
         print(f"{topic}:")
         for name, job in jobs.items():
-            print(f"  {name:36} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+            print(f"  {name:36} {_plain_doc(job).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    print(_plain_doc(job), end="\n\n")
+    for name, default in options_of(job).items():
+        print(f"  --set {name}={default}")
+
+
+def _plain_doc(job: Callable) -> str:
+    return re.sub(r":func:|`", "", inspect.getdoc(job))
+
+
+def _tuning(job: Callable, assignments: Sequence[str]) -> dict:
+    """``NAME=VALUE`` texts as keyword arguments, each of the type of its default."""
+    defaults = options_of(job)
+    try:
+        return {name: type(defaults[name])(value) for name, value in (text.split("=", 1) for text in assignments)}
+    except (KeyError, ValueError):
+        known = ", ".join(f"{name}={default}" for name, default in defaults.items())
+        raise SystemExit(f"the options of {job.__name__} are: {known or 'none'}") from None
 
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted, pace = inspect.signature(job).parameters, Pace(options.files_per_batch, options.interval)
-    settings = {"output_dir": options.output} if "output_dir" in accepted else {}
+    settings = _tuning(job, options.set)
+    if "output_dir" in accepted:
+        settings["output_dir"] = options.output
     if options.save_model:
         settings["save_model"] = True
     if pace != CATCH_UP:

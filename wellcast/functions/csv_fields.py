@@ -48,10 +48,12 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     value = text.try_cast(data_type)
+    # Signs, the point and digits sort from "+" to just below ":", so most words need no pattern match.
+    may_be_number = text.between("+", ":")
     if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
+        return F.when(may_be_number & text.rlike(_INTEGER), value)
     if isinstance(data_type, T.FractionalType):
-        return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+        return F.when(may_be_number & text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
     if isinstance(data_type, T.BooleanType):
-        return F.when(text.rlike(_BOOLEAN), value)
+        return F.when(F.octet_length(text).isin(len("true"), len("false")) & text.rlike(_BOOLEAN), value)
     return value

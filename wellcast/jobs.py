@@ -44,3 +44,9 @@ TOPICS = {
     "streaming": _jobs_in(reports, monitors, upserts),
 }
 JOBS = {name: job for jobs in TOPICS.values() for name, job in jobs.items()}
+
+
+def options_of(job: Callable) -> dict[str, int | float | str]:
+    """The numbers and names that a job can be tuned with, and their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if type(default) in (int, float, str)}

@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType
 from wellcast.functions.classes import best_class, class_index, class_shares, softmax
 from wellcast.functions.values import as_number, named
 from wellcast.ml.stage import PREDICTION, PROBABILITIES, Setting, Stage
-from wellcast.operators.frames import for_quick_passes
+from wellcast.operators.frames import quick_task_count
 from wellcast.sources.storage import checkpoint
 
 _VECTOR, _LABEL = "_vector", "_label"
@@ -52,7 +53,7 @@ def find_stage(model: PipelineModel, kind: type[_S]) -> _S:
 class Classifier(Stage, Estimator):
     """The settings that all classifiers share."""
 
-    inputCols = Setting("numeric or boolean feature columns, or arrays of features")
+    inputCols = Setting("numeric or boolean feature columns and arrays of features, or a single vector")
     labelCol = Setting("the column of class names")
     classes = Setting("all class names, in the order of the probabilities")
 
@@ -60,14 +61,19 @@ class Classifier(Stage, Estimator):
 class FeatureVector(Stage, Transformer):
     """Gathers features into the vector MLlib reads. A column left null by filling counts as the constant 0."""
 
-    inputCols = Setting("numeric or boolean feature columns, or arrays of features")
+    inputCols = Setting("numeric or boolean feature columns and arrays of features, or a single vector")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if [dataset.schema[name].dataType for name in self["inputCols"]] == [VectorUDT()]:
+            return dataset.withColumn(_VECTOR, named(self["inputCols"][0]))
+        return dataset.withColumn(_VECTOR, array_to_vector(self.values(dataset)))
+
+    def values(self, dataset: DataFrame) -> Column:
+        """The features as one array of doubles: the plain columns first, then the elements of arrays."""
         arrays = [name for name in self["inputCols"] if isinstance(dataset.schema[name].dataType, ArrayType)]
         zero = F.lit(0.0)
         numbers = [F.coalesce(as_number(name), zero) for name in self["inputCols"] if name not in arrays]
-        values = F.concat(F.array(*numbers).cast("array<double>"), *map(named, arrays))
-        return dataset.withColumn(_VECTOR, array_to_vector(values))
+        return F.concat(F.array(*numbers).cast("array<double>"), *map(named, arrays))
 
 
 class ClassNames(Stage, Transformer):
@@ -124,7 +130,7 @@ class Logistic(_FittedByMLlib):
             maxIter=self["maxIter"],
             tol=self["tol"],
             **_COLUMNS,
-        ).fit(for_quick_passes(rows, n_rows))
+        ).fit(rows.coalesce(quick_task_count(rows.sparkSession, n_rows)))
 
 
 class Tree(_FittedByMLlib):

@@ -1,0 +1,63 @@
+"""What a task does to score a forest on every one-feature swap of its rows at once.
+
+Swapping a feature changes a tree's vote only if the row's path tests that feature and the donor's
+value turns the other way. So each row is walked down once, and only such detours are followed on:
+some three per tree, instead of a whole walk per feature.
+
+Nothing else of the package is imported, so the module can travel with the tasks to executors that lack it.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+# Few enough rows for a walk to stay in the processor's cache.
+_ROWS_PER_WALK = 2048
+
+
+def count_lost_rows(batches, forest):
+    """From rows of repeat, class index, own and donor's features: the right rows, and those lost per feature."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_WALK):
+            repeats, labels, *features = batch.slice(start, _ROWS_PER_WALK).columns
+            repeats, labels = repeats.to_numpy(), labels.to_numpy()
+            own, donor = (values.flatten().to_numpy() for values in features)
+            votes, swapped_votes = votes_with_swaps(forest.value, len(labels), own, donor)
+            was_right, is_right = votes.argmax(axis=1) == labels, swapped_votes.argmax(axis=2) == labels[:, None]
+            for repeat in np.unique(repeats):
+                n_right = was_right[repeats == repeat].sum()
+                lost = n_right - is_right[repeats == repeat].sum(axis=0)
+                yield pa.record_batch({"repeat": [repeat], "n_right": [n_right], "lost": [lost]})
+
+
+def votes_with_swaps(forest, n_rows, own, donor):
+    """Class votes per row, and per row and swapped feature. ``own`` and ``donor`` hold the values row by row.
+
+    In ``forest``, node ``i`` leads to ``children[2 * i]`` if its ``feature`` is at most its ``threshold``
+    and else to ``children[2 * i + 1]``. A leaf leads to itself, and votes with its class ``shares``.
+    """
+    feature, threshold, children, shares = (forest[name] for name in ("feature", "threshold", "children", "shares"))
+    n_features = len(own) // n_rows
+    row_starts = np.arange(n_rows) * n_features
+    votes, changes = np.zeros((n_rows, shares.shape[1])), np.zeros((len(own), shares.shape[1]))
+
+    def step(nodes, values):
+        return children.take(2 * nodes + (values > threshold.take(nodes)))
+
+    for root in forest["roots"]:
+        nodes, has_detour = np.full(n_rows, root), np.zeros(len(own), bool)
+        detours = swapped = detour_starts = np.zeros(0, np.intp)
+        for _ in range(forest["depth"]):
+            tested = detour_starts + feature.take(detours)
+            detours = step(detours, np.where(tested == swapped, donor.take(tested), own.take(tested)))
+
+            tested = row_starts + feature.take(nodes)
+            nodes, strayed = step(nodes, own.take(tested)), step(nodes, donor.take(tested))
+            leaving = np.flatnonzero((strayed != nodes) & ~has_detour.take(tested))
+            has_detour[tested.take(leaving)] = True
+            detours = np.append(detours, strayed.take(leaving))
+            swapped = np.append(swapped, tested.take(leaving))
+            detour_starts = np.append(detour_starts, row_starts.take(leaving))
+        vote = shares.take(nodes, axis=0)
+        votes += vote
+        changes[swapped] += shares.take(detours, axis=0) - vote.take(swapped // n_features, axis=0)
+    return votes, votes[:, None] + changes.reshape(n_rows, n_features, -1)

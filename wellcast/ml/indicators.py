@@ -5,21 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import as_category, constant, named
 from wellcast.ml.stage import Setting, Stage
 from wellcast.operators.cardinality import within_limit
-from wellcast.operators.cells import category_cells
+from wellcast.operators.cells import per_category
 
 
 def count_categories(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Per ``column_name`` and ``category``, null included: the smallest key holding it, and its rows."""
-    cells = category_cells(df, columns, keep=[key])
-    return cells.groupBy("column_name", "category").agg(
-        F.min(named(key)).alias("first_id"), F.count("*").alias("n_rows")
-    )
+    return per_category(df, columns, F.min(named(key)).alias("first_id"))
 
 
 def learn_vocabularies(
@@ -56,6 +54,21 @@ def indicator_patterns(on: Sequence[float], off: Sequence[float]) -> list[list[f
     return [[on[place] if place == held else off[place] for place in places] for held in (None, *places, None)]
 
 
+def with_sparse_indicators(df: DataFrame, categories: Mapping[str, Sequence[str | None]], output: str) -> DataFrame:
+    """Add the indicators of all columns as one sparse vector, at a cost that does not grow with the categories.
+
+    Each cell becomes a token such as ``3=dry``, or a bare ``3`` for null, and MLlib looks the tokens up.
+    """
+    vocabulary = [
+        str(place) if value is None else f"{place}={value}"
+        for place, values in enumerate(categories.values())
+        for value in values
+    ]
+    tokens = F.array(*[F.concat_ws("=", F.lit(str(place)), as_category(name)) for place, name in enumerate(categories)])
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol=output)
+    return vectorizer.transform(df.withColumn("_tokens", tokens)).drop("_tokens")
+
+
 class IndicatorEncoder(Stage, Estimator):
     """Learns one 0/1 indicator per training value, null included, of each column with few enough values."""
 

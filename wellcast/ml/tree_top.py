@@ -1,0 +1,115 @@
+"""The top levels of a Gini tree, from one aggregate per level.
+
+A tree's top does not depend on what grows below it, so showing it should not cost a whole fit.
+Nor can a shallow MLlib tree stand in: MLlib folds away a split whose two sides predict one class.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wellcast.functions.values import as_category, constant, named
+from wellcast.ml.design import DesignMatrixModel
+from wellcast.ml.trees import ROOT, segments
+from wellcast.operators.cells import per_category
+from wellcast.operators.frames import cached, pinned, small_table
+from wellcast.operators.ranking import top_k
+
+_NUMERIC_BINS = 512
+
+# A gain below this share of a node's rows is rounding, not a purer split.
+_MIN_GAIN = 1e-12
+
+
+def grow_top(df: DataFrame, design: DesignMatrixModel, label: str, classes: Sequence[str], max_depth: int) -> DataFrame:
+    """The nodes down to ``max_depth`` of the tree on a design's unscaled features, with test and class mix.
+
+    A test on a numeric ``column_name`` sends filled values up to ``threshold`` left. Any other
+    sends the rows that hold ``category`` right. Leaves and the last level have no test.
+    """
+    numbers = {f.column_name: f.filled for f in design.features if not f.is_indicator}
+    encoded = list(dict.fromkeys(f.column_name for f in design.features if f.is_indicator))
+    bins = {name: f"_bin_{index}" for index, name in enumerate(numbers)}
+    counts = {f"n_{index}": F.count_if(named(label) == name) for index, name in enumerate(classes)}
+
+    prepared = df.withColumns(numbers).select(*map(named, [label, *numbers, *encoded]))
+    if numbers:
+        binning = QuantileDiscretizer(numBuckets=_NUMERIC_BINS, inputCols=list(bins), outputCols=list(bins.values()))
+        prepared = binning.fit(prepared).transform(prepared)
+
+    tests, goes_right = [], {}
+    with cached(prepared) as rows:
+        for depth in range(max_depth):
+            level = rows.withColumn("_path", _path_under("", goes_right)).where(F.length("_path") == depth)
+            candidates = [_thresholds(level, bins, counts)] if numbers else []
+            candidates += [_categories(level, encoded, counts)] if encoded else []
+            for path, name, category, threshold in _best(reduce(DataFrame.unionByName, candidates), counts).collect():
+                tests.append((path or ROOT, name, category, threshold))
+                is_numeric = threshold is not None
+                goes_right[path] = named(name) > threshold if is_numeric else as_category(name).eqNullSafe(category)
+        nodes = pinned(segments(rows, {path or ROOT: test for path, test in goes_right.items()}, label, classes))
+
+    rules = small_table(df.sparkSession, tests, "node string, column_name string, category string, threshold double")
+    return nodes.join(rules, "node", "left").select("node", "depth", *rules.columns[1:], *nodes.columns[2:])
+
+
+def _path_under(path: str, goes_right: Mapping[str, Column]) -> Column:
+    """The path of the leaf that a row reaches from a node."""
+    if path not in goes_right:
+        return F.lit(path)
+    return F.when(goes_right[path], _path_under(path + "R", goes_right)).otherwise(_path_under(path + "L", goes_right))
+
+
+def _thresholds(level: DataFrame, bins: Mapping[str, str], counts: Mapping[str, Column]) -> DataFrame:
+    """A candidate between each two neighbouring bins that a node occupies."""
+    cells = [F.struct(named(name).alias("value"), F.col(binned).alias("bin")) for name, binned in bins.items()]
+    per_bin = (
+        level.select("*", F.posexplode(F.array(*cells)).alias("_place", "_cell"))
+        .groupBy("_path", "_place", "_cell.bin")
+        .agg(F.min("_cell.value").alias("low"), F.max("_cell.value").alias("high"), *_aliased(counts))
+        .withColumn("column_name", constant(list(bins), "array<string>")[F.col("_place")])
+    )
+    rising = Window.partitionBy("_path", "column_name").orderBy("bin")
+    midway = F.col("high") / 2 + F.lead("low").over(rising) / 2
+    return _candidates(per_bin, F.lit(None), midway, {name: F.sum(name).over(rising) for name in counts})
+
+
+def _categories(level: DataFrame, columns: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """A candidate for each category that a node holds."""
+    per_value = per_category(level, columns, *_aliased(counts), by=["_path"])
+    return _candidates(per_value, F.col("category"), F.lit(None), {name: F.col(name) for name in counts})
+
+
+def _candidates(groups: DataFrame, category: Column, threshold: Column, side: Mapping[str, Column]) -> DataFrame:
+    """Each test with the class counts on one ``side`` of it and in the ``whole`` node."""
+    column = Window.partitionBy("_path", "column_name")
+    return groups.select(
+        "_path",
+        "column_name",
+        category.cast("string").alias("category"),
+        threshold.cast("double").alias("threshold"),
+        F.array(*side.values()).cast("array<double>").alias("side"),
+        F.array(*[F.sum(name).over(column) for name in side]).cast("array<double>").alias("whole"),
+    )
+
+
+def _best(candidates: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Each node's test that lowers rows times Gini impurity the most, if any does."""
+
+    def purity(rows: list[Column]) -> Column:
+        return F.try_divide(sum(n * n for n in rows), sum(rows))
+
+    side, whole = ([F.col(part)[index] for index in range(len(counts))] for part in ("side", "whole"))
+    gain = purity(side) + purity([total - n for total, n in zip(whole, side)]) - purity(whole)
+    gainful = candidates.withColumn("gain", gain).where(F.col("gain") > _MIN_GAIN * sum(whole))
+    test = ["column_name", "category", "threshold"]
+    return top_k(gainful, 1, [F.desc("gain"), *test], by=["_path"]).select("_path", *test)
+
+
+def _aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import as_category, named
-from wellcast.operators.cells import aggregate_columns, category_cells, for_every_column
+from wellcast.operators.cells import aggregate_columns, for_every_column, per_category
 from wellcast.operators.columns import columns_by_type
 from wellcast.operators.frames import small_table
 from wellcast.operators.ranking import top_k
 
-# 2^14 registers give a standard error of 0.8% and are all but exact for a few hundred values.
+# A sketch keeps the 2^14 smallest hashes. It counts that many values exactly, and more with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of distinct non-null values, ``n_distinct``, per ``column_name``."""
-    values = category_cells(df, columns).dropna().distinct()
-    counts = values.groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    counts = per_category(df, columns).groupBy("column_name").agg(F.count("category").alias("n_distinct"))
     return for_every_column(counts, columns, ["n_distinct"])
 
 
@@ -36,39 +35,32 @@ def within_limit(per_value: DataFrame, limit: int) -> DataFrame:
 
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    """``n_values`` and ``distinct_estimate`` per column, and exactly whether it has at most ``limit`` values."""
-    estimates = _sketch(df, columns)
-    small = _exact_vocabularies(df, estimates, limit)
-    rows = [(*estimate, estimate.column_name in small) for estimate in estimates]
-    layout = "column_name string, n_values bigint, distinct_estimate bigint, is_low_cardinality boolean"
-    return small_table(df.sparkSession, rows, layout)
+    """``n_values`` and ``distinct_estimate`` per column, and exactly whether it has at most ``limit`` values.
 
-
-def small_vocabularies(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """The sorted non-null values of each column that has at most ``limit``.
-
-    A sketch rules out the clearly larger columns first, so free text is never shuffled.
+    It takes one pass, and only sketches are shuffled.
     """
-    return _exact_vocabularies(df, _sketch(df, columns), limit)
+    if limit >= 2**_SKETCH_BITS:
+        raise ValueError(f"sketches count exactly only below {2**_SKETCH_BITS} values")
 
+    def measures(name: str) -> dict[str, Column]:
+        # Sketches skip the empty string, which is a value here.
+        sketch = F.theta_sketch_agg(F.concat(F.lit("="), as_category(name)), _SKETCH_BITS)
+        return {"n_values": F.count(named(name)), "distinct_estimate": F.theta_sketch_estimate(sketch)}
 
-def _sketch(df: DataFrame, columns: Sequence[str]) -> list:
-    def measures(name: str) -> dict:
-        # Sketches skip the empty string, which is a value here, so they are fed hashes.
-        fingerprint = F.when(named(name).isNotNull(), F.xxhash64(as_category(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS))
-        return {"n_values": F.count(named(name)), "distinct_estimate": estimate}
+    estimates = aggregate_columns(df, columns, measures)
+    return estimates.withColumn("is_low_cardinality", F.col("distinct_estimate") <= limit)
 
-    return aggregate_columns(df, columns, measures).collect()
 
+def small_vocabularies(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """The sorted non-null values of each column that has at most ``limit``.
 
-def _exact_vocabularies(df: DataFrame, estimates: list, limit: int) -> dict[str, list[str]]:
-    vocabularies = {row.column_name: [] for row in estimates if row.n_values == 0}
-    unsure = [row.column_name for row in estimates if 0 < row.distinct_estimate <= 2 * limit]
-    if unsure:
-        values = within_limit(category_cells(df, unsure).dropna().distinct(), limit)
-        vocabularies.update(values.groupBy("column_name").agg(F.array_sort(F.collect_list("category"))).collect())
-    return {row.column_name: vocabularies[row.column_name] for row in estimates if row.column_name in vocabularies}
+    Sketches rule out the larger columns first, so free text is never shuffled.
+    """
+    small = [row.column_name for row in estimate_cardinality(df, columns, limit).collect() if row.is_low_cardinality]
+    if not small:
+        return {}
+    listed = per_category(df, small).groupBy("column_name").agg(F.array_sort(F.collect_list("category")))
+    return {name: [] for name in small} | dict(listed.collect())
 
 
 def assign_roles(df: DataFrame, columns: Sequence[str], unused: Sequence[str], limit: int) -> DataFrame:
@@ -101,11 +93,10 @@ def unseen_values(known: DataFrame, new: DataFrame, columns: Sequence[str]) -> D
 
     Both tables are counted in one aggregate, so no frequent value becomes a hot join key.
     """
-    cells = category_cells(known, columns).withColumn("is_new", F.lit(False))
-    cells = cells.unionByName(category_cells(new, columns).withColumn("is_new", F.lit(True)))
-    per_value = cells.groupBy("column_name", "category").agg(
-        F.count_if("is_new").alias("n_new"), F.bool_and("is_new").alias("only_new")
-    )
+    values = [as_category(name).alias(name) for name in columns]
+    both = known.select(*values, F.lit(False).alias("_is_new")).union(new.select(*values, F.lit(True)))
+    measures = F.count_if("_is_new").alias("n_new"), F.bool_and("_is_new").alias("only_new")
+    per_value = per_category(both, columns, *measures)
     unseen = F.col("only_new") & F.col("category").isNotNull()
     unseen_null = F.col("only_new") & F.col("category").isNull()
     unseen_rows = F.sum(F.when(unseen, F.col("n_new")).otherwise(0))

@@ -3,52 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import IntegralType
 
-from wellcast.functions.values import as_category, as_number, named
+from wellcast.functions.values import as_category, as_number, constant, named
+from wellcast.operators.columns import columns_by_type
 from wellcast.operators.frames import small_table
 
 
-def _stack(df: DataFrame, keep: Sequence[str], cells: Mapping[str, Sequence[Column]], *names: str) -> DataFrame:
-    if not cells:
-        raise ValueError("at least one column is needed")
-    flat = [value for name, values in cells.items() for value in (F.lit(name), *values)]
-    return df.select(*map(named, keep), F.stack(F.lit(len(cells)), *flat).alias("column_name", *names))
-
-
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``column_name`` and ``value`` (a double, null if missing) for every row and column."""
-    return _stack(df, keep, {name: [as_number(name)] for name in columns}, "value")
+    return _with_names(df.select(*map(named, keep), _cells(columns, as_number, "value")), columns)
 
 
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``column_name`` and ``category`` (the value as text) for every row and column."""
-    return _stack(df, keep, {name: [as_category(name)] for name in columns}, "category")
+    return _with_names(df.select(*map(named, keep), _cells(columns, as_category, "category")), columns)
+
+
+def per_category(df: DataFrame, columns: Sequence[str], *measures: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` and further aggregates of ``df`` per group, ``column_name`` and ``category``, null included."""
+    cells = df.select("*", _cells(columns, as_category, "_category"))
+    groups = cells.groupBy(*map(named, by), "_place", F.col("_category").alias("category"))
+    return _with_names(groups.agg(F.count("*").alias("n_rows"), *measures), columns)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``column_name`` and distinct value, given as ``value_text`` or ``value_number``.
 
-    Both are null for the missing value. Whole numbers are told apart exactly, also beyond the
-    range in which doubles can.
+    Both are null for the missing value. Each type of column is counted as that type, so whole
+    numbers are told apart also beyond the range in which doubles can.
     """
-    no_text, no_whole, no_real = (F.lit(None).cast(kind) for kind in ("string", "bigint", "double"))
-
-    def slots(name: str) -> list[Column]:
-        data_type = df.schema[name].dataType
-        if isinstance(data_type, IntegralType):
-            return [no_text, named(name).cast("bigint"), no_real]
-        if isinstance(data_type, NumericType):
-            return [no_text, no_whole, as_number(name)]
-        return [as_category(name), no_whole, no_real]
-
-    cells = _stack(df, [], {name: slots(name) for name in columns}, "value_text", "whole", "real")
-    counts = cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
-    number = F.coalesce("real", F.col("whole").cast("double"))
-    return counts.select("column_name", "value_text", number.alias("value_number"), "n_rows")
+    numeric, text = columns_by_type(df, columns)
+    whole = [name for name in numeric if isinstance(df.schema[name].dataType, IntegralType)]
+    real = [name for name in numeric if name not in whole]
+
+    def count(names: list[str], read: Callable[[str], Column], *slots: str) -> DataFrame:
+        counts = df.select(_cells(names, read, "value")).groupBy("_place", "value").count()
+        return _with_names(counts, names).selectExpr("column_name", *slots, "count")
+
+    kinds = [
+        (text, as_category, "value", "double(NULL)"),
+        (whole, named, "string(NULL)", "double(value)"),
+        (real, as_number, "string(NULL)", "value"),
+    ]
+    counted = reduce(DataFrame.union, [count(*kind) for kind in kinds if kind[0]])
+    return counted.toDF("column_name", "value_text", "value_number", "n_rows")
 
 
 def has_value() -> Column:
@@ -75,3 +78,15 @@ def for_every_column(per_column: DataFrame, columns: Sequence[str], counts: Sequ
     """Give columns that have no row in ``per_column`` one, with 0 for the ``counts``."""
     names = small_table(per_column.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(F.broadcast(per_column), "column_name", "left").fillna(0, list(counts))
+
+
+def _cells(columns: Sequence[str], read: Callable[[str], Column], name: str) -> Column:
+    """A row per cell, marked by its column's ``_place``, which is half as costly to group by as its name."""
+    if not columns:
+        raise ValueError("at least one column is needed")
+    return F.posexplode(F.array(*map(read, columns))).alias("_place", name)
+
+
+def _with_names(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    name = constant(list(columns), "array<string>")[F.col("_place")]
+    return cells.withColumn("_place", name).withColumnRenamed("_place", "column_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.classes import class_shares
 from wellcast.functions.values import named
 from wellcast.operators.cardinality import within_limit
-from wellcast.operators.cells import category_cells
+from wellcast.operators.cells import per_category
 from wellcast.operators.ranking import rank_summary
 from wellcast.operators.split import SPLIT, TRAIN, VALIDATION, split_sizes
 
@@ -55,5 +55,4 @@ def class_mix_by_category(
     df: DataFrame, columns: Sequence[str], label: str, classes: Sequence[str], limit: int
 ) -> DataFrame:
     """The class mix of every value, null included, of the columns with at most ``limit`` values."""
-    cells = category_cells(df, columns, keep=[label])
-    return within_limit(class_mix(cells, ["column_name", "category"], label, classes), limit)
+    return within_limit(per_category(df, columns, *class_shares(named(label), classes)), limit)

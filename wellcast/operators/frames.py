@@ -79,9 +79,9 @@ def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
     return df.repartition(task_count(df.sparkSession, n_rows), named(key))
 
 
-def for_quick_passes(df: DataFrame, n_rows: int) -> DataFrame:
-    """Merge partitions that would be all overhead in passes that spend under a microsecond on a row."""
-    return df.coalesce(max(1, math.ceil(n_rows / _MIN_ROWS_PER_QUICK_TASK)))
+def quick_task_count(spark: SparkSession, n_rows: int) -> int:
+    """:func:`task_count` for passes that spend under a microsecond on a row, where small tasks are all overhead."""
+    return max(1, min(task_count(spark, n_rows), math.ceil(n_rows / _MIN_ROWS_PER_QUICK_TASK)))
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:

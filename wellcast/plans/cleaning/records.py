@@ -18,12 +18,19 @@ from wellcast.sources.pump_tables import PumpTables
 
 
 def wrangle_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test pumps without placeholder coordinates and without the copy of ``quantity``."""
+    """Training and test pumps without placeholder coordinates and without the copy of ``quantity``.
+
+    Each coordinate is cleaned on its own, and no row is dropped.
+    """
     return drop_columns(clean_coordinates(PumpTables(spark, data_dir).features_and_test()), ["quantity_group"])
 
 
 def wrangle_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training pumps with every placeholder cleaned, flags for what is missing, date numbers and age."""
+    """Training pumps with every placeholder cleaned, flags for what is missing, date numbers and age.
+
+    A visit's date must be a real day written ``yyyy-MM-dd``; otherwise its numbers and the age are null. A
+    pump built after its visit keeps its negative age.
+    """
     return clean_and_derive(PumpTables(spark, data_dir).features)
 
 
@@ -53,7 +60,11 @@ def point_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store train, validation and test pumps, cleaned alike, as the table ``features`` partitioned by split."""
+    """Store train, validation and test pumps, cleaned alike, as the table ``features`` partitioned by split.
+
+    It fails before writing anything if an input lacks a column or repeats an id. A rerun replaces the
+    table.
+    """
     tables = PumpTables(spark, data_dir)
     require_key({"pump_features": tables.features, "pump_labels": tables.labels, "pump_test": tables.test}, KEY)
     pumps = with_test_pumps(split_pumps(tables.labelled(USED)), tables.test)

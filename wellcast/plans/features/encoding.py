@@ -21,7 +21,11 @@ from wellcast.sources.pump_tables import PumpTables
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's role in the linear model, from its type and exact number of values."""
+    """Each column's role in the linear model, from its type and exact number of values.
+
+    A column is ``unused``, ``numeric``, a ``category`` that gets indicators, or of ``high_cardinality`` and
+    left out.
+    """
     return assign_roles(PumpTables(spark, data_dir).features, schema.ATTRIBUTES, schema.UNUSED, MAX_CATEGORIES)
 
 
@@ -32,13 +36,21 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pump's indicators for the columns with few values, and how many of its values are unseen."""
+    """Each pump's indicators for the columns with few values, and how many of its values are unseen.
+
+    Every training value has an indicator, null included. They are ordered by column, then by the smallest
+    id that holds the value.
+    """
     encoder = IndicatorEncoder(inputCols=schema.USED_NON_NUMERIC, keyCol=KEY, maxCategories=MAX_CATEGORIES)
     return _prepared(PumpTables(spark, data_dir), [encoder]).select("is_test", KEY, "indicators", "n_unseen")
 
 
 def ordinal_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store consecutive codes for every category value as ``dictionary``, for encoding in later runs."""
+    """Store consecutive codes for every category value as ``dictionary``, for encoding in later runs.
+
+    A column's values, null included, are numbered from 1 by the smallest id that holds each. There may be
+    any number of them.
+    """
     dictionary = build_dictionary(PumpTables(spark, data_dir).features, CATEGORIES, KEY)
     return Outputs(spark, output_dir).table("dictionary").replace(dictionary)
 
@@ -77,13 +89,19 @@ def linear_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pump as the linear model sees it: filled numbers and indicators, all standardised."""
+    """Each pump as the linear model sees it: filled numbers and indicators, all standardised.
+
+    :func:`linear_feature_catalog` names the elements of ``features``.
+    """
     stages = preparations.for_linear_models(standardise=True)
     return _prepared(PumpTables(spark, data_dir), stages).select("is_test", KEY, FEATURES)
 
 
 def ensemble_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pump as the tree ensembles see it: derived features and category codes, filled with medians."""
+    """Each pump as the tree ensembles see it: derived features and category codes, filled with medians.
+
+    The flags say what was missing before filling. Nothing is scaled, since trees only compare values.
+    """
     prepared = _prepared(PumpTables(spark, data_dir), preparations.for_ensembles("median"))
     return prepared.select("is_test", KEY, *[F.col(name).cast("double") for name in MODEL_FEATURES])
 

@@ -41,25 +41,39 @@ def import_csv_files(spark: SparkSession, paths: Mapping[str, str], data_dir: st
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each CSV column's values suggest, with the counts that led to it."""
+    """The type that each CSV column's values suggest, with the counts that led to it.
+
+    Every value of every line is looked at, so a single stray one makes its column text.
+    """
     return infer_line_types(PumpTables(spark, data_dir).csv_lines)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every malformed line with its reason as ``quarantine``, so that the delivery can be repaired."""
+    """Store every malformed line with its reason as ``quarantine``, so that the delivery can be repaired.
+
+    The reason is the first that applies: ``shape`` for broken quoting or a wrong number of fields, ``type``
+    for a value that does not fit its column, ``id`` for a missing key and ``label`` for an unknown class.
+    """
     checked = check_lines(PumpTables(spark, data_dir).csv_lines, LAYOUTS)
     return Outputs(spark, output_dir).table("quarantine").replace(rejected_lines(checked))
 
 
 def csv_feature_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the training and test pumps of a delivery as typed ``records``, one per accepted line."""
+    """Store the training and test pumps of a delivery as typed ``records``, one per accepted line.
+
+    Malformed lines go to ``quarantine``, and a file with an unexpected header fails the job. Repeated ids
+    and placeholders are kept.
+    """
     layouts = {kind: LAYOUTS[kind] for kind in ("features", "test")}
     records = _store_records(PumpTables(spark, data_dir).csv_lines, layouts, Outputs(spark, output_dir))
     return records.select("line_id", "file_kind", *PUMP_COLUMNS)
 
 
 def csv_load_join_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a delivery, attach labels, split, store the ``datasets`` and report the shape of every set."""
+    """Load a delivery, attach labels, split, store the ``datasets`` and report the shape of every set.
+
+    Malformed lines go to ``quarantine``. Where an id was sent more than once, its last good line counts.
+    """
     outputs = Outputs(spark, output_dir)
     stored = store_datasets(PumpTables(spark, data_dir).csv_lines, outputs)
     records = _accepted(outputs.table("records").read())

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import constant
-from wellcast.operators.frames import collect_bounded
+from wellcast.operators.frames import collect_bounded, shapes
 from wellcast.operators.joins import natural_join
 from wellcast.operators.keys import audit_keys
-from wellcast.operators.split import validation_rows
+from wellcast.operators.split import TEST, TRAIN, VALIDATION, split_sizes, validation_rows
 from wellcast.plans.datasets import split_pumps
 from wellcast.schema import CLASSES, KEY, LABEL
 from wellcast.sources.pump_tables import PumpTables
@@ -25,7 +25,10 @@ _PARTNERS = {
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training set: pumps joined to labels on the columns they share."""
+    """The labelled training set: pumps joined to labels on the columns they share.
+
+    Pumps without a label and labels without a pump drop out; :func:`key_audit` counts them.
+    """
     tables = PumpTables(spark, data_dir)
     return natural_join(tables.features, tables.labels)
 
@@ -44,9 +47,22 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled pump's side of the 80/20 split, with its class's size and held-out count."""
+    """Each labelled pump's side of the 80/20 split, with its class's size and held-out count.
+
+    A pump's side follows from the seed and from ids and labels alone, so every job and every run agrees on
+    it.
+    """
     pumps = PumpTables(spark, data_dir).labelled([])
     sizes = dict(collect_bounded(pumps.groupBy(LABEL).count(), len(CLASSES), "classes"))
     class_rows = constant(sizes, "map<string,bigint>")[F.col(LABEL)]
     counts = {"class_rows": class_rows, "class_validation_rows": validation_rows(class_rows)}
     return split_pumps(pumps).withColumns(counts)
+
+
+def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the train, validation and test sets: the first check that loading and splitting worked."""
+    tables = PumpTables(spark, data_dir)
+    labelled = tables.labelled()
+    totals = split_sizes(labelled, LABEL).agg(F.sum("n_train").alias(TRAIN), F.sum("n_validation").alias(VALIDATION))
+    sides = totals.fillna(0).unpivot([], [TRAIN, VALIDATION], "dataset", "n_rows")
+    return sides.withColumn("n_columns", F.lit(len(labelled.columns))).unionByName(shapes({TEST: tables.test}))

@@ -20,14 +20,18 @@ from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five labelled pumps with the smallest ids, in the columns that models use."""
+def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+    """The labelled pumps with the smallest ids, in the columns that models use."""
     pumps = PumpTables(spark, data_dir).labelled(schema.USED)
-    return top_k(pumps, 5, [KEY], name="position").select("position", *pumps.columns)
+    return top_k(pumps, n_rows, [KEY], name="position").select("position", *pumps.columns)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column's type and missing, distinct and zero counts, with alerts for useless columns."""
+    """Every column's type and missing, distinct and zero counts, with alerts for useless columns.
+
+    All counts are exact, and text is compared as it was typed. A column is flagged if it has one value, a
+    different value on every row, or more text values than can be one-hot encoded.
+    """
     pumps = PumpTables(spark, data_dir).features
     return frequencies.summarise_columns(value_counts(pumps, pumps.columns), pumps.schema, MAX_CATEGORIES)
 
@@ -39,52 +43,65 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every non-numeric column, and exactly whether they are few enough to encode."""
+    """Estimated distinct values of every non-numeric column, and exactly whether they are few enough to encode.
+
+    One pass over the table fills a sketch per column, so no values are shuffled.
+    """
     pumps = PumpTables(spark, data_dir).features
     return cardinality.estimate_cardinality(pumps, columns_by_type(pumps)[1], MAX_CATEGORIES)
 
 
-def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten commonest values of every column, which expose placeholders and dominant categories."""
+def frequent_values(spark: SparkSession, data_dir: str, n_values: int = 10) -> DataFrame:
+    """The commonest values of every column, which expose placeholders and dominant categories.
+
+    Missing values are not listed, but count in the ``share`` of rows. Ties go to the smaller value.
+    """
     pumps = PumpTables(spark, data_dir).features
-    top = frequencies.commonest_values(value_counts(pumps, schema.ATTRIBUTES), 10)
+    top = frequencies.commonest_values(value_counts(pumps, schema.ATTRIBUTES), n_values)
     share = F.col("n_rows") / pumps.select(F.count("*")).scalar()
     return top.select("column_name", "rank", "value_text", "value_number", "n_rows", share.alias("share"))
 
 
-def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values on at least 1% of the rows in every text column, found without counting the rare ones."""
-    dominant = frequencies.dominant_values(PumpTables(spark, data_dir).features, schema.TEXT)
+def frequent_values_approx(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
+    """The values on at least one in ``one_in`` rows of every text column, found without counting the rare ones."""
+    dominant = frequencies.dominant_values(PumpTables(spark, data_dir).features, schema.TEXT, one_in)
     return dominant.withColumnRenamed("n_rows", "rows_estimate")
 
 
-def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten smallest and ten largest values of every numeric column, where typing errors show."""
-    outermost = frequencies.outermost_values(value_counts(PumpTables(spark, data_dir).features, NUMERIC), 10)
+def extreme_values(spark: SparkSession, data_dir: str, n_values: int = 10) -> DataFrame:
+    """The smallest and largest values of every numeric column, where typing errors show."""
+    outermost = frequencies.outermost_values(value_counts(PumpTables(spark, data_dir).features, NUMERIC), n_values)
     return outermost.select("column_name", "side", "rank", F.col("value_number").alias("value"), "n_rows")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column.
+
+    Placeholders count as values, which is how they show. Quartiles are interpolated between neighbours.
+    """
     summary = numeric.describe(PumpTables(spark, data_dir).features, NUMERIC)
     return summary.select("column_name", "n_values", *numeric.SUMMARY)
 
 
-def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary of every numeric column from a single pass, with quartiles off by at most 0.1% in rank."""
-    summary = numeric.describe_roughly(PumpTables(spark, data_dir).features, NUMERIC)
+def describe_numeric_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """The summary of every numeric column from a single pass, with quartiles within ``rank_error`` in rank."""
+    summary = numeric.describe_roughly(PumpTables(spark, data_dir).features, NUMERIC, rank_error)
     return summary.select("column_name", "n_values", *numeric.SUMMARY)
 
 
 def numeric_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tails, robust spread, skewness and kurtosis of every numeric column."""
+    """Tails, robust spread, skewness and kurtosis of every numeric column.
+
+    ``mad`` is the median distance from the median. Skewness and excess kurtosis are corrected for sample
+    size, and are null for a constant column.
+    """
     shape = numeric.describe_shape(PumpTables(spark, data_dir).features, NUMERIC)
     return shape.select("column_name", "n_values", "p05", "p95", "iqr", "mad", "skewness", "kurtosis")
 
 
-def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram of fifty equal-width bins for every numeric column."""
-    return numeric.histograms(PumpTables(spark, data_dir).features, NUMERIC)
+def numeric_histograms(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
+    """A histogram of equal-width bins for every numeric column."""
+    return numeric.histograms(PumpTables(spark, data_dir).features, NUMERIC, n_bins)
 
 
 def placeholder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +121,20 @@ def placeholder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which category columns copy or merely coarsen another, as evidence for which to drop."""
+    """Which category columns copy or merely coarsen another, as evidence for which to drop.
+
+    There is a row for both directions of each pair of text columns with few values. ``column_a`` determines
+    ``column_b`` if knowing the first leaves no doubt about the second, and ``n_exceptions`` counts the rows
+    that stand in the way.
+    """
     return column_dependencies(PumpTables(spark, data_dir).features, schema.TEXT, MAX_CATEGORIES)
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the whole ``profile`` of the train split: overview, statistics, histograms, values and alerts."""
+    """Store the whole ``profile`` of the train split: overview, statistics, histograms, values and alerts.
+
+    The profile is one long table with a row per fact; :func:`full_profile` lists its sections.
+    """
     train = rows_of(split_pumps(PumpTables(spark, data_dir).labelled()), TRAIN).drop(SPLIT)
     with cached(value_counts(train, train.columns)) as counts:
         return Outputs(spark, output_dir).table("profile").replace(full_profile(counts, train.schema, MAX_CATEGORIES))

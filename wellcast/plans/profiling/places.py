@@ -18,17 +18,23 @@ def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.bounds(clean_coordinates(PumpTables(spark, data_dir).features), COORDINATES)
 
 
-def geo_class_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pump counts and class shares per quarter-degree cell."""
+def geo_class_density(spark: SparkSession, data_dir: str, cell_size: float = 0.25) -> DataFrame:
+    """Pump counts and class shares per grid cell: a scatter plot that stays readable with any number of pumps.
+
+    Cells are ``cell_size`` degrees square. Pumps with a missing or placeholder coordinate are in none.
+    """
     pumps = clean_coordinates(PumpTables(spark, data_dir).labelled(COORDINATES))
-    density = geo.grid_density(pumps, *COORDINATES, LABEL)
+    density = geo.grid_density(pumps, *COORDINATES, LABEL, cell_size)
     return density.withColumnsRenamed({"n_rows": "n_pumps", "cell_rows": "cell_pumps"})
 
 
-def map_tile_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class counts and a marker position per map tile, at every zoom level of a status map."""
+def map_tile_density(spark: SparkSession, data_dir: str, max_zoom: int = 12) -> DataFrame:
+    """Class counts and a marker position per map tile, at every zoom level of a status map.
+
+    Tiles are numbered as on web maps, and the marker lies at the mean position of a tile's pumps.
+    """
     pumps = clean_coordinates(PumpTables(spark, data_dir).labelled(COORDINATES))
-    return geo.tile_density(pumps, *COORDINATES, LABEL, CLASSES)
+    return geo.tile_density(pumps, *COORDINATES, LABEL, CLASSES, max_zoom)
 
 
 def location_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

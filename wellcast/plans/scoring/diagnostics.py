@@ -37,14 +37,17 @@ def accuracy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_per_group(scored, LABEL, ["region"], n_missed=missed)
 
 
-def probability_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location scorecard's probability of ``functional`` on a 100 by 100 grid spanning the pumps."""
-    return _location_surface(PumpTables(spark, data_dir), FUNCTIONAL)
+def probability_surface(spark: SparkSession, data_dir: str, grid_size: int = 100) -> DataFrame:
+    """The location scorecard's probability of ``functional`` on a square grid spanning the pumps.
 
+    Longitude rises with ``i`` and latitude falls with ``j``, as across and down a map.
+    """
+    return _location_surface(PumpTables(spark, data_dir), FUNCTIONAL, grid_size)
 
-def probability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def probability_matrix(spark: SparkSession, data_dir: str, grid_size: int = 100) -> DataFrame:
     """The location scorecard's probability of ``not working`` as a matrix, north at the top and west on the left."""
-    return surfaces.as_matrix(_location_surface(PumpTables(spark, data_dir), NOT_WORKING), "latitude")
+    return surfaces.as_matrix(_location_surface(PumpTables(spark, data_dir), NOT_WORKING, grid_size), "latitude")
 
 
 def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,25 +57,30 @@ def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments(tables.labelled(SCORECARD_INPUTS), goes_right, LABEL, CLASSES)
 
 
-def column_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``quantity`` shuffled across all training pumps five times, keeping its distribution but not its meaning."""
-    pumps = PumpTables(spark, data_dir).features.select(KEY, "quantity")
-    paired = with_donors(pumps, KEY, pumps.columns, repeats=5, seed=SEED)
+def column_shuffle(spark: SparkSession, data_dir: str, column: str = "quantity", repeats: int = 5) -> DataFrame:
+    """A column shuffled across all training pumps several times, keeping its distribution but not its meaning.
+
+    In each repeat every pump lends its value exactly once. Who borrows from whom depends on the ids alone.
+    """
+    pumps = PumpTables(spark, data_dir).features.select(KEY, column)
+    paired = with_donors(pumps, KEY, pumps.columns, repeats, SEED)
     donor = F.col("donor")
-    return paired.select(
-        "repeat", KEY, "quantity", donor[KEY].alias("donor_id"), donor["quantity"].alias("shuffled_quantity")
-    )
+    return paired.select("repeat", KEY, column, donor[KEY].alias("donor_id"), donor[column].alias(f"shuffled_{column}"))
+
 
+def stated_model_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
+    """The accuracy that the scorecard loses on labelled pumps when each used column is shuffled.
 
-def stated_model_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy that the scorecard loses on labelled pumps when each used column is shuffled."""
+    ``importance`` is the mean loss over the repeats. It is exactly 0 for the columns that the scorecard
+    does not read.
+    """
     tables = PumpTables(spark, data_dir)
     pumps, model = tables.labelled(SCORECARD_INPUTS), age_and_flow_scorecard(tables.features)
     ignored = set(USED) - set(SCORECARD_INPUTS)
-    ranked = permutation_importance(pumps, model, USED, KEY, LABEL, seed=SEED, ignored=ignored)
+    ranked = permutation_importance(pumps, model, USED, KEY, LABEL, repeats, SEED, ignored)
     return ranked.drop("n_rows", "losses")
 
 
-def _location_surface(tables: PumpTables, status: str) -> DataFrame:
-    grid = surfaces.feature_grid(clean_coordinates(tables.features), *COORDINATES)
+def _location_surface(tables: PumpTables, status: str, grid_size: int) -> DataFrame:
+    grid = surfaces.feature_grid(clean_coordinates(tables.features), *COORDINATES, grid_size)
     return surfaces.score_grid(grid, location_scorecard(), CLASSES.index(status))

@@ -29,12 +29,12 @@ def prediction_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_submission(Outputs(spark, output_dir), tables.template, _scored_test_pumps(tables))
 
 
-def maintenance_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's ten test pumps most likely not to work, beside the number expected to be broken there."""
+def maintenance_shortlist(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
+    """Each district's test pumps most likely not to work, beside the number expected to be broken there."""
     risk = class_column("p", NOT_WORKING)
     scored = _scored_test_pumps(PumpTables(spark, data_dir))
     pumps = scored.select("lga", KEY, F.col(PROBABILITIES)[CLASSES.index(NOT_WORKING)].alias(risk))
-    shortlist = top_k(pumps, 10, [F.desc(risk), KEY], by=["lga"]).select("lga", "rank", KEY, risk)
+    shortlist = top_k(pumps, per_district, [F.desc(risk), KEY], by=["lga"]).select("lga", "rank", KEY, risk)
     districts = pumps.groupBy("lga").agg(F.count("*").alias("district_pumps"), F.sum(risk).alias("expected_broken"))
     return natural_join(shortlist, districts)
 

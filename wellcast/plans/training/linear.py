@@ -17,17 +17,24 @@ _TOLERANCE = 1e-10
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every class's coefficient for every standardised feature, with the objective that fitting reached."""
+    """Every class's coefficient for every standardised feature, with the objective that fitting reached.
+
+    The model is fitted on all labelled pumps. A class's intercept has ``feature_index`` -1.
+    """
     with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
         model = recipes.logistic(tol=_TOLERANCE).fit(pumps)
         objective = penalised_log_loss(model, pumps, LABEL)
     return coefficient_table(spark, model, LABEL).withColumn("objective", F.lit(objective))
 
 
-def top_bottom_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features that speak most for a pump being functional, and the ten that speak most against."""
+def top_bottom_coefficients(spark: SparkSession, data_dir: str, per_side: int = 10) -> DataFrame:
+    """The features that speak most for a pump being functional, and those that speak most against.
+
+    They are ranked by signed coefficient, so the ``bottom`` side holds the most negative ones and not those
+    nearest 0.
+    """
     with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
         coefficients = coefficient_table(spark, recipes.logistic(tol=_TOLERANCE).fit(pumps), LABEL)
     functional = coefficients.where((F.col(LABEL) == FUNCTIONAL) & (F.col("feature_index") != INTERCEPT_INDEX))
-    ends = top_and_bottom(functional, 10, "coefficient", tie_break="feature_index")
+    ends = top_and_bottom(functional, per_side, "coefficient", tie_break="feature_index")
     return ends.select("side", "rank", "feature_index", "column_name", "category", "coefficient")

@@ -22,7 +22,6 @@ from wellcast.schema import CLASSES, COORDINATES, FUNCTIONAL, LABEL
 from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
 
-_DEPTHS = list(range(1, 21))
 _SHOWN_DEPTH = 2
 _FUNCTIONAL = CLASSES.index(FUNCTIONAL)
 
@@ -39,52 +38,60 @@ def location_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"model string, {SCORES_SCHEMA}")
 
 
-def location_logistic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_logistic_surface(spark: SparkSession, data_dir: str, grid_size: int = 100) -> DataFrame:
     """A logistic model's probability of ``functional`` over the map, with its two coefficients."""
-    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_logistic())
+    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_logistic(), grid_size)
     slopes = find_stage(model, LogisticRegressionModel).coefficientMatrix.toArray()[_FUNCTIONAL].tolist()
     coefficients = {f"{name}_coefficient": F.lit(slope) for name, slope in zip(COORDINATES, slopes)}
     return score_grid(grid, model, _FUNCTIONAL).withColumns(coefficients)
 
 
-def location_tree_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_tree_surface(spark: SparkSession, data_dir: str, max_depth: int = 16, grid_size: int = 100) -> DataFrame:
     """A tree's probability of ``functional`` over the map, which shows the patches a linear model cannot."""
-    return score_grid(*_grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree()), _FUNCTIONAL)
+    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree(max_depth), grid_size)
+    return score_grid(grid, model, _FUNCTIONAL)
 
 
-def depth_sweep_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a tree's probability of ``functional`` over the map sharpens as its depth limit grows from 1 to 20."""
-    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree(max(_DEPTHS)))
+def depth_sweep_surfaces(spark: SparkSession, data_dir: str, max_depth: int = 20, grid_size: int = 100) -> DataFrame:
+    """How a tree's probability of ``functional`` over the map sharpens as its depth limit grows from 1."""
+    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree(max_depth), grid_size)
     tree = FittedTree(spark, model)
     probability = F.col(PROBABILITIES)[_FUNCTIONAL].alias("probability")
-    return tree.at_depths(tree.route(grid), _DEPTHS).select("max_depth", *grid.columns, probability)
+    return tree.at_depths(tree.route(grid), range(1, max_depth + 1)).select("max_depth", *grid.columns, probability)
 
 
-def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and validation accuracy as the depth limit grows from 1 to 20. Each tree's top is stored as ``nodes``."""
+def tree_depth_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 20
+) -> DataFrame:
+    """Train and validation accuracy as the depth limit grows from 1. Each tree's top is stored as ``nodes``.
+
+    One deep tree is grown and cut off at each depth. The smallest depth with the best validation accuracy
+    is marked.
+    """
+    depths = range(1, max_depth + 1)
     with split_for_fitting(PumpTables(spark, data_dir), COORDINATES) as pumps:
-        preparation, model = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max(_DEPTHS)), pumps))
+        preparation, model = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max_depth), pumps))
         tree = FittedTree(spark, model)
-        sweep = pinned(tree.accuracy_by_depth(preparation.transform(pumps), LABEL, _DEPTHS))
-    Outputs(spark, output_dir).table("nodes").replace(_top_nodes(tree))
+        sweep = pinned(tree.accuracy_by_depth(preparation.transform(pumps), LABEL, depths))
+    Outputs(spark, output_dir).table("nodes").replace(_top_nodes(tree, depths))
     ranked = rank_summary(sweep, [F.desc("validation_accuracy"), "max_depth"])
     return ranked.withColumn("is_best", F.col("rank") == 1).drop("rank")
 
 
-def _top_nodes(tree: FittedTree) -> DataFrame:
+def _top_nodes(tree: FittedTree, depths: range) -> DataFrame:
     """The top levels of the tree under each depth limit; limits beyond the shown depth share theirs."""
     views = [
         tree.top_levels(shown).withColumn(
-            "max_depth", F.explode(F.lit([depth for depth in _DEPTHS if min(depth, _SHOWN_DEPTH) == shown]))
+            "max_depth", F.explode(F.lit([depth for depth in depths if min(depth, _SHOWN_DEPTH) == shown]))
         )
-        for shown in range(1, _SHOWN_DEPTH + 1)
+        for shown in depths[:_SHOWN_DEPTH]
     ]
     rule = F.concat(F.get(F.lit(COORDINATES), "feature_index"), F.lit(" <= "), F.col("threshold").cast("string"))
     return reduce(DataFrame.unionByName, views).withColumn("rule", rule).drop("feature_index")
 
 
-def _grid_and_classifier(tables: PumpTables, recipe: Pipeline) -> tuple[DataFrame, PipelineModel]:
+def _grid_and_classifier(tables: PumpTables, recipe: Pipeline, grid_size: int) -> tuple[DataFrame, PipelineModel]:
     """A grid over the filled coordinates of all labelled pumps, and the classifier fitted on them."""
     with labelled_for_fitting(tables, COORDINATES) as pumps:
         preparation, classifier = recipes.take_apart(recipe.fit(pumps))
-        return feature_grid(preparation.transform(pumps), *COORDINATES), classifier
+        return feature_grid(preparation.transform(pumps), *COORDINATES, grid_size), classifier

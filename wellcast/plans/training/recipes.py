@@ -44,14 +44,15 @@ def coded_tree(max_depth: int) -> Pipeline:
     return Pipeline(stages=[*preparations.for_ensembles("median"), classifier])
 
 
-def forest(fill: str, features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
-    classifier = Forest(inputCols=list(features), seed=SEED, **TARGET)
+def forest(fill: str, features: Sequence[str] = MODEL_FEATURES, **settings) -> Pipeline:
+    """A random forest on coded categories and on numbers filled with their ``mean`` or ``median``."""
+    classifier = Forest(inputCols=list(features), seed=SEED, **TARGET, **settings)
     return Pipeline(stages=[*preparations.for_ensembles(fill, features), classifier])
 
 
-def boosting() -> Pipeline:
+def boosting(max_depth: int = 4, **settings) -> Pipeline:
     """A hundred rounds of shallow trees: every level costs a pass over the rows, and deeper ones gain little."""
-    classifier = BoostedTrees(inputCols=MODEL_FEATURES, maxDepth=4, **TARGET)
+    classifier = BoostedTrees(inputCols=MODEL_FEATURES, maxDepth=max_depth, **TARGET, **settings)
     return Pipeline(stages=[*preparations.for_ensembles(fill=None), classifier])
 
 

@@ -36,10 +36,11 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._files = Files(spark, self.path)
+        self._last_written = 0
 
     def commit(self, note: dict, write: Callable[[str], None] | None = None) -> Version:
         """Let ``write`` fill a new folder, then make that folder the latest version."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = self._unused_folder()
         if write is not None:
             write(folder)
         self._files.create(f"{folder}/{NOTE}", json.dumps(note).encode())
@@ -62,6 +63,13 @@ class Versions:
             raise FileNotFoundError(f"nothing has been committed at {self.path}")
         return version
 
+    def _unused_folder(self) -> str:
+        """The folder after the last. A series of commits lists the location only once."""
+        if not self._last_written or self._files.exists(self._folder(self._last_written + 1)):
+            self._last_written = max(self._numbers(), default=0)
+        self._last_written += 1
+        return self._folder(self._last_written)
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._files.names_in(self.path) if re.fullmatch(r"v\d+", name)]
 
