@@ -22,6 +22,22 @@ def test_options_that_a_job_cannot_use_are_refused():
         cli.main(["run", "key_audit", "--input=in", "--output=out", "--interval=1 minute"])
 
 
+def test_a_job_is_described_with_its_options(capsys):
+    cli.main(["describe", "forest_submission"])
+    assert "--set n_trees=100" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("assignment", ["bins=4", "n_bins=few", "n_bins"])
+def test_a_wrong_option_is_answered_with_the_right_ones(assignment):
+    with pytest.raises(SystemExit, match="options of numeric_histograms are: n_bins=50"):
+        cli.main(["run", "numeric_histograms", "--input=in", "--output=out", "--set", assignment])
+
+
+def test_options_reach_the_job(spark, awkward, tmp_path):
+    cli.main(["run", "numeric_histograms", f"--input={awkward}", f"--output={tmp_path}", "--set", "n_bins=4"])
+    assert {row.bin for row in Outputs(spark, str(tmp_path)).table("result").read().collect()} == {0, 1, 2, 3}
+
+
 def test_csv_files_can_be_imported_and_run(spark, tmp_path):
     delivery = [line for line in made_up.awkward_delivery() if not {"\r", "\n"} & set(line["line_text"])]
     as_table = made_up.write_tables(tmp_path / "expected", {"pump_csv_lines": delivery})

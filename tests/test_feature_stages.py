@@ -71,6 +71,16 @@ def test_the_design_matrix_equals_its_steps_run_by_hand(spark):
     assert_same_rows([(row.id, *row.features) for row in at_once.collect()], steps.fit(wide).transform(wide).collect())
 
 
+def test_unscaled_features_are_sparse_and_tell_lookalike_values_apart(spark):
+    seen = ["", None, "=", "1", "0=", "a=b", "null"]
+    values = [*((n, 1.0 + n, text, "1") for n, text in enumerate(seen)), (7, float("nan"), "other", None)]
+    rows = small_table(spark, values, "id int, n double, c string, d string")
+    model = DesignMatrix(inputCols=["c", "d", "n"], keyCol="id", standardise=False).fit(rows.where("id < 7"))
+    vectors = outcome(model.transform(rows), "features")
+    expected = [{0: 1.0 + n, 1 + n: 1.0, 8: 1.0} for n in range(7)] + [{0: 4.0}]
+    assert [dict(zip(vector.indices, vector.values)) for vector in vectors] == expected
+
+
 def test_codes_follow_the_smallest_key(table):
     model = OrdinalEncoder(inputCols=["x"], keyCol="id").fit(table(["b", "a", "b"]))
     assert outcome(model.transform(table(["a", "b", "z", None]))) == [2, 1, -1, -2]

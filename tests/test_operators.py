@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 from wellcast.operators import cardinality, cleaning, columns, frequencies, ranking
 from wellcast.operators.frames import cached, collect_bounded, small_table, spread, task_count
 from wellcast.operators.joins import natural_join, salted_lookup
-from wellcast.operators.keys import require_key
+from wellcast.operators.keys import require_key, thin_out_copies
 from wellcast.operators.latest import latest_parts, latest_per_key
 
 
@@ -66,6 +66,13 @@ def test_null_and_repeated_keys_are_refused(spark):
         require_key({"good": spark.range(3), "bad": bad}, "id")
 
 
+def test_a_flood_of_copies_is_thinned_to_one_per_task_and_no_key_is_lost(spark):
+    rows = spark.range(0, 90_000, 1, 3).selectExpr("IF(id % 3 = 0, -1, id + 4611686018427387904) AS k")
+    kept = Counter(row.k for row in thin_out_copies(rows, "k").collect())
+    assert kept.pop(-1) == 3
+    assert kept == {n + 2**62: 1 for n in range(90_000) if n % 3}
+
+
 def test_the_latest_row_wins_even_with_nulls(spark):
     rows = small_table(spark, [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "only", None)], "k int, x string, at int")
     assert_same_rows(latest_per_key(rows, "k", ["at"]).collect(), [(1, None, 2), (2, "only", None)])

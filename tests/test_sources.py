@@ -42,6 +42,13 @@ def test_a_write_replaces_the_table(spark, outputs):
     assert outputs.table("t").read().count() == 2
 
 
+def test_two_handles_on_one_location_take_turns(outputs):
+    first, second = outputs.record("r"), outputs.record("r")
+    for figure, record in enumerate([first, second, second, first]):
+        record.replace({"figure": figure})
+    assert [version.note["figure"] for version in second.versions.newest_first()] == [3, 2, 1, 0]
+
+
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, outputs):
     table = outputs.table("t")
     table.replace(spark.range(3))

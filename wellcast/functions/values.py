@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,3 +42,11 @@ def as_category(name: str) -> Column:
 def null_if_in(value: Column, placeholders: Sequence) -> Column:
     """Null where the value equals one of the placeholders exactly."""
     return F.when(~value.isin(*placeholders), value)
+
+
+def apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once and the function kept out of the generated code.
+
+    Parsing dozens of columns inline makes a method too large for the JVM to compile, which is several times slower.
+    """
+    return F.transform(F.array(value), lambda bound: function(bound))[0]

@@ -35,7 +35,7 @@ def grow_top(df: DataFrame, design: DesignMatrixModel, label: str, classes: Sequ
     numbers = {f.column_name: f.filled for f in design.features if not f.is_indicator}
     encoded = list(dict.fromkeys(f.column_name for f in design.features if f.is_indicator))
     bins = {name: f"_bin_{index}" for index, name in enumerate(numbers)}
-    counts = {f"n_{index}": F.count_if(named(label) == name) for index, name in enumerate(classes)}
+    counts = F.array(*[F.count_if(named(label) == name) for name in classes]).cast("array<double>").alias("counts")
 
     prepared = df.withColumns(numbers).select(*map(named, [label, *numbers, *encoded]))
     if numbers:
@@ -46,9 +46,10 @@ def grow_top(df: DataFrame, design: DesignMatrixModel, label: str, classes: Sequ
     with cached(prepared) as rows:
         for depth in range(max_depth):
             level = rows.withColumn("_path", _path_under("", goes_right)).where(F.length("_path") == depth)
-            candidates = [_thresholds(level, bins, counts)] if numbers else []
-            candidates += [_categories(level, encoded, counts)] if encoded else []
-            for path, name, category, threshold in _best(reduce(DataFrame.unionByName, candidates), counts).collect():
+            groups = [_count_bins(level, bins, counts)] if numbers else []
+            groups += [_count_categories(level, encoded, counts)] if encoded else []
+            best = _best_tests(reduce(DataFrame.unionByName, groups), len(classes))
+            for path, name, category, threshold in best.collect():
                 tests.append((path or ROOT, name, category, threshold))
                 is_numeric = threshold is not None
                 goes_right[path] = named(name) > threshold if is_numeric else as_category(name).eqNullSafe(category)
@@ -65,51 +66,45 @@ def _path_under(path: str, goes_right: Mapping[str, Column]) -> Column:
     return F.when(goes_right[path], _path_under(path + "R", goes_right)).otherwise(_path_under(path + "L", goes_right))
 
 
-def _thresholds(level: DataFrame, bins: Mapping[str, str], counts: Mapping[str, Column]) -> DataFrame:
-    """A candidate between each two neighbouring bins that a node occupies."""
+def _count_bins(level: DataFrame, bins: Mapping[str, str], counts: Column) -> DataFrame:
+    """Class counts per node, numeric column and bin, with the ``low`` and ``high`` end of the values in it."""
     cells = [F.struct(named(name).alias("value"), F.col(binned).alias("bin")) for name, binned in bins.items()]
-    per_bin = (
+    return (
         level.select("*", F.posexplode(F.array(*cells)).alias("_place", "_cell"))
         .groupBy("_path", "_place", "_cell.bin")
-        .agg(F.min("_cell.value").alias("low"), F.max("_cell.value").alias("high"), *_aliased(counts))
+        .agg(F.min("_cell.value").alias("low"), F.max("_cell.value").alias("high"), counts)
         .withColumn("column_name", constant(list(bins), "array<string>")[F.col("_place")])
+        .selectExpr("_path", "column_name", "string(NULL) AS category", "low", "high", "counts")
     )
-    rising = Window.partitionBy("_path", "column_name").orderBy("bin")
-    midway = F.col("high") / 2 + F.lead("low").over(rising) / 2
-    return _candidates(per_bin, F.lit(None), midway, {name: F.sum(name).over(rising) for name in counts})
 
 
-def _categories(level: DataFrame, columns: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
-    """A candidate for each category that a node holds."""
-    per_value = per_category(level, columns, *_aliased(counts), by=["_path"])
-    return _candidates(per_value, F.col("category"), F.lit(None), {name: F.col(name) for name in counts})
+def _count_categories(level: DataFrame, columns: Sequence[str], counts: Column) -> DataFrame:
+    """Class counts per node, column and category."""
+    per_value = per_category(level, columns, counts, by=["_path"])
+    return per_value.drop("n_rows").selectExpr("*", "double(NULL) AS low", "double(NULL) AS high")
 
 
-def _candidates(groups: DataFrame, category: Column, threshold: Column, side: Mapping[str, Column]) -> DataFrame:
-    """Each test with the class counts on one ``side`` of it and in the ``whole`` node."""
-    column = Window.partitionBy("_path", "column_name")
-    return groups.select(
-        "_path",
-        "column_name",
-        category.cast("string").alias("category"),
-        threshold.cast("double").alias("threshold"),
-        F.array(*side.values()).cast("array<double>").alias("side"),
-        F.array(*[F.sum(name).over(column) for name in side]).cast("array<double>").alias("whole"),
-    )
+def _best_tests(groups: DataFrame, n_classes: int) -> DataFrame:
+    """Each node's test that lowers rows times Gini impurity the most, if any does.
 
-
-def _best(candidates: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    """Each node's test that lowers rows times Gini impurity the most, if any does."""
+    A test sets one category apart, or all bins up to one, and then cuts midway to the next value.
+    """
 
     def purity(rows: list[Column]) -> Column:
         return F.try_divide(sum(n * n for n in rows), sum(rows))
 
-    side, whole = ([F.col(part)[index] for index in range(len(counts))] for part in ("side", "whole"))
-    gain = purity(side) + purity([total - n for total, n in zip(whole, side)]) - purity(whole)
+    column = Window.partitionBy("_path", "column_name")
+    rising = column.orderBy("low")
+    own, apart, whole = ([F.col(name)[index] for index in range(n_classes)] for name in ("counts", "apart", "whole"))
+    # A node has a few thousand groups however many rows it holds, so one shuffle by node serves all windows.
+    candidates = groups.repartition("_path").withColumns(
+        {
+            "threshold": F.col("high") / 2 + F.lead("low").over(rising) / 2,
+            "apart": F.nvl2("low", F.array(*[F.sum(n).over(rising) for n in own]), "counts"),
+            "whole": F.array(*[F.sum(n).over(column) for n in own]),
+        }
+    )
+    gain = purity(apart) + purity([total - n for total, n in zip(whole, apart)]) - purity(whole)
     gainful = candidates.withColumn("gain", gain).where(F.col("gain") > _MIN_GAIN * sum(whole))
     test = ["column_name", "category", "threshold"]
     return top_k(gainful, 1, [F.desc("gain"), *test], by=["_path"]).select("_path", *test)
-
-
-def _aliased(columns: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]

@@ -21,7 +21,8 @@ def rank_summary(summary: DataFrame, order: Order, by: Sequence[str] = (), name:
 def top_k(df: DataFrame, k: int, order: Order, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """The first ``k`` rows of the table or of each group, numbered from 1.
 
-    Spark keeps only ``k`` rows per group in each task before it shuffles, so groups may be of any size.
+    Up to a ``k`` of 1000, Spark keeps only ``k`` rows per group in each task before it shuffles, so
+    groups may be of any size.
     """
     if not by:
         return rank_summary(df.orderBy(*order).limit(k), order, name=name)

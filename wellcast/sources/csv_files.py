@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcast.functions.csv_fields import NULL_TOKENS, typed
-from wellcast.functions.values import named, null_if_in
+from wellcast.functions.values import apply_once, named, null_if_in
 from wellcast.operators.cells import category_cells
 from wellcast.sources.csv_lines import count_types, narrowest_type
 from wellcast.sources.storage import checkpoint
@@ -30,12 +30,13 @@ def read_csv(
     fields, at the price of one task per file.
     """
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
-    text = raw.withColumns({name: null_if_in(named(name), null_tokens) for name in raw.columns})
     if schema is None:
-        schema = _infer_schema(text)
-    elif schema.names != text.columns:
+        schema = _infer_schema(raw, null_tokens)
+    elif schema.names != raw.columns:
         raise ValueError(f"the header of {path} does not match the schema")
-    return text.select(*[_strictly_typed(column).alias(column.name) for column in schema])
+    return raw.withColumns(
+        {c.name: apply_once(null_if_in(named(c.name), null_tokens), partial(_strictly_typed, c)) for c in schema}
+    )
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -71,14 +72,14 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _infer_schema(text: DataFrame) -> T.StructType:
-    tallies = count_types(category_cells(text, text.columns), ["column_name"], "category")
+def _infer_schema(text: DataFrame, null_tokens: Sequence[str]) -> T.StructType:
+    cells = category_cells(text, text.columns).withColumn("text", null_if_in(F.col("category"), null_tokens))
+    tallies = count_types(cells, ["column_name"], "text")
     types = dict(tallies.select("column_name", narrowest_type()).collect())
     return T.StructType([T.StructField(name, T.DataType.fromDDL(types.get(name, "double"))) for name in text.columns])
 
 
-def _strictly_typed(column: T.StructField) -> Column:
-    text = named(column.name)
+def _strictly_typed(column: T.StructField, text: Column) -> Column:
     if isinstance(column.dataType, T.StringType):
         return text
     complaint = F.concat(F.lit(f"{column.name} is not a {column.dataType.simpleString()}: "), text)

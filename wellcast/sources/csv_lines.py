@@ -7,7 +7,7 @@ line is judged on its own, so the work spreads evenly whatever the sizes of the
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellcast.functions.csv_fields import field_values, split_fields, typed
-from wellcast.functions.values import constant, named
+from wellcast.functions.values import apply_once, constant, named
 from wellcast.operators.frames import collect_bounded, small_table
 
 REJECTED_COLUMNS = ["line_id", "file_kind", "file_name", "line_no", "reason", "line_text"]
@@ -46,13 +46,10 @@ def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     wrong_header = expected[kind].isNotNull() & ~split_fields(F.col("line_text")).eqNullSafe(expected[kind])
     refusal = F.raise_error(F.concat(F.lit("unexpected header in "), "file_name", F.lit(": "), "line_text"))
     is_data = F.when(F.col("line_no") != 1, F.col("line_text") != "").when(wrong_header, refusal).otherwise(False)
-    split = _with_fields(lines.where(kind.isin(*layouts)).where(is_data))
+    record = apply_once(field_values(F.col("line_text")), lambda fields: _record(fields, layouts))
+    records = _computed_once(lines.where(kind.isin(*layouts)).where(is_data), record)
 
-    columns = {column.name: column.dataType for layout in layouts.values() for column in layout.schema}
-    texts = {name: _text_of(name, layouts) for name in columns}
-    records = split.withColumns({name: typed(texts[name], data_type) for name, data_type in columns.items()})
-
-    misfits = [texts[name].isNotNull() & named(name).isNull() for name in columns if columns[name] != T.StringType()]
+    n_typed = _count_present(map(named, _parsed_columns(layouts.values())))
     keyless = [(kind == name) & named(layout.key).isNull() for name, layout in layouts.items()]
     mislabelled = [
         (kind == name) & ~named(label).isin(*classes).eqNullSafe(True)
@@ -60,12 +57,12 @@ def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
         for label, classes in layout.labels.items()
     ]
     reason = (
-        F.when(~F.array_size("_fields").eqNullSafe(F.array_size(expected[kind])), "shape")
-        .when(_any(misfits), "type")
+        F.when(~F.col("_n_fields").eqNullSafe(F.array_size(expected[kind])), "shape")
+        .when(n_typed < F.col("_n_to_parse"), "type")
         .when(_any(keyless), "id")
         .when(_any(mislabelled), "label")
     )
-    return records.withColumn("reason", reason).drop("_fields")
+    return records.withColumn("reason", reason).drop("_n_fields", "_n_to_parse")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -82,7 +79,9 @@ def infer_line_types(lines: DataFrame) -> DataFrame:
         raise ValueError("files of one kind must share one readable header")
 
     width = constant({kind: len(names) for kind, names in headers.items()}, "map<string,int>")
-    data = _with_fields(lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")))
+    text = F.col("line_text")
+    fields = F.struct(field_values(text).alias("_fields"))
+    data = _computed_once(lines.where((F.col("line_no") != 1) & (text != "")), fields)
     whole = data.where(F.array_size("_fields") == width[F.col("file_kind")])
     cells = whole.select("file_kind", F.posexplode("_fields").alias("place", "text"))
     tallies = count_types(cells, ["file_kind", "place"], "text")
@@ -120,19 +119,41 @@ def narrowest_type() -> Column:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # Behind a generator a line is split once. As a plain column, the optimiser would copy the
-    # split into every pushed-down condition that mentions a field.
-    return lines.withColumn("_fields", F.explode(F.array(field_values(F.col("line_text")))))
+def _computed_once(df: DataFrame, record: Column) -> DataFrame:
+    # Behind a generator a line is parsed once. As a plain column, the optimiser would copy the
+    # parsing into every pushed-down condition that mentions a field.
+    return df.select("*", F.inline(F.array(record)))
+
+
+def _record(fields: Column, layouts: Mapping[str, Layout]) -> Column:
+    """A line's fields as the columns of all kinds, after their number and that of the values to be parsed."""
+    blank = {c.name: F.lit(None).cast(c.dataType) for layout in layouts.values() for c in layout.schema}
+    alike: dict[str, list[str]] = {}
+    for kind, layout in layouts.items():
+        alike.setdefault(layout.schema.json(), []).append(kind)
+
+    records = []
+    for kinds in alike.values():
+        layout = layouts[kinds[0]]
+        texts = {name: F.get(fields, place) for place, name in enumerate(layout.schema.names)}
+        values = {
+            "_n_fields": F.array_size(fields),
+            "_n_to_parse": _count_present(texts[name] for name in _parsed_columns([layout])),
+            **blank,
+            **{column.name: typed(texts[column.name], column.dataType) for column in layout.schema},
+        }
+        record = F.struct(*[value.alias(name) for name, value in values.items()])
+        records.append(F.when(F.col("file_kind").isin(kinds), record))
+    return F.coalesce(*records)
+
+
+def _parsed_columns(layouts: Iterable[Layout]) -> list[str]:
+    """The columns that are not text."""
+    return sorted({column.name for layout in layouts for column in layout.schema if column.dataType != T.StringType()})
 
 
-def _text_of(column: str, layouts: Mapping[str, Layout]) -> Column:
-    """The column's field, wherever the line's kind keeps it."""
-    headers = {kind: layout.schema.names for kind, layout in layouts.items()}
-    places = {kind: names.index(column) for kind, names in headers.items() if column in names}
-    if len(places) == len(layouts) and len(set(places.values())) == 1:
-        return F.get("_fields", min(places.values()))
-    return F.get("_fields", constant(places, "map<string,int>")[F.col("file_kind")])
+def _count_present(values: Iterable[Column]) -> Column:
+    return sum((value.isNotNull().cast("int") for value in values), F.lit(0))
 
 
 def _any(conditions: Sequence[Column]) -> Column:

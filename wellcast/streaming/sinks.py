@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellcast.operators.frames import small_table
+from wellcast.operators.keys import thin_out_copies
 from wellcast.sources.outputs import Outputs, Table
 
 
@@ -31,8 +32,9 @@ def once_per_report(reports: DataFrame) -> DataFrame:
     """Drop reports that were sent before.
 
     A copy may come at any time, so no watermark can expire the state; it holds just the ids.
+    On a stream Spark shuffles every copy to its id's task, so a flood of them is thinned out first.
     """
-    return reports.dropDuplicates(["report_id"])
+    return thin_out_copies(reports, "report_id").dropDuplicates(["report_id"])
 
 
 def append_rows(stream: DataFrame, outputs: Outputs, name: str, pace: Pace) -> DataFrame:
