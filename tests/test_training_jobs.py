@@ -79,6 +79,35 @@ def test_odd_rows_never_prevent_a_prediction(spark, awkward, tmp_path, model):
     assert dict(again.select("id", "prediction").collect()) == predicted.to_dict()
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "n_rows"),
+    [
+        ("tree_leaf_size_comparison", {}, 2),
+        ("location_model_comparison", {}, 3),
+        ("location_logistic_surface", {"grid_size": 4}, 16),
+        ("location_tree_surface", {"max_depth": 3, "grid_size": 4}, 16),
+        ("depth_sweep_surfaces", {"max_depth": 3, "grid_size": 4}, 48),
+        ("tree_depth_sweep", {"max_depth": 1}, 1),
+        ("boosting_curve", {"max_rounds": 2}, 2),
+        ("boosting_early_stop", {"max_rounds": 2}, 291),
+    ],
+)
+def test_odd_rows_leave_no_gap_in_a_result(spark, awkward, name, options, n_rows):
+    table = frame(JOBS[name](spark, awkward, **options))
+    assert len(table) == n_rows and table.notna().all(axis=None)
+    fractions = table.filter(regex="accuracy|error|probability")
+    assert not fractions.empty and ((fractions >= 0) & (fractions <= 1)).all(axis=None)
+
+
+@pytest.mark.parametrize(
+    "name", ["tree_feature_importance", "forest_impurity_importance", "forest_permutation_importance"]
+)
+def test_constant_and_empty_columns_are_worth_exactly_nothing(spark, awkward, name):
+    ranked = frame(JOBS[name](spark, awkward)).rename(columns={"column_name": "feature"}).set_index("feature")
+    assert ranked.importance[["recorded_by", "region_code", "source_class"]].tolist() == [0, 0, 0]
+    assert ranked.importance.notna().all() and ranked.importance.any()
+
+
 def test_coefficients_are_centred_and_dry_speaks_against_working(result):
     coefficients = result("logistic_coefficients").query("feature_index >= 0")
     assert coefficients.groupby("feature_index").coefficient.sum().abs().max() < 1e-6
