@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table into a new part of the shared folder and reads it back, for the block only.
+
+    Unlike a checkpoint, such a table is compressed, has a known size and is read column by column.
+    """
+    folder = fresh_folder(spark, purpose)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        Files(spark, folder)._discard(folder)
+
+
 class Files:
     """Listing, reading and creating small files through the file system that holds ``root``."""
 
@@ -73,3 +94,6 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
+
+    def _discard(self, own_folder: str) -> None:
+        self._system.delete(self._path(own_folder), True)
