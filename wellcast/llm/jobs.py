@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from wellcast.llm.byte_bpe import Vocabulary, decode, encode
 from wellcast.llm.corpus import read_documents, read_pages, whole_text, word_count
+from wellcast.llm.jaccard_join import link_near_duplicates
 from wellcast.llm.language import identify_language, train_language_model
 from wellcast.llm.main_text import extract_main_text
 from wellcast.llm.mixing import plan_mix
 from wellcast.llm.quality import judge_quality
+from wellcast.llm.repeated_spans import remove_repeated_spans
+from wellcast.llm.secret_examples import starter_findings
+from wellcast.llm.secret_scan import redact_secrets, train_secret_model
 from wellcast.sources.storage import checkpoint
 
 # Sources weigh 5, 2, 1, 5, 2, 1, ... in order of name. The mix is half as large again as the corpus.
@@ -67,3 +71,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = read_documents(spark, data_dir).select("doc_id", "source", word_count(whole_text()).alias("size"))
     planned = plan_mix(checkpoint(sized), **STANDARD_MIX)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redact the credentials in every document, by a forest trained on the starter findings. Its source is its path."""
+    model = train_secret_model(starter_findings(spark))
+    redacted = redact_secrets(read_documents(spark, data_dir), model, path_column="source")
+    return redacted.select("doc_id", "n_candidates", "n_secrets", "findings", "text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages that occur earlier in the corpus."""
+    shortened = remove_repeated_spans(read_documents(spark, data_dir))
+    return shortened.select("doc_id", "removed_sentences", "removed_chars", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85 percent of their four-word shingles."""
+    linked = link_near_duplicates(read_documents(spark, data_dir), shingle_words=4, min_percent=85)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
