@@ -107,6 +107,19 @@ def exact_quantiles(
     return {group: interpolate(found) for group, found in order_statistics(df, value, by, neighbours, weight).items()}
 
 
+def equal_count_edges(cells: DataFrame, by: str, n_bins: int, weight: str | None = None) -> dict:
+    """For each group, the distinct upper edges of all but the last of ``n_bins`` bins of its ``value``.
+
+    The first bin holds the minimum alone, and the others equal counts.
+    """
+
+    def ranks(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(n_bins - 2)), lambda step: F.floor(n * step / (n_bins - 1)))
+
+    found = order_statistics(cells, "value", [by], ranks, weight)
+    return {group: sorted(set(selection.values)) for (group,), selection in found.items()}
+
+
 def _histogram(values: DataFrame, by: Sequence[str], bin_name: str) -> DataFrame:
     """Size and extremes of each bin, and how many of its group's values lie ``before`` it."""
     bins = values.groupBy(*by, bin_name).agg(
