@@ -49,7 +49,6 @@ def test_placeholders_are_matched_without_tolerance(spark):
     cleaned = cleaning.placeholders_to_null(cleaning.nans_to_null(table), {"y": [0.0, -2e-08]})
     assert column(cleaned, "y") == [None, None, None, -3e-08, None, None]
     assert column(cleaning.add_missing_flags(cleaned, ["y"]), "y_missing") == [True, True, True, False, True, True]
-    assert column(cleaning.replace_value(table, "y", -2e-08, 0.0), "y")[:4] == [0.0, 0.0, 0.0, -3e-08]
 
 
 def test_ages_keep_negatives_and_count_their_nulls(spark):

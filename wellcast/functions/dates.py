@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 # Spark's cast alone also accepts "2022", "2022-1-1", padding, a trailing time and the year 0.
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+
 
+def parse_date(text: Column, pattern: str = ISO_DATE) -> Column:
+    """The day the text names, or null.
 
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """The day the text names, or null. Without a pattern it must read exactly ``yyyy-MM-dd``."""
-    if pattern is not None:
+    Under a pattern of ``yyyy``, ``MM``, ``dd`` and punctuation, the whole text must match in zero-padded
+    ASCII digits and name a real day. Any other pattern, such as one with month names, follows Spark's rules.
+    """
+    parts = re.split("(yyyy|MM|dd)", pattern)
+    if sorted(parts[1::2]) != sorted(_DIGITS) or re.search(r"[\w']", "".join(parts[::2])):
         return F.try_to_date(text, pattern)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    shape = "".join(_DIGITS.get(part, re.escape(part)) for part in parts)
+    numbers = [F.substring(text, pattern.index(field) + 1, len(field)) for field in _DIGITS]
+    as_iso = text if pattern == ISO_DATE else F.concat_ws("-", *numbers)
+    return F.when(text.rlike(rf"\A{shape}\z"), as_iso.try_cast("date"))
 
 
 def date_state(text: Column, day: Column) -> Column:

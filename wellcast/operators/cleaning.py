@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from wellcast.functions.dates import parse_date
+from wellcast.functions.dates import ISO_DATE, parse_date
 from wellcast.functions.values import named, nan_to_null, null_if_in
 
 
@@ -18,13 +18,8 @@ def nans_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_to_null(named(name)) for name in floating})
 
 
-def replace_value(df: DataFrame, column: str, old, new) -> DataFrame:
-    """Replace one exact value. There is no tolerance."""
-    return df.withColumn(column, F.when(named(column) == old, new).otherwise(named(column)))
-
-
 def placeholders_to_null(df: DataFrame, placeholders: Mapping[str, Sequence]) -> DataFrame:
-    """Turn each column's stand-ins for "unknown" into null, one column at a time."""
+    """Turn each column's stand-ins for "unknown" into null, one column at a time. They must match exactly."""
     return df.withColumns({name: null_if_in(named(name), values) for name, values in placeholders.items()})
 
 
@@ -44,7 +39,7 @@ def add_date_parts(df: DataFrame, date: str, suffix: str) -> DataFrame:
     return df.withColumns({f"{name}_{suffix}": part(named(date)) for name, part in parts.items()})
 
 
-def split_date_text(df: DataFrame, text: str, suffix: str, pattern: str | None = None) -> DataFrame:
+def split_date_text(df: DataFrame, text: str, suffix: str, pattern: str = ISO_DATE) -> DataFrame:
     """Replace a column of date text by its three numbers, which are null where it is no date."""
     return add_date_parts(df.withColumn(text, parse_date(named(text), pattern)), text, suffix).drop(text)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions import dates, geo
+from wellcast.functions.dates import ISO_DATE
 from wellcast.operators.cleaning import add_date_parts, add_null_count
 from wellcast.operators.columns import drop_columns
 from wellcast.operators.keys import require_key
@@ -25,31 +26,32 @@ def wrangle_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_columns(clean_coordinates(PumpTables(spark, data_dir).features_and_test()), ["quantity_group"])
 
 
-def wrangle_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrangle_full(spark: SparkSession, data_dir: str, date_pattern: str = ISO_DATE) -> DataFrame:
     """Training pumps with every placeholder cleaned, flags for what is missing, date numbers and age.
 
-    A visit's date must be a real day written ``yyyy-MM-dd``; otherwise its numbers and the age are null. A
-    pump built after its visit keeps its negative age.
+    A visit's date must be a real day written as ``date_pattern``; otherwise its numbers and the age are null.
+    A pump built after its visit keeps its negative age.
     """
-    return clean_and_derive(PumpTables(spark, data_dir).features)
+    return clean_and_derive(PumpTables(spark, data_dir).features, date_pattern)
 
 
-def recorded_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorded_date_parts(spark: SparkSession, data_dir: str, date_pattern: str = ISO_DATE) -> DataFrame:
     """Each pump's day of visit as a date and three numbers, marking text that is missing or no date."""
     text = F.col("date_recorded")
-    parsed = PumpTables(spark, data_dir).features.withColumn("recorded_on", dates.parse_date(text))
+    parsed = PumpTables(spark, data_dir).features.withColumn("recorded_on", dates.parse_date(text, date_pattern))
     judged = parsed.select(KEY, dates.date_state(text, F.col("recorded_on")).alias("date_state"), "recorded_on")
     return add_date_parts(judged, "recorded_on", "recorded")
 
 
-def pump_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def pump_age(spark: SparkSession, data_dir: str, date_pattern: str = ISO_DATE) -> DataFrame:
     """Each pump's age at its visit, beside the number of unknown ages in the table it comes from."""
     tables = PumpTables(spark, data_dir)
-    training, test = (
-        add_null_count(clean_and_derive(pumps).select(F.lit(flag).alias("is_test"), KEY, "age"), "years_missing", "age")
-        for flag, pumps in ((False, tables.features), (True, tables.test))
-    )
-    return training.unionByName(test)
+
+    def ages(pumps: DataFrame, is_test: bool) -> DataFrame:
+        aged = clean_and_derive(pumps, date_pattern).select(F.lit(is_test).alias("is_test"), KEY, "age")
+        return add_null_count(aged, "years_missing", "age")
+
+    return ages(tables.features, False).unionByName(ages(tables.test, True))
 
 
 def point_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,9 @@ def point_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select(KEY, LABEL, "point.x", "point.y", geo.well_known_text(F.col("point")).alias("wkt"))
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_pattern: str = ISO_DATE
+) -> DataFrame:
     """Store train, validation and test pumps, cleaned alike, as the table ``features`` partitioned by split.
 
     It fails before writing anything if an input lacks a column or repeats an id. A rerun replaces the
@@ -68,5 +72,5 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = PumpTables(spark, data_dir)
     require_key({"pump_features": tables.features, "pump_labels": tables.labels, "pump_test": tables.test}, KEY)
     pumps = with_test_pumps(split_pumps(tables.labelled(USED)), tables.test)
-    features = model_ready(pumps, ["is_test", KEY, SPLIT, LABEL])
+    features = model_ready(pumps, ["is_test", KEY, SPLIT, LABEL], date_pattern)
     return Outputs(spark, output_dir).table("features").replace(features, partition_by=[SPLIT])

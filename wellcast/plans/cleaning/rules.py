@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from wellcast.ml.stage import Stage
+from wellcast.functions.dates import ISO_DATE
+from wellcast.ml.stage import Setting, Stage
 from wellcast.operators import cleaning
 from wellcast.schema import COORDINATES, PLACEHOLDERS, USED
 
@@ -24,21 +25,22 @@ def clean_placeholders(pumps: DataFrame) -> DataFrame:
     return cleaning.placeholders_to_null(pumps, PLACEHOLDERS)
 
 
-def clean_and_derive(pumps: DataFrame) -> DataFrame:
+def clean_and_derive(pumps: DataFrame, date_pattern: str = ISO_DATE) -> DataFrame:
     """Clean all placeholders, flag what is missing, and turn the date of the visit into numbers and an age."""
     return (
         pumps.transform(cleaning.nans_to_null)
         .transform(clean_placeholders)
         .transform(cleaning.add_missing_flags, PLACEHOLDERS)
-        .transform(cleaning.split_date_text, "date_recorded", "recorded")
+        .transform(cleaning.split_date_text, "date_recorded", "recorded", date_pattern)
         .transform(cleaning.add_age, "age", "construction_year", "year_recorded")
         .transform(cleaning.add_missing_flags, ["age"])
     )
 
 
-def model_ready(pumps: DataFrame, leading: list[str]) -> DataFrame:
+def model_ready(pumps: DataFrame, leading: list[str], date_pattern: str = ISO_DATE) -> DataFrame:
     """The ``leading`` columns and the cleaned and derived features, as feature tables store them."""
-    return cleaning.booleans_to_int(clean_and_derive(pumps), ["public_meeting"]).select(*leading, *MODEL_FEATURES)
+    derived = clean_and_derive(pumps, date_pattern)
+    return cleaning.booleans_to_int(derived, ["public_meeting"]).select(*leading, *MODEL_FEATURES)
 
 
 class CoordinateCleaner(Stage, Transformer):
@@ -51,5 +53,7 @@ class CoordinateCleaner(Stage, Transformer):
 class FeatureDeriver(Stage, Transformer):
     """:func:`clean_and_derive` as a stage, so that a saved model takes raw records."""
 
+    datePattern = Setting("how the day of a visit is written", ISO_DATE)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return clean_and_derive(dataset)
+        return clean_and_derive(dataset, self["datePattern"])

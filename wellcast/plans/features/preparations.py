@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from wellcast.functions.dates import ISO_DATE
 from wellcast.ml.design import DesignMatrix
 from wellcast.ml.numbers import Filler
 from wellcast.ml.ordinal import OrdinalEncoder
@@ -19,11 +20,11 @@ def for_linear_models(standardise: bool) -> list:
     return [CoordinateCleaner(), design]
 
 
-def for_ensembles(fill: str | None, features: Sequence[str] = MODEL_FEATURES) -> list:
+def for_ensembles(fill: str | None, features: Sequence[str] = MODEL_FEATURES, date_pattern: str = ISO_DATE) -> list:
     """All derived features, a code for every category and, unless ``fill`` is None, no missing numbers."""
     categories = [name for name in features if name in CATEGORIES]
     numbers = [name for name in features if name in _MAY_BE_MISSING]
-    stages = [FeatureDeriver()]
+    stages = [FeatureDeriver(datePattern=date_pattern)]
     if fill and numbers:
         stages.append(Filler(inputCols=numbers, strategy=fill))
     if categories:
