@@ -4,22 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions import geo
 from wellcast.functions.classes import class_column
 from wellcast.functions.values import as_number, named
 
+_CELL_DEGREES = 0.25
 
-def grid_density(df: DataFrame, x: str, y: str, label: str, cell_size: float = 0.25) -> DataFrame:
+
+def grid_density(df: DataFrame, x: str, y: str, label: str, cell_size: float = _CELL_DEGREES) -> DataFrame:
     """Per square cell and class: ``n_rows``, the cell's ``cell_rows`` and the class's ``share`` of them."""
-    cells = df.select(
+    return _add_up_cells(_in_cells(df, x, y, label, cell_size, F.lit(1)), label)
+
+
+def updated_grid_density(
+    density: DataFrame, changes: DataFrame, x: str, y: str, label: str, cell_size: float = _CELL_DEGREES
+) -> DataFrame:
+    """A :func:`grid_density` after the ``changes`` with a ``sign`` of 1 have come and those with -1 have gone."""
+    moved = _in_cells(changes, x, y, label, cell_size, F.col("sign"))
+    return _add_up_cells(density.select(*map(named, moved.columns)).union(moved), label)
+
+
+def _in_cells(df: DataFrame, x: str, y: str, label: str, cell_size: float, weight: Column) -> DataFrame:
+    return df.select(
         geo.grid_cell(as_number(x), cell_size).alias("cell_x"),
         geo.grid_cell(as_number(y), cell_size).alias("cell_y"),
         named(label),
+        weight.alias("n_rows"),
     ).dropna(subset=["cell_x", "cell_y"])
-    counts = cells.groupBy("cell_x", "cell_y", named(label)).agg(F.count("*").alias("n_rows"))
+
+
+def _add_up_cells(cells: DataFrame, label: str) -> DataFrame:
+    counts = cells.groupBy("cell_x", "cell_y", named(label)).agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
     totals = counts.withColumn("cell_rows", F.sum("n_rows").over(Window.partitionBy("cell_x", "cell_y")))
     return totals.withColumn("share", F.col("n_rows") / F.col("cell_rows"))
 

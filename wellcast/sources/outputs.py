@@ -2,119 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from wellcast.operators.latest import latest_per_key
+from wellcast.sources.keyed_tables import KeyedTable
 from wellcast.sources.storage import fresh_folder
-from wellcast.sources.versions import Version, Versions
-
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
-
-
-class Table:
-    """A stored table that each write replaces as a whole."""
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.name = posixpath.basename(path)
-        self.versions = Versions(spark, path)
-        self._options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
-
-    def exists(self) -> bool:
-        return self.versions.latest() is not None
-
-    def read(self) -> DataFrame:
-        return self._load(self.versions.current())
-
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows in place of all earlier ones, and return them as read back."""
-        return self._load(self._commit(df, partition_by))
-
-    def read_or_build(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        """The stored rows; ``build`` runs only if no earlier run finished storing them."""
-        return self.read() if self.exists() else self.replace(build(), partition_by)
-
-    def _commit(self, df: DataFrame, partition_by: Sequence[str] = (), **note) -> Version:
-        def write(folder: str) -> None:
-            df.write.save(folder, partitionBy=list(partition_by) or None, **self._options)
-
-        return self.versions.commit({"schema": df.schema.jsonValue(), **note}, write)
-
-    def _load(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.note["schema"]).toNullable()
-        return self.spark.read.load(version.path, schema=schema, **self._options).to(schema)
-
-
-class KeyedTable(Table):
-    """A stored table with one row per key, into which rows can be merged.
-
-    A merge writes only the rows of the keys it touches, and readers lay those over the last whole
-    version. Every ``max_layers`` merges the table is written whole again to keep reading cheap.
-    Up to ``max_broadcast_keys`` touched keys are broadcast, so that the stored rows are scanned
-    but not shuffled; beyond that the join is an ordinary one, on a key that is unique on both sides.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, key: str, max_layers: int = 8, max_broadcast_keys: int = 4_000_000
-    ):
-        super().__init__(spark, path)
-        self.key = key
-        self.max_layers = max_layers
-        self.max_broadcast_keys = max_broadcast_keys
-
-    def read(self) -> DataFrame:
-        whole, *partial = self._layers()
-        if not partial:
-            return self._load(whole)
-        layers = [self._load(version).withColumn("_layer", F.lit(age)) for age, version in enumerate(partial)]
-        changes = reduce(DataFrame.unionByName, layers)
-        if len(partial) > 1:
-            changes = latest_per_key(changes, self.key, ["_layer"])
-        n_keys = sum(version.note["merged_keys"] for version in partial)
-        return self._overlay(self._load(whole), changes.drop("_layer"), n_keys)
-
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Update and insert rows. ``incoming`` may repeat keys, but none may be null.
-
-        ``combine`` reduces the stored and incoming rows of each key to one. If its choice does
-        not depend on order or repetition, neither does the table: a merge can simply be run again.
-        """
-        if not self.exists():
-            self._commit(combine(incoming))
-            return
-        keys = incoming.select(self.key).distinct()
-        n_keys = keys.count()
-        if n_keys == 0:
-            return
-        stored = self.read()
-        merged = combine(incoming.unionByName(self._match(stored, keys, n_keys, "left_semi"))).select(stored.columns)
-        if len(self._layers()) > self.max_layers:
-            self._commit(self._overlay(stored, merged, n_keys))
-        else:
-            self._commit(merged, merged_keys=n_keys)
-
-    def _layers(self) -> list[Version]:
-        """The last whole version, followed by the partial ones since."""
-        layers = []
-        for version in self.versions.newest_first():
-            layers.insert(0, version)
-            if "merged_keys" not in version.note:
-                return layers
-        raise FileNotFoundError(f"no whole table has been committed at {self.versions.path}")
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame, n_keys: int) -> DataFrame:
-        return self._match(rows, changes.select(self.key), n_keys, "left_anti").unionByName(changes)
-
-    def _match(self, rows: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-        sized = F.broadcast(keys) if n_keys <= self.max_broadcast_keys else keys
-        return rows.join(sized, self.key, how).select(rows.columns)
+from wellcast.sources.tables import Table
+from wellcast.sources.versions import Versions
 
 
 class Record:

@@ -38,11 +38,11 @@ class Versions:
         self._files = Files(spark, self.path)
         self._last_written = 0
 
-    def commit(self, note: dict, write: Callable[[str], None] | None = None) -> Version:
-        """Let ``write`` fill a new folder, then make that folder the latest version."""
+    def commit(self, note: dict, write: Callable[[str], dict | None] | None = None) -> Version:
+        """Let ``write`` fill a new folder and perhaps add to the note, then make that folder the latest version."""
         folder = self._unused_folder()
         if write is not None:
-            write(folder)
+            note = note | (write(folder) or {})
         self._files.create(f"{folder}/{NOTE}", json.dumps(note).encode())
         log.log(logging.INFO if write else logging.DEBUG, "committed %s", folder)
         return Version(folder, note)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellcast.operators.frames import small_table
 from wellcast.operators.keys import thin_out_copies
-from wellcast.sources.outputs import Outputs, Table
+from wellcast.sources.keyed_tables import KeyedTable
+from wellcast.sources.outputs import Outputs
+from wellcast.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def publish_totals(
 def apply_batches(
     stream: DataFrame,
     outputs: Outputs,
-    result: Table,
+    result: Table | KeyedTable,
     pace: Pace,
     apply: Callable[[DataFrame, Outputs], None],
     mode: str = "append",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.operators.frames import cached
-from wellcast.operators.geo import grid_density
+from wellcast.operators.geo import grid_density, updated_grid_density
 from wellcast.operators.latest import latest_parts, latest_per_key
 from wellcast.plans.cleaning.rules import clean_coordinates
 from wellcast.plans.ingest.delivery import LAYOUTS
@@ -49,10 +49,16 @@ def stream_csv_ingest(
 
 
 def _update_map(sightings: DataFrame, outputs: Outputs) -> None:
-    places = outputs.keyed_table("places", KEY)
+    """Move the sighted pumps on the map. It notes which write of ``places`` it shows, so no move counts twice."""
+    places, status_map = outputs.keyed_table("places", KEY), outputs.table("status_map")
     places.merge(sightings, lambda rows: latest_per_key(rows, KEY, REPORT_ORDER))
-    density = grid_density(places.read(), *COORDINATES, LABEL)
-    outputs.table("status_map").replace(density.withColumnRenamed("n_rows", "n_pumps").drop("cell_rows"))
+    if shown := status_map.versions.latest():
+        before = status_map.read().withColumnRenamed("n_pumps", "n_rows")
+        density = updated_grid_density(before, places.changes_since(shown.note["places_write"]), *COORDINATES, LABEL)
+    else:
+        density = grid_density(places.read(), *COORDINATES, LABEL)
+    cells = density.withColumnRenamed("n_rows", "n_pumps").drop("cell_rows")
+    status_map.replace(cells, places_write=places.last_write())
 
 
 def _merge_lines(batch: DataFrame, outputs: Outputs) -> None:
