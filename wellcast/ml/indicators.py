@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.values import as_category, constant, named
 from wellcast.ml.stage import Setting, Stage
-from wellcast.operators.cardinality import within_limit
+from wellcast.operators.cardinality import low_cardinality_columns
 from wellcast.operators.cells import per_category
 
 
@@ -24,10 +24,11 @@ def learn_vocabularies(
     df: DataFrame, columns: Sequence[str], key: str, limit: int
 ) -> dict[str, dict[str | None, int]]:
     """Rows per category, in order of first key, for each column with at most ``limit`` non-null values."""
-    if not columns:
+    small = low_cardinality_columns(df, columns, limit)
+    if not small:
         return {}
-    vocabularies: dict[str, dict] = {name: {} for name in columns}
-    for row in sorted(within_limit(count_categories(df, columns, key), limit).collect(), key=lambda r: r.first_id):
+    vocabularies: dict[str, dict] = {name: {} for name in small}
+    for row in sorted(count_categories(df, small, key).collect(), key=lambda r: r.first_id):
         vocabularies[row.column_name][row.category] = row.n_rows
     return {name: counts for name, counts in vocabularies.items() if counts}
 

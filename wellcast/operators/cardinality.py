@@ -51,12 +51,15 @@ def estimate_cardinality(df: DataFrame, columns: Sequence[str], limit: int) -> D
     return estimates.withColumn("is_low_cardinality", F.col("distinct_estimate") <= limit)
 
 
-def small_vocabularies(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """The sorted non-null values of each column that has at most ``limit``.
+def low_cardinality_columns(df: DataFrame, columns: Sequence[str], limit: int) -> list[str]:
+    """The columns with at most ``limit`` non-null values. Ruling the others out keeps free text out of shuffles."""
+    estimates = estimate_cardinality(df, columns, limit).collect() if columns else []
+    return [row.column_name for row in estimates if row.is_low_cardinality]
 
-    Sketches rule out the larger columns first, so free text is never shuffled.
-    """
-    small = [row.column_name for row in estimate_cardinality(df, columns, limit).collect() if row.is_low_cardinality]
+
+def small_vocabularies(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """The sorted non-null values of each column that has at most ``limit``."""
+    small = low_cardinality_columns(df, columns, limit)
     if not small:
         return {}
     listed = per_category(df, small).groupBy("column_name").agg(F.array_sort(F.collect_list("category")))

@@ -39,25 +39,28 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], limit: int) -> Da
 def _contingency_tables(df: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
     """``n_rows`` per unordered pair of columns and pair of values.
 
-    Values are counted as small codes, with 0 for null, and turned back into text afterwards. The
-    number of counters depends on the vocabularies alone, so almost nothing is shuffled.
+    Values are counted as small codes, with 0 for null, and turned back into text afterwards. Rows with equal
+    codes are counted together before they are taken apart into pairs, and each cell is one packed number.
     """
     codes = [
         F.coalesce(F.array_position(constant(values, "array<string>"), as_category(name)), F.lit(0))
         for name, values in vocabularies.items()
     ]
-    pairs = [{"a": a, "b": b} for a, b in combinations(range(len(vocabularies)), 2)]
-    rows = df.select(F.array(*codes).cast("array<int>").alias("codes"))
-    cells = rows.select("codes", F.inline(constant(pairs, "array<struct<a: int, b: int>>")))
-    a, b = F.col("a"), F.col("b")
-    counts = cells.groupBy(a, b, F.col("codes")[a].alias("code_a"), F.col("codes")[b].alias("code_b")).count()
+    n_columns, n_codes = max(len(codes), 1), max(map(len, vocabularies.values()), default=0) + 1
+    pairs = [{"a": a, "b": b} for a, b in combinations(range(n_columns), 2)]
+    rows = df.groupBy(F.array(*codes).cast("array<smallint>").alias("codes")).count()
+    cells = rows.select("*", F.inline(constant(pairs, "array<struct<a: bigint, b: bigint>>")))
+    cell = F.expr(f"((a * {n_columns} + b) * {n_codes} + codes[a]) * {n_codes} + codes[b]").alias("cell")
+    counts = cells.groupBy(cell).agg(F.sum("count").alias("n_rows"))
 
+    a, b = (F.expr(f"cell div {n_codes**2} {part} {n_columns}") for part in ("div", "%"))
+    code_a, code_b = (F.expr(f"cell % {n_codes**2} {part} {n_codes}") for part in ("div", "%"))
     names = constant(list(vocabularies), "array<string>")
     values = constant([[None, *values] for values in vocabularies.values()], "array<array<string>>")
     return counts.select(
         names[a].alias("first"),
         names[b].alias("second"),
-        values[a][F.col("code_a")].alias("first_value"),
-        values[b][F.col("code_b")].alias("second_value"),
-        F.col("count").alias("n_rows"),
+        values[a][code_a].alias("first_value"),
+        values[b][code_b].alias("second_value"),
+        "n_rows",
     )
