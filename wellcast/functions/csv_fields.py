@@ -20,6 +20,7 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _WELL_QUOTED_LINE = rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"
+_LINE_WITH_OPEN_QUOTE = rf'\A(?:(?:{_FIELD}),)*+"[^"]*+(?:""[^"]*+)*+\z'
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
@@ -33,6 +34,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record is well quoted, but for a last field whose quote is still open."""
+    return line.contains('"') & line.rlike(_LINE_WITH_OPEN_QUOTE)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

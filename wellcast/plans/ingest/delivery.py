@@ -7,15 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.operators.frames import pinned, shapes
+from wellcast.operators.frames import small_table
 from wellcast.operators.latest import latest_per_key
 from wellcast.operators.split import SPLIT, TRAIN, VALIDATION
 from wellcast.plans.datasets import split_pumps
 from wellcast.schema import CLASSES, KEY, LABEL, PUMP_COLUMNS, PUMP_SCHEMA, STATUS_SCHEMA
-from wellcast.sources.csv_files import read_lines
+from wellcast.sources.csv_files import read_delivery
 from wellcast.sources.csv_lines import Layout, check_lines, infer_line_types, rejected_lines
 from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
+from wellcast.sources.storage import checkpoint
 
 LAYOUTS = {
     "features": Layout(PUMP_SCHEMA, KEY),
@@ -29,15 +30,18 @@ DATASET = "dataset"
 def import_csv_files(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -> None:
     """Turn CSV files, given as a path or glob per kind, into a new input folder that any batch job can read.
 
-    It gets the lines table, a typed table per kind with one row per id, and the ``quarantine``.
+    It gets the lines table, a typed table per kind with one row per id, and the ``quarantine``. Quoted values may
+    hold line breaks.
     """
     if set(paths) != set(LAYOUTS):
         raise ValueError(f"one path is needed for each of: {', '.join(LAYOUTS)}")
     tables = PumpTables(spark, data_dir)
-    read_lines(spark, paths).write.parquet(tables.path("pump_csv_lines"))
+    widths = {kind: len(layout.schema) for kind, layout in LAYOUTS.items()}
+    read_delivery(spark, paths, widths).write.parquet(tables.path("pump_csv_lines"))
     records = _store_records(tables.csv_lines, LAYOUTS, Outputs(spark, data_dir))
+    latest = _latest_records(records)
     for kind in LAYOUTS:
-        _latest_records(records, kind).write.parquet(tables.path(f"pump_{kind}"))
+        _of_kind(latest, kind).write.parquet(tables.path(f"pump_{kind}"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +79,12 @@ def csv_load_join_split(spark: SparkSession, data_dir: str, output_dir: str | No
     Malformed lines go to ``quarantine``. Where an id was sent more than once, its last good line counts.
     """
     outputs = Outputs(spark, output_dir)
-    stored = store_datasets(PumpTables(spark, data_dir).csv_lines, outputs)
-    records = _accepted(outputs.table("records").read())
-    inputs = {kind: _latest_records(records, kind) for kind in ("features", "labels")}
-    sets = {name: dataset(stored, name) for name in ("test", "template", TRAIN, VALIDATION)}
-    return pinned(shapes({**inputs, **sets, "labelled": sets[TRAIN].unionByName(sets[VALIDATION])}))
+    latest = _latest_records(_store_records(PumpTables(spark, data_dir).csv_lines, LAYOUTS, outputs))
+    split = _store_sets(latest, outputs).where(F.col(DATASET).isin(TRAIN, VALIDATION))
+    names = latest.select("file_kind").union(split.select(F.explode(F.array(DATASET, F.lit("labelled")))))
+    counts = dict(names.groupBy("file_kind").count().collect())
+    rows = [(name, counts.get(name, 0), len(_columns_of(name))) for name in (*LAYOUTS, TRAIN, VALIDATION, "labelled")]
+    return small_table(spark, rows, f"{DATASET} string, n_rows bigint, n_columns int")
 
 
 def store_datasets(lines: DataFrame, outputs: Outputs) -> DataFrame:
@@ -87,18 +92,24 @@ def store_datasets(lines: DataFrame, outputs: Outputs) -> DataFrame:
 
     They are the partitions of one table, so readers never see sets from two different runs.
     """
-    records = _store_records(lines, LAYOUTS, outputs)
-    latest = {kind: _latest_records(records, kind) for kind in LAYOUTS}
-    sets = split_pumps(latest["features"].join(latest["labels"], KEY)).withColumnRenamed(SPLIT, DATASET)
-    for kind in ("test", "template"):
-        sets = sets.unionByName(latest[kind].withColumn(DATASET, F.lit(kind)), allowMissingColumns=True)
-    return outputs.table("datasets").replace(sets, partition_by=[DATASET])
+    return _store_sets(_latest_records(_store_records(lines, LAYOUTS, outputs)), outputs)
 
 
 def dataset(stored: DataFrame, name: str) -> DataFrame:
     """One set of :func:`store_datasets`, with just its own columns."""
-    columns = LAYOUTS[name].schema.names if name in LAYOUTS else [*PUMP_COLUMNS, LABEL]
-    return stored.where(F.col(DATASET) == name).select(columns)
+    return stored.where(F.col(DATASET) == name).select(_columns_of(name))
+
+
+def _columns_of(name: str) -> list[str]:
+    return LAYOUTS[name].schema.names if name in LAYOUTS else [*PUMP_COLUMNS, LABEL]
+
+
+def _store_sets(latest: DataFrame, outputs: Outputs) -> DataFrame:
+    labelled = _of_kind(latest, "features").join(_of_kind(latest, "labels"), KEY)
+    sets = split_pumps(labelled).withColumnRenamed(SPLIT, DATASET)
+    for kind in ("test", "template"):
+        sets = sets.unionByName(_of_kind(latest, kind).withColumn(DATASET, F.lit(kind)), allowMissingColumns=True)
+    return outputs.table("datasets").replace(sets, partition_by=[DATASET])
 
 
 def _store_records(lines: DataFrame, layouts: Mapping[str, Layout], outputs: Outputs) -> DataFrame:
@@ -109,14 +120,14 @@ def _store_records(lines: DataFrame, layouts: Mapping[str, Layout], outputs: Out
     )
     records = outputs.table("records").replace(judged, partition_by=["accepted", "file_kind"])
     outputs.table("quarantine").replace(rejected_lines(records.where(~F.col("accepted"))))
-    return _accepted(records)
+    return records.where("accepted")
 
 
-def _accepted(records: DataFrame) -> DataFrame:
-    return records.where("accepted")
+def _latest_records(records: DataFrame) -> DataFrame:
+    """One record per kind and id, worked out once for all kinds; a later line amends an earlier one."""
+    own = records.select("file_kind", "line_id", *PUMP_COLUMNS, LABEL)
+    return checkpoint(latest_per_key(own, ["file_kind", KEY], ["line_id"]))
 
 
-def _latest_records(records: DataFrame, kind: str) -> DataFrame:
-    """One record per id of a kind; a later line amends an earlier one."""
-    own = records.where(F.col("file_kind") == kind).select("line_id", *LAYOUTS[kind].schema.names)
-    return latest_per_key(own, KEY, ["line_id"]).drop("line_id")
+def _of_kind(latest: DataFrame, kind: str) -> DataFrame:
+    return latest.where(F.col("file_kind") == kind).select(_columns_of(kind))

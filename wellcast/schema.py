@@ -69,6 +69,7 @@ REPORT_SCHEMA = _struct(
 LINE_SCHEMA = _struct(
     {"line_id": _WHOLE, "file_kind": _TEXT, "file_name": _TEXT, "line_no": T.IntegerType(), "line_text": _TEXT}
 )
+PIECE_SCHEMA = _struct({"file_id": _WHOLE, "file_name": _TEXT, "piece_no": T.IntegerType(), "piece_text": _TEXT})
 
 # Of two reports on a pump, the one that is greater in these columns is the later.
 REPORT_ORDER = ["reported_at", "report_id"]

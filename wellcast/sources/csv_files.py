@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellcast.functions.csv_fields import NULL_TOKENS, typed
-from wellcast.functions.values import apply_once, named, null_if_in
+from wellcast.functions.csv_fields import NULL_TOKENS, split_fields, typed
+from wellcast.functions.values import apply_once, constant, named, null_if_in
 from wellcast.operators.cells import category_cells
+from wellcast.operators.joins import broadcast_if_small
 from wellcast.sources.csv_lines import count_types, narrowest_type
+from wellcast.sources.csv_records import join_records, with_fields
 from wellcast.sources.storage import checkpoint
 
 
@@ -27,26 +29,54 @@ def read_csv(
 
     Without a schema, each column gets the narrowest type that fits all of its values. With one,
     a header or value that does not fit fails the job. ``multi_line`` allows line breaks in quoted
-    fields, at the price of one task per file.
+    fields, at the price of one shuffle; a large file is read by many tasks either way.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
-    if schema is None:
-        schema = _infer_schema(raw, null_tokens)
-    elif schema.names != raw.columns:
+    if multi_line:
+        raw = _read_across_lines(spark, path)
+    else:
+        raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    if schema is not None and schema.names != raw.columns:
         raise ValueError(f"the header of {path} does not match the schema")
+    return with_types(raw, schema or raw.columns, null_tokens)
+
+
+def with_types(
+    raw: DataFrame, columns: T.StructType | Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Give text columns the types of a schema or, if only named, the narrowest type that fits all their values."""
+    schema = columns if isinstance(columns, T.StructType) else _infer_schema(raw, columns, null_tokens)
     return raw.withColumns(
         {c.name: apply_once(null_if_in(named(c.name), null_tokens), partial(_strictly_typed, c)) for c in schema}
     )
 
 
+def read_delivery(spark: SparkSession, paths: Mapping[str, str], widths: Mapping[str, int]) -> DataFrame:
+    """:func:`read_lines`, with each record that spans lines as one row under the numbers of its first line.
+
+    Lines are joined only if together they make a record with the ``widths`` of their kind. So a quote that was
+    left open by mistake costs its own line, not the ones after it.
+    """
+    lines = read_lines(spark, paths).withColumn("id_shift", F.col("line_id") - F.col("line_no"))
+    text, width = F.col("line_text"), constant(dict(widths), "map<string,int>")[F.col("file_kind")]
+    is_sound = ~text.contains("\n") | F.array_size(split_fields(text)).eqNullSafe(width)
+    parts = F.posexplode(F.when(is_sound, F.array(text)).otherwise(F.split(text, "\r?\n"))).alias("place", "part")
+    line_no = F.col("line_no") + F.col("place")
+    return (
+        join_records(lines, ["file_kind", "file_name", "id_shift"])
+        .select("*", parts)
+        .select(line_no + F.col("id_shift"), "file_kind", "file_name", line_no, "part")
+        .toDF("line_id", "file_kind", "file_name", "line_no", "line_text")
+    )
+
+
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """A lines table from a path or glob per kind of file, for deliveries that must be checked line by line.
+    """A lines table from a path or glob per kind of file. A line keeps the carriage return before its line feed.
 
     Files count as delivered in the order of their names. A large file is read in many pieces;
     line numbers follow from the number of lines in the pieces before.
     """
     pieces = [
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             F.lit(kind).alias("file_kind"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece"),
@@ -62,21 +92,32 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     shifts = sizes.withColumns(
         {name: F.sum("size").over(window) - F.col("size") - F.col("start") + 1 for name, window in windows.items()}
     )
-    line_no, text = F.col("place") + F.col("no_shift"), F.col("line_text")
-    return lines.join(shifts, piece).select(
+    return lines.join(broadcast_if_small(checkpoint(shifts), 512), piece).select(
         (F.col("place") + F.col("id_shift")).alias("line_id"),
         "file_kind",
         "file_name",
-        line_no.cast("int").alias("line_no"),
-        F.when(line_no == 1, F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))).otherwise(text).alias("line_text"),
+        (F.col("place") + F.col("no_shift")).cast("int").alias("line_no"),
+        "line_text",
     )
 
 
-def _infer_schema(text: DataFrame, null_tokens: Sequence[str]) -> T.StructType:
-    cells = category_cells(text, text.columns).withColumn("text", null_if_in(F.col("category"), null_tokens))
+def _read_across_lines(spark: SparkSession, path: str) -> DataFrame:
+    records = join_records(read_lines(spark, {"csv": path}), ["file_name"])
+    found = records.where("line_no = 1").select(split_fields(F.col("line_text"))).distinct().take(2)
+    if len(found) != 1 or found[0][0] is None:
+        raise ValueError(f"the files at {path} must share one readable header")
+    ((names,),) = found
+    complaint = F.format_string("malformed record in %s, line %d", "file_name", "line_no")
+    fits = F.when(F.array_size("fields") == len(names), True).otherwise(F.raise_error(complaint))
+    texts = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
+    return with_fields(records, null_tokens=[""]).where(fits).select(texts)
+
+
+def _infer_schema(text: DataFrame, columns: Sequence[str], null_tokens: Sequence[str]) -> T.StructType:
+    cells = category_cells(text, columns).withColumn("text", null_if_in(F.col("category"), null_tokens))
     tallies = count_types(cells, ["column_name"], "text")
     types = dict(tallies.select("column_name", narrowest_type()).collect())
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(types.get(name, "double"))) for name in text.columns])
+    return T.StructType([T.StructField(name, T.DataType.fromDDL(types.get(name, "double"))) for name in columns])
 
 
 def _strictly_typed(column: T.StructField, text: Column) -> Column:

@@ -47,7 +47,7 @@ def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     refusal = F.raise_error(F.concat(F.lit("unexpected header in "), "file_name", F.lit(": "), "line_text"))
     is_data = F.when(F.col("line_no") != 1, F.col("line_text") != "").when(wrong_header, refusal).otherwise(False)
     record = apply_once(field_values(F.col("line_text")), lambda fields: _record(fields, layouts))
-    records = _computed_once(lines.where(kind.isin(*layouts)).where(is_data), record)
+    records = computed_once(lines.where(kind.isin(*layouts)).where(is_data), record)
 
     n_typed = _count_present(map(named, _parsed_columns(layouts.values())))
     keyless = [(kind == name) & named(layout.key).isNull() for name, layout in layouts.items()]
@@ -81,7 +81,7 @@ def infer_line_types(lines: DataFrame) -> DataFrame:
     width = constant({kind: len(names) for kind, names in headers.items()}, "map<string,int>")
     text = F.col("line_text")
     fields = F.struct(field_values(text).alias("_fields"))
-    data = _computed_once(lines.where((F.col("line_no") != 1) & (text != "")), fields)
+    data = computed_once(lines.where((F.col("line_no") != 1) & (text != "")), fields)
     whole = data.where(F.array_size("_fields") == width[F.col("file_kind")])
     cells = whole.select("file_kind", F.posexplode("_fields").alias("place", "text"))
     tallies = count_types(cells, ["file_kind", "place"], "text")
@@ -119,9 +119,11 @@ def narrowest_type() -> Column:
     )
 
 
-def _computed_once(df: DataFrame, record: Column) -> DataFrame:
-    # Behind a generator a line is parsed once. As a plain column, the optimiser would copy the
-    # parsing into every pushed-down condition that mentions a field.
+def computed_once(df: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct from behind a generator, so that a line is parsed once.
+
+    As a plain column, the optimiser would copy the parsing into every pushed-down condition that mentions a field.
+    """
     return df.select("*", F.inline(F.array(record)))
 
 
