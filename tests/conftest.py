@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests import made_up
+from wellcast.operators.frames import small_table
 from wellcast.session import build_session
 
 
@@ -30,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of test tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +49,12 @@ def small(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root):
+    """About 90,000 pumps."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A few hundred made-up pumps full of edge cases."""
@@ -55,3 +65,17 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """All tables, without a single row."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(made_up.SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def points(spark):
+    """Three noisy classes that follow ``x`` and ``y``; ``noise`` and ``fixed`` say nothing."""
+    rng = np.random.default_rng(0)
+    x, y, noise = rng.integers(0, 20, (3, 900)).astype(float)
+    labels = np.argmax(np.stack([x / 3, y / 3, 3 + 0 * x]) + rng.gumbel(size=(3, 900)), axis=0)
+    rows = [
+        (n, x[n], y[n], noise[n], 1.0, "pqr"[n % 3], "abc"[labels[n]], "train" if n % 4 else "validation")
+        for n in range(900)
+    ]
+    layout = "id int, x double, y double, noise double, fixed double, kind string, label string, split string"
+    return small_table(spark, rows, layout).coalesce(2)

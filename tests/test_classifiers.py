@@ -1,16 +1,17 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, frame
+from tests.compare import assert_same_rows
 from wellcast.ml import importance, surfaces
-from wellcast.ml.classifiers import Forest, Logistic, Majority, Scorecard, Tree
+from wellcast.ml.classifiers import Logistic, Majority, Scorecard
 from wellcast.ml.coefficients import penalised_log_loss, standardised_coefficients
 from wellcast.ml.design import DesignMatrix
 from wellcast.ml.evaluation import measure
-from wellcast.ml.tree_top import grow_top
-from wellcast.ml.trees import FittedTree, segments
+from wellcast.ml.gini import Forest, Tree, TreeModel
 from wellcast.operators.frames import small_table
 from wellcast.operators.shuffle import with_donors
 from wellcast.operators.split import rows_of
@@ -19,20 +20,6 @@ CLASSES = ["a", "b", "c"]
 TARGET = {"labelCol": "label", "classes": CLASSES}
 
 
-@pytest.fixture(scope="module")
-def points(spark):
-    """Three noisy classes that follow ``x`` and ``y``; ``noise`` and ``fixed`` say nothing."""
-    rng = np.random.default_rng(0)
-    x, y, noise = rng.integers(0, 20, (3, 900)).astype(float)
-    labels = np.argmax(np.stack([x / 3, y / 3, 3 + 0 * x]) + rng.gumbel(size=(3, 900)), axis=0)
-    rows = [
-        (n, x[n], y[n], noise[n], 1.0, "pqr"[n % 3], CLASSES[labels[n]], "train" if n % 4 else "validation")
-        for n in range(900)
-    ]
-    layout = "id int, x double, y double, noise double, fixed double, kind string, label string, split string"
-    return small_table(spark, rows, layout).coalesce(2)
-
-
 def test_the_sparse_fit_minimises_the_objective_of_standardised_features(points):
     inputs = {"inputCols": ["x", "y", "fixed", "kind"], "keyCol": "id"}
     stages = [DesignMatrix(standardise=False, **inputs), Logistic(inputCols=["features"], tol=1e-12, **TARGET)]
@@ -50,7 +37,7 @@ def test_the_sparse_fit_minimises_the_objective_of_standardised_features(points)
     assert penalised_log_loss(model, points, "label") == pytest.approx(objective)
 
 
-@pytest.mark.parametrize("kind", [Logistic, Tree, Forest, Majority])
+@pytest.mark.parametrize("kind", [Logistic, Tree, partial(Forest, keyCol="id"), Majority])
 @pytest.mark.parametrize("present", [["a", "b"], ["b"]])
 def test_a_class_that_training_lacks_keeps_its_place(points, kind, present):
     rows = points.where(F.col("label").isin(present)).where("id < 60")
@@ -61,62 +48,6 @@ def test_a_class_that_training_lacks_keeps_its_place(points, kind, present):
     assert {row.prediction for row in scored} <= set(present)
 
 
-def test_one_deep_tree_stands_for_all_shallower_ones(spark, points):
-    def grow(depth):
-        return Tree(inputCols=["x", "y"], maxDepth=depth, **TARGET).fit(rows_of(points, "train"))
-
-    sweep = FittedTree(spark, grow(12)).accuracy_by_depth(points, "label", [1, 3, 6, 12])
-    for row in sweep.collect():
-        refit = measure(grow(row.max_depth).transform(points), "label")
-        assert (row.train_accuracy, row.validation_accuracy) == (refit.train_accuracy, refit.validation_accuracy)
-        assert row.n_leaves <= 2**row.max_depth
-
-
-def test_a_trees_nodes_count_the_rows_that_their_tests_lead_there(spark, points):
-    tree = FittedTree(spark, Tree(inputCols=["x", "y"], **TARGET).fit(points))
-    top = tree.top_levels(3)
-    tests = {n.node: F.col("xy"[n.feature_index]) > n.threshold for n in top.collect() if n.threshold is not None}
-    assert len(tests) == 7
-    routed = segments(points, tests, "label", CLASSES)
-    assert_same_rows(top.drop("feature_index", "threshold").collect(), routed.collect())
-
-
-def gini_gain(labels, goes_right):
-    def purity(part):
-        return (part.value_counts() ** 2).sum() / max(len(part), 1)
-
-    return purity(labels[goes_right]) + purity(labels[~goes_right]) - purity(labels)
-
-
-def test_every_split_in_a_trees_top_is_the_best_that_brute_force_finds(points):
-    holey = points.withColumns({"x": F.expr("nullif(x, 3)"), "kind": F.expr("IF(y > 13, NULL, kind)")})
-    design = DesignMatrix(inputCols=["x", "noise", "fixed", "kind"], keyCol="id").fit(holey)
-    nodes = {row.node: row for row in grow_top(holey, design, "label", CLASSES, max_depth=2).collect()}
-    assert len(nodes) == 7
-
-    table = frame(holey)
-    pending = {"": table.fillna({"x": table.x.mean(), "kind": "none"})}
-    while pending:
-        path, rows = pending.popitem()
-        node = nodes[path or "root"]
-        assert node.n_rows == len(rows)
-        if len(path) < 2:
-            values = rows[node.column_name]
-            right = values == (node.category or "none") if node.threshold is None else values > node.threshold
-            tests = [rows[name] > value for name in ("x", "noise") for value in set(rows[name])]
-            tests += [rows.kind == value for value in set(rows.kind)]
-            assert gini_gain(rows.label, right) == pytest.approx(max(gini_gain(rows.label, test) for test in tests))
-            pending.update({path + "L": rows[~right], path + "R": rows[right]})
-
-
-@pytest.mark.parametrize("feature", ["double(id < 10)", "IF(id < 10, 'early', 'late')"])
-def test_a_split_whose_sides_predict_one_class_is_kept(spark, feature):
-    rows = spark.range(0, 40, 1, 2).selectExpr("id", f"{feature} AS x", "IF(id < 3, 'b', 'a') AS label")
-    design = DesignMatrix(inputCols=["x"], keyCol="id").fit(rows)
-    nodes = grow_top(rows, design, "label", CLASSES, max_depth=2).select("node", "column_name", "n_rows", "p_a")
-    assert_same_rows(nodes.collect(), [("root", "x", 40, 0.925), ("L", None, 30, 1.0), ("R", None, 10, 0.7)])
-
-
 def test_a_grid_rises_along_x_and_falls_along_y(spark):
     corners = small_table(spark, [(0.0, 4.0), (10.0, None), (None, 0.0)], "x double, y double")
     expected = [(i, j, x, y) for i, x in enumerate([0.0, 5.0, 10.0]) for j, y in enumerate([4.0, 2.0, 0.0])]
@@ -147,13 +78,13 @@ def test_permutation_importance_equals_scoring_every_shuffled_table(points):
     assert found["fixed"].losses == [0, 0]
 
 
-def test_following_detours_in_a_forest_equals_rescoring_it(points, monkeypatch):
+def test_following_detours_in_a_forest_equals_rescoring_it(points):
     rows = points.withColumns({"flag": F.col("x") > 15, "absent": F.lit(None).cast("double")})
-    forest = Forest(inputCols=["x", "y", "noise", "fixed", "flag", "absent"], numTrees=15, maxDepth=6, **TARGET)
-    model = forest.fit(rows)
-    by_detours = importance.forest_permutation_importance(rows, model, "id", "label", repeats=2).collect()
-    monkeypatch.setattr(importance, "_MAX_BROADCAST_NODES", 0)
-    assert by_detours == importance.forest_permutation_importance(rows, model, "id", "label", repeats=2).collect()
+    features = ["x", "y", "noise", "fixed", "flag", "absent"]
+    model = Forest(inputCols=features, keyCol="id", numTrees=15, maxDepth=6, **TARGET).fit(rows)
+    by_detours = importance.tree_permutation_importance(rows, model, "id", "label", repeats=2).collect()
+    as_table = TreeModel(model.nodes, inputCols=features, classes=CLASSES, broadcastNodes=0)
+    assert by_detours == importance.tree_permutation_importance(rows, as_table, "id", "label", repeats=2).collect()
     assert {row.feature for row in by_detours if row.rank <= 2} == {"x", "y"}
 
 

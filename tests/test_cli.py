@@ -57,3 +57,19 @@ def test_a_saved_model_can_score_a_table(spark, awkward, tmp_path):
     outputs.model().save(recipes.location_tree(3).fit(tables.labelled()))
     cli.main(["score", f"--model={tmp_path}/model", f"--pumps={tables.path('pump_test')}", f"--output={tmp_path}"])
     assert outputs.table("result").read().dropna().count() == 60
+
+
+def test_list_options_are_separated_by_commas():
+    assert cli._tuning(JOBS["ensemble_tuning"], ["max_depths=2,5"]) == {"max_depths": (2, 5)}
+
+
+def test_a_saved_forest_can_be_explained_even_without_judged_rows(spark, awkward, empty, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    forest = recipes.forest("mean", ["amount", "quantity"], numTrees=2, maxDepth=1)
+    outputs.model().save(forest.fit(PumpTables(spark, awkward).labelled()))
+    judged = [f"--judged={empty}/pump_resurveys.parquet", "--key=report_id"]
+    cli.main(["explain", f"--model={tmp_path}/model", *judged, f"--output={tmp_path}"])
+    features = outputs.table("features").read().collect()
+    assert [row.permutation_importance for row in features] == [None, None]
+    assert sum(row.impurity_importance for row in features) == pytest.approx(1)
+    assert outputs.table("nodes").read().count() == 6

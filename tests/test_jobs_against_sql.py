@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with DuckDB, and its plan is checked on the way."""
+"""Every job whose result SQL can state is compared with DuckDB, and all plans it runs are checked on the way."""
 
 import pytest
 
@@ -7,14 +7,27 @@ from wellcast.jobs import JOBS
 from wellcast.plans.statements import sql_for
 
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
-UNWANTED_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNWANTED_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow", "MapInPandas")
+
+
+def plans_run(spark, after=None):
+    """The physical plans of the session's queries and writes since one, by their number; by default just the last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions, plans = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator(), {}
+    while executions.hasNext() and (after is not None or not plans):
+        execution = executions.next()
+        if after is not None and execution.executionId() <= after:
+            break
+        plans[execution.executionId()] = execution.physicalPlanDescription() or ""
+    return plans
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["tiny", "awkward", "empty"])
 def test_job_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
+    earlier = plans_run(spark)
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, sql_for(JOBS[name]), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNWANTED_IN_PLANS if node in plan]
+    plans = plans_run(spark, after=max(earlier, default=-1)).values()
+    assert plans and not [node for node in UNWANTED_IN_PLANS for plan in plans if node in plan]

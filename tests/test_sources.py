@@ -5,15 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.compare import assert_same_rows
+from tests import made_up
 from wellcast.operators.frames import small_table
-from wellcast.operators.latest import latest_per_key
 from wellcast.schema import LINE_SCHEMA
 from wellcast.sources.csv_files import read_csv, read_lines
 from wellcast.sources.csv_lines import Layout, check_lines, infer_line_types
-from wellcast.sources.outputs import KeyedTable, Outputs
+from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
-from wellcast.sources.storage import fresh_folder, shared_folder
+from wellcast.sources.storage import fresh_folder, scratch_tables, shared_folder
 from wellcast.sources.versions import NOTE
 
 
@@ -78,19 +77,27 @@ def test_a_finished_table_is_not_built_again(spark, outputs):
     assert outputs.table("t").read_or_build(lambda: failing(spark)).count() == 3
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_merges_write_only_what_they_touch_until_the_table_is_compacted(spark, tmp_path, max_broadcast_keys):
-    table = KeyedTable(spark, str(tmp_path), "k", max_layers=2, max_broadcast_keys=max_broadcast_keys)
-    expected = dict.fromkeys(range(50), 0)
-    table.replace(small_table(spark, expected.items(), "k int, at int"))
-    written = []
-    for changes in [[(1, 5), (1, 3), (60, 1)], [(1, 4), (2, 1)], [(60, 2)], [(3, 9)]]:
-        table.merge(small_table(spark, changes, "k int, at int"), lambda rows: latest_per_key(rows, "k", ["at"]))
-        for key, at in changes:
-            expected[key] = max(at, expected.get(key, at))
-        assert_same_rows(table.read().collect(), list(expected.items()))
-        written.append(spark.read.parquet(table.versions.current().path).count())
-    assert written == [2, 2, 51, 1]
+def test_a_restart_is_refused_after_an_input_changed_but_kept_its_size(spark, outputs, tmp_path):
+    def identity_after_writing(pump_id):
+        made_up.write_part(tmp_path / "in", "pump_labels", [{"id": pump_id, "status_group": "functional"}])
+        size = (tmp_path / "in/pump_labels.parquet/part-0.parquet").stat().st_size
+        return size, PumpTables(spark, tmp_path / "in").identities("pump_labels")
+
+    size, identity = identity_after_writing(1)
+    outputs.require_same_inputs(identity)
+    outputs.require_same_inputs(PumpTables(spark, tmp_path / "in").identities("pump_labels"))
+    new_size, new_identity = identity_after_writing(2)
+    assert new_size == size
+    with pytest.raises(ValueError, match="other inputs"):
+        outputs.require_same_inputs(new_identity)
+
+
+def test_scratch_tables_last_for_their_block(spark):
+    with scratch_tables(spark, "brief") as store:
+        stored = store(spark.range(3))
+        file = Path(stored.inputFiles()[0].removeprefix("file://"))
+        assert stored.count() == 3 and file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
 
 
 def test_an_input_without_its_columns_is_refused(spark, tmp_path):

@@ -2,12 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, frame
+from wellcast.plans.features.preparations import for_linear_models
 from wellcast.plans.ingest.delivery import csv_rejected_lines
 from wellcast.plans.statements import sql_for
+from wellcast.plans.training.linear import logistic_coefficients
 from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
 from wellcast.streaming import monitors, reports, upserts
@@ -66,6 +70,17 @@ def test_scoring_keeps_its_first_model_and_equals_one_batch(spark, awkward, tmp_
     assert_same_rows(streamed.collect(), expected)
 
 
+def test_streamed_probabilities_follow_from_the_reported_coefficients(spark, awkward):
+    tables = PumpTables(spark, awkward)
+    reported = frame(logistic_coefficients(spark, awkward))
+    weights = reported.pivot(index="feature_index", columns="status_group", values="coefficient").to_numpy()
+    preparation = Pipeline(stages=for_linear_models(standardise=True)).fit(tables.labelled())
+    features = dict(preparation.transform(tables.reports).select("report_id", "features").collect())
+    streamed = frame(reports.stream_scoring(spark, awkward))
+    odds = np.exp(np.array([[1, *features[report_id]] for report_id in streamed.report_id]) @ weights)
+    np.testing.assert_allclose(streamed.filter(regex="^p_"), odds / odds.sum(axis=1, keepdims=True), atol=1e-9)
+
+
 def test_streamed_predictions_beat_the_baseline(spark, small):
     scored = frame(reports.stream_scoring(spark, small)).dropna().sort_values("report_id").groupby("id").last()
     baseline = scored.status_group.value_counts(normalize=True).max()

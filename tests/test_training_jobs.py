@@ -5,6 +5,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests import made_up
 from tests.compare import assert_same_rows, duck, frame, stated
@@ -57,6 +58,18 @@ def test_submissions_beat_the_baseline_on_the_shared_split(result, baseline, mod
     assert predictions.is_test.sum() == len(result("predict_status"))
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, small, result, monkeypatch):
+    expected = result("forest_submission").set_index(["is_test", "id"]).sort_index()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    found = frame(submissions.forest_submission(spark, small)).set_index(["is_test", "id"]).sort_index()
+    pd.testing.assert_frame_equal(found, expected, check_exact=True)
+
+
+def test_a_large_delivery_of_csv_files_gives_a_model_that_beats_the_baseline(spark, large):
+    row = submissions.csv_to_submission(spark, large).first()
+    assert row.n_train > 5000 and row.validation_accuracy > row.baseline + 0.12
+
+
 def test_logistic_probabilities_are_calibrated_on_train_rows(result):
     train = result("logistic_submission").query("split == 'train'")
     shares = train.status_group.value_counts(normalize=True)[CLASSES]
@@ -163,6 +176,11 @@ def test_on_location_alone_only_the_tree_beats_the_baseline(result, baseline):
     assert scores.validation_accuracy["location_tree"] > baseline + 0.02
 
 
+def test_with_many_pumps_the_location_tree_leads_by_five_points(spark, large):
+    tree = JOBS["location_model_comparison"](spark, large).where("model = 'location_tree'").first()
+    assert tree.validation_accuracy > tree.baseline + 0.05
+
+
 def test_the_logistic_surface_is_that_of_the_exact_minimum(result, small):
     pumps = stated(wrangle_basic, small).query("not is_test").merge(duck(small).sql("FROM pump_labels").df())
     places = pumps[["longitude", "latitude"]]
@@ -202,6 +220,17 @@ def test_surfaces_sharpen_with_depth(result):
     assert result("location_tree_surface").probability.std() > 5 * result("location_logistic_surface").probability.std()
 
 
+def test_functional_pumps_lie_near_higher_points_of_the_surface(result, small):
+    layout = {"index": "longitude", "columns": "latitude", "values": "probability"}
+    grid = result("depth_sweep_surfaces").query("max_depth == 16").pivot(**layout)
+    assert grid.equals(result("location_tree_surface").pivot(**layout))
+
+    pumps = stated(wrangle_basic, small).query("not is_test").merge(duck(small).sql("FROM pump_labels").df())
+    nearest = [axis.get_indexer(pumps[axis.name].fillna(pumps[axis.name].mean()), "nearest") for axis in grid.axes]
+    probabilities, functional = grid.to_numpy()[tuple(nearest)], pumps.status_group == "functional"
+    assert probabilities[functional].mean() > probabilities[~functional].mean() + 0.05
+
+
 def test_flow_matters_most_to_the_forest(result, baseline):
     ranked = result("forest_permutation_importance")
     assert_ranked(ranked, "importance", "feature")
@@ -252,6 +281,58 @@ def test_a_saved_model_scores_raw_rows_on_its_own(spark, small, tmp_path):
     assert (alone.prediction == "not working").mean() > 0.8
 
 
+def test_a_saved_tree_is_explained_by_the_pumps_that_reach_its_nodes(spark, tiny, tmp_path):
+    nodes = {row.node: row for row in serving.saved_model_explanation(spark, tiny, str(tmp_path)).collect()}
+    tables, outputs = PumpTables(spark, tiny), Outputs(spark, str(tmp_path))
+    model = outputs.model().load()
+
+    def reached(rows, path=""):
+        node = nodes[path or "root"]
+        yield node, rows
+        if node.feature is not None:
+            right = rows[node.feature].astype(float) > node.threshold
+            yield from reached(rows[~right], path + "L")
+            yield from reached(rows[right], path + "R")
+
+    def impurity(node):
+        return node.n_rows * (1 - sum(node[share] ** 2 for share in SHARES))
+
+    gains = pd.Series(0.0, MODEL_FEATURES)
+    for node, pumps in reached(frame(model.transform(tables.labelled()))):
+        assert (node.n_rows, node.p_functional) == (len(pumps), (pumps.status_group == "functional").mean())
+        if node.feature is None:
+            assert (np.stack(pumps.probabilities) == [node[share] for share in SHARES]).all()
+        else:
+            children = [nodes[node.node.removeprefix("root") + side] for side in "LR"]
+            gains[node.feature] += impurity(node) - sum(map(impurity, children))
+    features = frame(outputs.table("features").read()).set_index("feature").loc[MODEL_FEATURES]
+    np.testing.assert_allclose(features.impurity_importance, gains / gains.sum(), atol=1e-9)
+
+    root = nodes["root"]
+    judged = frame(model.transform(tables.reports.dropna(subset="status_group").dropDuplicates(["report_id"])))
+    swapped = judged.drop(columns=root.feature).merge(judged[root.feature], how="cross")
+    leaves = [(node, rows) for node, rows in reached(swapped) if node.feature is None]
+    hits = sum((rows.status_group == CLASSES[np.argmax([node[s] for s in SHARES])]).sum() for node, rows in leaves)
+    expected_loss = (judged.prediction == judged.status_group).mean() - hits / len(swapped)
+    assert root.permutation_importance == pytest.approx(expected_loss, abs=1.5 / len(judged) ** 0.5)
+    assert root.impurity_importance == features.impurity_importance[root.feature]
+
+
+def test_tuning_reproduces_the_single_jobs_under_the_same_settings(spark, tiny):
+    options = {"min_importances": (0.01, 1.0), "max_depths": (2,), "learning_rates": (0.1, 0.9), "max_rounds": 3}
+    tried = frame(JOBS["ensemble_tuning"](spark, tiny, **options)).set_index("candidate").sort_index()
+    assert tried.model.tolist() == ["forest", "forest", "boosting", "boosting"] and not len(tried.features[2])
+    assert tried.index[tried.is_best].tolist() == [tried.validation_accuracy.idxmax()]
+
+    selected = frame(JOBS["forest_feature_selection"](spark, tiny, min_importance=0.01))
+    assert selected.keep_positive.equals(selected.importance > 0.01)
+    assert tried.features[1].tolist() == sorted(selected.feature[selected.keep_positive])
+    assert tried.validation_accuracy[1] == selected.accuracy_positive[0]
+    curve = frame(JOBS["boosting_curve"](spark, tiny, max_rounds=3, max_depth=2, learning_rate=0.9))
+    assert tried.train_errors[4].tolist() == curve.train_error.tolist() != tried.train_errors[3].tolist()
+    assert tried.validation_accuracy[4] == pytest.approx(1 - curve.validation_error.min())
+
+
 def test_a_restart_from_csv_reuses_finished_stages(spark, awkward, tiny, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -1,4 +1,4 @@
-"""The command line: list, describe and run jobs, import CSV files, or score pumps with a saved model."""
+"""The command line: list, describe and run jobs, import CSV files, or score with or explain a saved model."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcast.jobs import JOBS, TOPICS, options_of
 from wellcast.plans.ingest.delivery import LAYOUTS, import_csv_files
-from wellcast.plans.training.serving import score_with_saved_model
+from wellcast.plans.training.serving import explain_saved_model, score_with_saved_model
+from wellcast.schema import KEY
 from wellcast.session import build_session
 from wellcast.sources.outputs import Outputs
 from wellcast.streaming.sinks import CATCH_UP, Pace
@@ -56,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="the 'model' folder of an earlier run")
     score.add_argument("--pumps", required=True, help="a Parquet table of raw pump records")
     score.set_defaults(command=_score)
+
+    explain = commands.add_parser("explain", parents=[common], help="store the 'nodes' and 'features' of a saved model")
+    explain.add_argument("--model", required=True, help="the 'model' folder of a tree or forest on coded features")
+    explain.add_argument("--judged", required=True, help="a Parquet table of raw pump records with their status")
+    explain.add_argument("--key", default=KEY, help="the column that tells those records apart")
+    explain.set_defaults(command=_explain)
     return parser
 
 
@@ -70,20 +77,29 @@ def _describe(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     print(_plain_doc(job), end="\n\n")
     for name, default in options_of(job).items():
-        print(f"  --set {name}={default}")
+        print(f"  --set {name}={_spelled(default)}")
 
 
 def _plain_doc(job: Callable) -> str:
     return re.sub(r":func:|`", "", inspect.getdoc(job))
 
 
+def _spelled(value: object) -> str:
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
+
+
+def _like(default: object, text: str) -> object:
+    """A text as a value of the default's type. Commas separate the items of a list."""
+    return tuple(map(type(default[0]), text.split(","))) if isinstance(default, tuple) else type(default)(text)
+
+
 def _tuning(job: Callable, assignments: Sequence[str]) -> dict:
     """``NAME=VALUE`` texts as keyword arguments, each of the type of its default."""
     defaults = options_of(job)
     try:
-        return {name: type(defaults[name])(value) for name, value in (text.split("=", 1) for text in assignments)}
+        return {name: _like(defaults[name], value) for name, value in (text.split("=", 1) for text in assignments)}
     except (KeyError, ValueError):
-        known = ", ".join(f"{name}={default}" for name, default in defaults.items())
+        known = ", ".join(f"{name}={_spelled(default)}" for name, default in defaults.items())
         raise SystemExit(f"the options of {job.__name__} are: {known or 'none'}") from None
 
 
@@ -117,6 +133,13 @@ def _score(options: argparse.Namespace) -> None:
     _store(score_with_saved_model(spark, options.model, spark.read.parquet(options.pumps)), options.output)
 
 
+def _explain(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    explained = explain_saved_model(spark, options.model, spark.read.parquet(options.judged), options.key)
+    for name, table in explained._asdict().items():
+        Outputs(spark, options.output).table(name).replace(table).show()
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
 

@@ -8,7 +8,7 @@ from types import ModuleType
 
 from wellcast.plans.cleaning import records
 from wellcast.plans.features import encoding
-from wellcast.plans.ingest import delivery, labelling, revisits
+from wellcast.plans.ingest import delivery, field_files, labelling, revisits
 from wellcast.plans.profiling import columns, places, status
 from wellcast.plans.scoring import diagnostics, predictions
 from wellcast.plans.training import (
@@ -20,6 +20,7 @@ from wellcast.plans.training import (
     single_trees,
     study,
     submissions,
+    tuning,
 )
 from wellcast.streaming import monitors, reports, upserts
 
@@ -35,18 +36,20 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 TOPICS = {
-    "ingest": _jobs_in(delivery, labelling, revisits),
+    "ingest": _jobs_in(delivery, field_files, labelling, revisits),
     "cleaning": _jobs_in(records),
     "profiling": _jobs_in(columns, status, places),
     "features": _jobs_in(encoding),
     "scoring": _jobs_in(predictions, diagnostics),
-    "training": _jobs_in(submissions, linear, single_trees, location, selection, early_stopping, serving, study),
+    "training": _jobs_in(
+        submissions, linear, single_trees, location, selection, early_stopping, tuning, serving, study
+    ),
     "streaming": _jobs_in(reports, monitors, upserts),
 }
 JOBS = {name: job for jobs in TOPICS.values() for name, job in jobs.items()}
 
 
-def options_of(job: Callable) -> dict[str, int | float | str]:
-    """The numbers and names that a job can be tuned with, and their defaults."""
+def options_of(job: Callable) -> dict[str, int | float | str | tuple]:
+    """The numbers, names and lists of them that a job can be tuned with, and their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: default for name, default in defaults.items() if type(default) in (int, float, str)}
+    return {name: default for name, default in defaults.items() if type(default) in (int, float, str, tuple)}

@@ -1,17 +1,16 @@
-"""Logistic, tree and forest classifiers that take class names and give class names.
+"""What all classifiers share, and the linear ones. They take class names and give class names.
 
-MLlib does the fitting. Each ``fit`` returns a ``PipelineModel`` that adds ``probabilities`` (an
-array in the order of ``classes``) and ``prediction`` (the most probable class, ties to the earlier).
+Each ``fit`` returns a model that adds ``probabilities`` (an array in the order of ``classes``)
+and ``prediction`` (the most probable class, ties to the earlier).
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import TypeVar
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -28,9 +27,6 @@ _VECTOR, _LABEL = "_vector", "_label"
 _OUTPUTS = {"rawPredictionCol": "_raw", "probabilityCol": "_probability", "predictionCol": "_class"}
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": _LABEL, **_OUTPUTS}
 
-# Room for the split statistics of one pass. With less, a deep level takes several passes over the rows.
-_SPLIT_STATISTICS_MB = 512
-
 _S = TypeVar("_S")
 
 
@@ -50,6 +46,22 @@ def find_stage(model: PipelineModel, kind: type[_S]) -> _S:
     raise LookupError(f"the model has no {kind.__name__}")
 
 
+def feature_values(dataset: DataFrame, columns: Sequence[str]) -> Column:
+    """The features as one array of doubles: the plain columns first, then the elements of arrays.
+
+    A single vector column may stand for all. A column left null by filling counts as the constant 0.
+    """
+    if _is_one_vector(dataset, columns):
+        return vector_to_array(named(columns[0]))
+    arrays = [name for name in columns if isinstance(dataset.schema[name].dataType, ArrayType)]
+    numbers = [F.coalesce(as_number(name), F.lit(0.0)) for name in columns if name not in arrays]
+    return F.concat(F.array(*numbers).cast("array<double>"), *map(named, arrays))
+
+
+def _is_one_vector(dataset: DataFrame, columns: Sequence[str]) -> bool:
+    return [dataset.schema[name].dataType for name in columns] == [VectorUDT()]
+
+
 class Classifier(Stage, Estimator):
     """The settings that all classifiers share."""
 
@@ -59,21 +71,14 @@ class Classifier(Stage, Estimator):
 
 
 class FeatureVector(Stage, Transformer):
-    """Gathers features into the vector MLlib reads. A column left null by filling counts as the constant 0."""
+    """Gathers features into the vector MLlib reads."""
 
     inputCols = Setting("numeric or boolean feature columns and arrays of features, or a single vector")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if [dataset.schema[name].dataType for name in self["inputCols"]] == [VectorUDT()]:
+        if _is_one_vector(dataset, self["inputCols"]):
             return dataset.withColumn(_VECTOR, named(self["inputCols"][0]))
-        return dataset.withColumn(_VECTOR, array_to_vector(self.values(dataset)))
-
-    def values(self, dataset: DataFrame) -> Column:
-        """The features as one array of doubles: the plain columns first, then the elements of arrays."""
-        arrays = [name for name in self["inputCols"] if isinstance(dataset.schema[name].dataType, ArrayType)]
-        zero = F.lit(0.0)
-        numbers = [F.coalesce(as_number(name), zero) for name in self["inputCols"] if name not in arrays]
-        return F.concat(F.array(*numbers).cast("array<double>"), *map(named, arrays))
+        return dataset.withColumn(_VECTOR, array_to_vector(feature_values(dataset, self["inputCols"])))
 
 
 class ClassNames(Stage, Transformer):
@@ -87,35 +92,23 @@ class ClassNames(Stage, Transformer):
         return predicted.drop(_VECTOR, *_OUTPUTS.values())
 
 
-class _FittedByMLlib(Classifier):
-    """MLlib reads its rows several times and sends their whole lineage along with every iteration.
-
-    A checkpoint prepares them once, keeps tasks small, and is all that a lost executor falls back on.
-    """
-
-    checkpointRows = Setting("whether to checkpoint the feature vectors; of no use if they are cheap to make", True)
+class Logistic(Classifier):
+    """Multinomial logistic regression that minimises summed log loss plus half the squared coefficients."""
 
-    @abstractmethod
-    def _train(self, rows: DataFrame) -> Transformer:
-        """Fit the MLlib model on rows of feature vector and class index."""
+    standardise = Setting("whether the penalty applies to coefficients of standardised features", True)
+    maxIter = Setting("the most iterations of the solver", 1000)
+    tol = Setting("the relative change of the objective at which the solver stops", 1e-6)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         vectors = FeatureVector(inputCols=self["inputCols"])
         # Declaring the classes saves MLlib a pass, and keeps a class that training happens to lack.
         declared = {"ml_attr": {"type": "nominal", "vals": list(self["classes"])}}
         label = class_index(named(self["labelCol"]), self["classes"]).cast("double").alias(_LABEL, metadata=declared)
-        rows = vectors.transform(dataset).select(_VECTOR, label)
-        model = self._train(checkpoint(rows) if self["checkpointRows"] else rows)
+        # MLlib sends the rows' whole lineage along with every iteration. A checkpoint prepares them once,
+        # keeps tasks small, and is all that a lost executor falls back on.
+        model = self._train(checkpoint(vectors.transform(dataset).select(_VECTOR, label)))
         return PipelineModel([vectors, model, ClassNames(classes=self["classes"])])
 
-
-class Logistic(_FittedByMLlib):
-    """Multinomial logistic regression that minimises summed log loss plus half the squared coefficients."""
-
-    standardise = Setting("whether the penalty applies to coefficients of standardised features", True)
-    maxIter = Setting("the most iterations of the solver", 1000)
-    tol = Setting("the relative change of the objective at which the solver stops", 1e-6)
-
     def _train(self, rows: DataFrame) -> Transformer:
         n_rows = rows.count()
         if n_rows == 0:
@@ -133,47 +126,6 @@ class Logistic(_FittedByMLlib):
         ).fit(rows.coalesce(quick_task_count(rows.sparkSession, n_rows)))
 
 
-class Tree(_FittedByMLlib):
-    """One Gini tree. MLlib merges sibling leaves that predict the same class."""
-
-    maxDepth = Setting("the depth limit; MLlib allows 30 at most", 30)
-    minLeafRows = Setting("the fewest training rows in a leaf", 1)
-    maxBins = Setting("the most candidate thresholds per feature", 64)
-    seed = Setting("the seed of the sample that thresholds are chosen from", 42)
-
-    def _train(self, rows: DataFrame) -> Transformer:
-        return DecisionTreeClassifier(
-            maxDepth=self["maxDepth"],
-            minInstancesPerNode=self["minLeafRows"],
-            maxBins=self["maxBins"],
-            seed=self["seed"],
-            maxMemoryInMB=_SPLIT_STATISTICS_MB,
-            **_COLUMNS,
-        ).fit(rows)
-
-
-class Forest(_FittedByMLlib):
-    """Gini trees on bootstrap samples, each split choosing among the square root of the features."""
-
-    numTrees = Setting("the number of trees", 100)
-    maxDepth = Setting("the depth limit, which bounds the model's size whatever the number of rows", 10)
-    maxBins = Setting("the most candidate thresholds per feature", 32)
-    seed = Setting("the seed of the samples of rows and features", 42)
-
-    def _train(self, rows: DataFrame) -> Transformer:
-        return RandomForestClassifier(
-            numTrees=self["numTrees"],
-            featureSubsetStrategy="sqrt",
-            # Rows remember their nodes, so the growing forest is not sent out and walked at every level.
-            cacheNodeIds=True,
-            maxDepth=self["maxDepth"],
-            maxBins=self["maxBins"],
-            seed=self["seed"],
-            maxMemoryInMB=_SPLIT_STATISTICS_MB,
-            **_COLUMNS,
-        ).fit(rows)
-
-
 class Majority(Classifier):
     """The baseline that any model must beat: every row gets the training class shares."""
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import as_category, quoted
 from wellcast.ml.indicators import count_categories, look_up
-from wellcast.ml.stage import Setting, Stage
+from wellcast.ml.stage import ModelWithTable, Setting, Stage
 from wellcast.operators.joins import salted_lookup
 from wellcast.operators.ranking import number_rows
 from wellcast.sources.storage import checkpoint
@@ -56,7 +55,7 @@ class OrdinalEncoder(Stage, Estimator):
         return OrdinalModel(dictionary, columns=columns, keyCol=self["keyCol"], broadcastBytes=self["broadcastBytes"])
 
 
-class OrdinalModel(Stage, Model):
+class OrdinalModel(ModelWithTable):
     """Replaces values by bigint codes, choosing for each column by the measured size of its dictionary.
 
     A short list of values is looked up in place. A dictionary of up to ``broadcastBytes`` is
@@ -67,16 +66,7 @@ class OrdinalModel(Stage, Model):
     keyCol = Setting("the column whose hash scatters rows for a salted join")
     broadcastBytes = Setting("the largest dictionary of one column that is sent to every executor")
 
-    def __init__(self, dictionary: DataFrame | None = None, **settings):
-        super().__init__(**settings)
-        self.dictionary = dictionary
-
-    def write(self) -> DefaultParamsWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _Reader(cls)
+    table_name = "dictionary"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns = self["columns"]
@@ -95,20 +85,7 @@ class OrdinalModel(Stage, Model):
         return coded.selectExpr(*[f"{codes.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns])
 
     def _join_codes(self, df: DataFrame, source: DataFrame, name: str, output: str) -> DataFrame:
-        entries = self.dictionary.where(F.col("column_name") == name).select("category", "code").toDF(name, output)
+        entries = self.table.where(F.col("column_name") == name).select("category", "code").toDF(name, output)
         if self["columns"][name]["size"] <= self["broadcastBytes"]:
             return df.join(F.broadcast(entries), name, "left")
         return salted_lookup(df, source, entries, name, self["keyCol"])
-
-
-class _Writer(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.dictionary.write.parquet(f"{path}/dictionary")
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> OrdinalModel:
-        model = super().load(path)
-        model.dictionary = self.sparkSession.read.parquet(f"{path}/dictionary")
-        return model

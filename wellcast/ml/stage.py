@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from typing import Any
 
+from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import DataFrame
 
 # Every fitted classifier adds these two columns: an array in class order, and a class name.
 PROBABILITIES = "probabilities"
@@ -35,3 +37,33 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
+
+
+class ModelWithTable(Stage, Model):
+    """A model part of which grows with the data. That part stays a ``table``, and is saved beside the settings."""
+
+    table_name = "table"
+
+    def __init__(self, table: DataFrame | None = None, **settings: Any):
+        super().__init__(**settings)
+        self.table = table
+
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/{self.instance.table_name}")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> ModelWithTable:
+        model = super().load(path)
+        model.table = self.sparkSession.read.parquet(f"{path}/{model.table_name}")
+        return model

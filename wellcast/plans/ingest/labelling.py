@@ -9,7 +9,7 @@ from wellcast.functions.values import constant
 from wellcast.operators.frames import collect_bounded, shapes
 from wellcast.operators.joins import natural_join
 from wellcast.operators.keys import audit_keys
-from wellcast.operators.split import TEST, TRAIN, VALIDATION, split_sizes, validation_rows
+from wellcast.operators.split import SPLIT, TEST, TRAIN, VALIDATION, validation_rows
 from wellcast.plans.datasets import split_pumps
 from wellcast.schema import CLASSES, KEY, LABEL
 from wellcast.sources.pump_tables import PumpTables
@@ -63,6 +63,6 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the train, validation and test sets: the first check that loading and splitting worked."""
     tables = PumpTables(spark, data_dir)
     labelled = tables.labelled()
-    totals = split_sizes(labelled, LABEL).agg(F.sum("n_train").alias(TRAIN), F.sum("n_validation").alias(VALIDATION))
-    sides = totals.fillna(0).unpivot([], [TRAIN, VALIDATION], "dataset", "n_rows")
+    totals = split_pumps(labelled).agg(*[F.count_if(F.col(SPLIT) == side).alias(side) for side in (TRAIN, VALIDATION)])
+    sides = totals.unpivot([], [TRAIN, VALIDATION], "dataset", "n_rows")
     return sides.withColumn("n_columns", F.lit(len(labelled.columns))).unionByName(shapes({TEST: tables.test}))

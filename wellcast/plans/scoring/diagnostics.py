@@ -71,13 +71,12 @@ def column_shuffle(spark: SparkSession, data_dir: str, column: str = "quantity",
 def stated_model_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
     """The accuracy that the scorecard loses on labelled pumps when each used column is shuffled.
 
-    ``importance`` is the mean loss over the repeats. It is exactly 0 for the columns that the scorecard
-    does not read.
+    ``importance`` is the mean loss over the repeats. Every column is shuffled and rescored, so those that the
+    scorecard does not read are found to lose exactly 0.
     """
     tables = PumpTables(spark, data_dir)
-    pumps, model = tables.labelled(SCORECARD_INPUTS), age_and_flow_scorecard(tables.features)
-    ignored = set(USED) - set(SCORECARD_INPUTS)
-    ranked = permutation_importance(pumps, model, USED, KEY, LABEL, repeats, SEED, ignored)
+    pumps, model = tables.labelled(USED), age_and_flow_scorecard(tables.features)
+    ranked = permutation_importance(pumps, model, USED, KEY, LABEL, repeats, SEED)
     return ranked.drop("n_rows", "losses")
 
 

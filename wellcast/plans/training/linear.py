@@ -12,9 +12,6 @@ from wellcast.plans.training import recipes
 from wellcast.schema import FUNCTIONAL, LABEL, USED
 from wellcast.sources.pump_tables import PumpTables
 
-# Predictions settle long before the coefficients of rare categories do, so these jobs iterate further.
-_TOLERANCE = 1e-10
-
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class's coefficient for every standardised feature, with the objective that fitting reached.
@@ -22,7 +19,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted on all labelled pumps. A class's intercept has ``feature_index`` -1.
     """
     with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
-        model = recipes.logistic(tol=_TOLERANCE).fit(pumps)
+        model = recipes.converged_logistic().fit(pumps)
         objective = penalised_log_loss(model, pumps, LABEL)
     return coefficient_table(spark, model, LABEL).withColumn("objective", F.lit(objective))
 
@@ -34,7 +31,7 @@ def top_bottom_coefficients(spark: SparkSession, data_dir: str, per_side: int =
     nearest 0.
     """
     with labelled_for_fitting(PumpTables(spark, data_dir), USED) as pumps:
-        coefficients = coefficient_table(spark, recipes.logistic(tol=_TOLERANCE).fit(pumps), LABEL)
+        coefficients = coefficient_table(spark, recipes.converged_logistic().fit(pumps), LABEL)
     functional = coefficients.where((F.col(LABEL) == FUNCTIONAL) & (F.col("feature_index") != INTERCEPT_INDEX))
     ends = top_and_bottom(functional, per_side, "coefficient", tie_break="feature_index")
     return ends.select("side", "rank", "feature_index", "column_name", "category", "coefficient")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.ml.classifiers import find_stage
 from wellcast.ml.evaluation import SCORES_SCHEMA
+from wellcast.ml.gini import TreeModel
 from wellcast.ml.stage import PROBABILITIES
 from wellcast.ml.surfaces import feature_grid, score_grid
-from wellcast.ml.trees import FittedTree
+from wellcast.ml.trees import accuracy_by_depth, at_depths, describe_nodes
 from wellcast.operators.frames import in_parallel, pinned, small_table
 from wellcast.operators.ranking import rank_summary
 from wellcast.plans.datasets import labelled_for_fitting, split_for_fitting
@@ -54,10 +55,9 @@ def location_tree_surface(spark: SparkSession, data_dir: str, max_depth: int = 1
 
 def depth_sweep_surfaces(spark: SparkSession, data_dir: str, max_depth: int = 20, grid_size: int = 100) -> DataFrame:
     """How a tree's probability of ``functional`` over the map sharpens as its depth limit grows from 1."""
-    grid, model = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree(max_depth), grid_size)
-    tree = FittedTree(spark, model)
+    grid, tree = _grid_and_classifier(PumpTables(spark, data_dir), recipes.location_tree(max_depth), grid_size)
     probability = F.col(PROBABILITIES)[_FUNCTIONAL].alias("probability")
-    return tree.at_depths(tree.route(grid), range(1, max_depth + 1)).select("max_depth", *grid.columns, probability)
+    return at_depths(tree, grid, grid.columns, range(1, max_depth + 1)).select("max_depth", *grid.columns, probability)
 
 
 def tree_depth_sweep(
@@ -70,27 +70,26 @@ def tree_depth_sweep(
     """
     depths = range(1, max_depth + 1)
     with split_for_fitting(PumpTables(spark, data_dir), COORDINATES) as pumps:
-        preparation, model = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max_depth), pumps))
-        tree = FittedTree(spark, model)
-        sweep = pinned(tree.accuracy_by_depth(preparation.transform(pumps), LABEL, depths))
+        preparation, tree = recipes.take_apart(recipes.fit_on_split(recipes.location_tree(max_depth), pumps))
+        sweep = pinned(accuracy_by_depth(tree, preparation.transform(pumps), LABEL, depths))
     Outputs(spark, output_dir).table("nodes").replace(_top_nodes(tree, depths))
     ranked = rank_summary(sweep, [F.desc("validation_accuracy"), "max_depth"])
     return ranked.withColumn("is_best", F.col("rank") == 1).drop("rank")
 
 
-def _top_nodes(tree: FittedTree, depths: range) -> DataFrame:
+def _top_nodes(tree: TreeModel, depths: range) -> DataFrame:
     """The top levels of the tree under each depth limit; limits beyond the shown depth share theirs."""
     views = [
-        tree.top_levels(shown).withColumn(
+        describe_nodes(tree, shown).withColumn(
             "max_depth", F.explode(F.lit([depth for depth in depths if min(depth, _SHOWN_DEPTH) == shown]))
         )
         for shown in depths[:_SHOWN_DEPTH]
     ]
     rule = F.concat(F.get(F.lit(COORDINATES), "feature_index"), F.lit(" <= "), F.col("threshold").cast("string"))
-    return reduce(DataFrame.unionByName, views).withColumn("rule", rule).drop("feature_index")
+    return reduce(DataFrame.unionByName, views).withColumn("rule", rule).drop("tree", "feature_index")
 
 
-def _grid_and_classifier(tables: PumpTables, recipe: Pipeline, grid_size: int) -> tuple[DataFrame, PipelineModel]:
+def _grid_and_classifier(tables: PumpTables, recipe: Pipeline, grid_size: int) -> tuple[DataFrame, Transformer]:
     """A grid over the filled coordinates of all labelled pumps, and the classifier fitted on them."""
     with labelled_for_fitting(tables, COORDINATES) as pumps:
         preparation, classifier = recipes.take_apart(recipe.fit(pumps))

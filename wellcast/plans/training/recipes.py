@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellcast.functions.dates import ISO_DATE
 from wellcast.ml.boosting import BoostedTrees
-from wellcast.ml.classifiers import Forest, Logistic, Majority, Tree
+from wellcast.ml.classifiers import Logistic, Majority
 from wellcast.ml.design import FEATURES
 from wellcast.ml.evaluation import Scores, measure
+from wellcast.ml.gini import Forest, Tree
 from wellcast.operators.split import SPLIT, TRAIN, VALIDATION, rows_of
 from wellcast.plans.cleaning.rules import MODEL_FEATURES
 from wellcast.plans.features import preparations
-from wellcast.schema import CLASSES, COORDINATES, LABEL, SEED
+from wellcast.schema import CLASSES, COORDINATES, KEY, LABEL, SEED
 
 TARGET = {"labelCol": LABEL, "classes": CLASSES}
 
@@ -32,28 +34,33 @@ def logistic(**settings) -> Pipeline:
     return Pipeline(stages=[*preparations.for_linear_models(standardise=False), classifier])
 
 
+def converged_logistic() -> Pipeline:
+    """Predicted classes settle long before the coefficients of rare categories do, so this one iterates further."""
+    return logistic(tol=1e-10)
+
+
 def tree(min_leaf_rows: int = 1, **settings) -> Pipeline:
     """One tree on the linear model's features, unscaled."""
-    classifier = Tree(inputCols=[FEATURES], minLeafRows=min_leaf_rows, seed=SEED, **TARGET, **settings)
+    classifier = Tree(inputCols=[FEATURES], minLeafRows=min_leaf_rows, **TARGET, **settings)
     return Pipeline(stages=[*preparations.for_linear_models(standardise=False), classifier])
 
 
-def coded_tree(max_depth: int) -> Pipeline:
+def coded_tree(max_depth: int | None = None) -> Pipeline:
     """One tree of at least 20 rows per leaf on the ensembles' features."""
-    classifier = Tree(inputCols=MODEL_FEATURES, minLeafRows=20, maxDepth=max_depth, seed=SEED, **TARGET)
+    classifier = Tree(inputCols=MODEL_FEATURES, minLeafRows=20, maxDepth=max_depth, **TARGET)
     return Pipeline(stages=[*preparations.for_ensembles("median"), classifier])
 
 
-def forest(fill: str, features: Sequence[str] = MODEL_FEATURES, **settings) -> Pipeline:
+def forest(fill: str, features: Sequence[str] = MODEL_FEATURES, date_pattern: str = ISO_DATE, **settings) -> Pipeline:
     """A random forest on coded categories and on numbers filled with their ``mean`` or ``median``."""
-    classifier = Forest(inputCols=list(features), seed=SEED, **TARGET, **settings)
-    return Pipeline(stages=[*preparations.for_ensembles(fill, features), classifier])
+    classifier = Forest(inputCols=list(features), keyCol=KEY, seed=SEED, **TARGET, **settings)
+    return Pipeline(stages=[*preparations.for_ensembles(fill, features, date_pattern), classifier])
 
 
-def boosting(max_depth: int = 4, **settings) -> Pipeline:
-    """A hundred rounds of shallow trees: every level costs a pass over the rows, and deeper ones gain little."""
-    classifier = BoostedTrees(inputCols=MODEL_FEATURES, maxDepth=max_depth, **TARGET, **settings)
-    return Pipeline(stages=[*preparations.for_ensembles(fill=None), classifier])
+def boosting(date_pattern: str = ISO_DATE, **settings) -> Pipeline:
+    """Boosted trees on coded categories and on numbers that may be missing."""
+    classifier = BoostedTrees(inputCols=MODEL_FEATURES, **TARGET, **settings)
+    return Pipeline(stages=[*preparations.for_ensembles(fill=None, date_pattern=date_pattern), classifier])
 
 
 def early_stopped_boosting(**settings) -> Pipeline:
@@ -69,8 +76,7 @@ def location_logistic() -> Pipeline:
 
 
 def location_tree(max_depth: int = 16) -> Pipeline:
-    """With only two features to split on, the tree gets finer thresholds."""
-    classifier = Tree(inputCols=COORDINATES, maxDepth=max_depth, maxBins=256, seed=SEED, **TARGET)
+    classifier = Tree(inputCols=COORDINATES, maxDepth=max_depth, **TARGET)
     return Pipeline(stages=[*preparations.for_location(), classifier])
 
 
@@ -93,6 +99,6 @@ def fit_and_measure(recipe: Pipeline, pumps: DataFrame) -> Scores:
     return measure(fit_on_split(recipe, pumps).transform(pumps), LABEL)
 
 
-def take_apart(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
+def take_apart(model: PipelineModel) -> tuple[PipelineModel, Transformer]:
     """A fitted recipe's preparation, and its classifier, which takes prepared rows."""
     return PipelineModel(model.stages[:-1]), model.stages[-1]

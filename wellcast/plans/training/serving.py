@@ -1,25 +1,44 @@
-"""Saving a fitted chain, and scoring with it later without the training data."""
+"""Saving a fitted chain, and later scoring with it or explaining it without the training data."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.classes import class_column, per_class
+from wellcast.functions.values import constant
+from wellcast.ml.design import FEATURES
+from wellcast.ml.gini import TreeModel
+from wellcast.ml.importance import impurity_importance, tree_permutation_importance
 from wellcast.ml.stage import PREDICTION, PROBABILITIES
+from wellcast.ml.trees import describe_nodes
+from wellcast.operators.ranking import rank_summary
 from wellcast.plans.datasets import labelled_for_fitting
 from wellcast.plans.training import recipes
-from wellcast.schema import CLASSES, FUNCTIONAL, KEY, USED
+from wellcast.schema import CLASSES, FUNCTIONAL, KEY, LABEL, SEED, USED
 from wellcast.sources.outputs import ModelStore, Outputs
 from wellcast.sources.pump_tables import PumpTables
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a chain on all labelled pumps, save it as ``model``, and score test pumps with it and its loaded copy."""
+class Explanation(NamedTuple):
+    """A model's ``nodes``, with the importances of the feature each tests, and all its ``features`` ranked."""
+
+    nodes: DataFrame
+    features: DataFrame
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 0
+) -> DataFrame:
+    """Fit a chain on all labelled pumps, save it as ``model``, and score test pumps with it and its loaded copy.
+
+    Its tree has at least 20 rows per leaf, and no depth limit unless ``max_depth`` is above 0.
+    """
     tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
-    with labelled_for_fitting(tables, USED) as pumps:
-        model = recipes.coded_tree(max_depth=10).fit(pumps)
-    outputs.model().save(model)
+    model = _fit_and_save(tables, outputs, max_depth)
 
     compared = [PREDICTION, class_column("p", FUNCTIONAL)]
     loaded = score_with_saved_model(spark, outputs.path("model"), tables.test)
@@ -27,10 +46,60 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     return _flat(model.transform(tables.test)).join(renamed, KEY)
 
 
+def saved_model_explanation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 0
+) -> DataFrame:
+    """Save the chain of :func:`saved_model_scoring`, and explain every node of its loaded copy without refitting.
+
+    Features are shuffled across the distinct later reports that have a status. Their ranking is stored as ``features``.
+    """
+    tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
+    _fit_and_save(tables, outputs, max_depth)
+    explained = explain_saved_model(spark, outputs.path("model"), tables.reports, key="report_id")
+    outputs.table("features").replace(explained.features)
+    return explained.nodes.drop("tree", "row_share", "majority_class")
+
+
+def explain_saved_model(
+    spark: SparkSession, model_dir: str, judged: DataFrame, key: str = KEY, repeats: int = 5
+) -> Explanation:
+    """Explain a saved tree or forest on coded features, from its folder and raw records with a status alone.
+
+    ``impurity_importance`` is a feature's share of all gain. ``permutation_importance`` is the mean accuracy lost
+    when it is shuffled across the records, each ``key`` counting once; it is null if none has a status.
+    """
+    preparation, trees = recipes.take_apart(ModelStore(spark, model_dir).load())
+    if not isinstance(trees, TreeModel) or trees["inputCols"] == [FEATURES]:
+        raise ValueError(f"{model_dir} holds no tree or forest on coded features")
+    names = trees["inputCols"]
+    prepared = preparation.transform(judged.dropna(subset=LABEL)).select(key, LABEL, *names).dropDuplicates([key])
+    shares = constant(dict(zip(names, impurity_importance(trees, len(names)))), "map<string,double>")
+    importances = tree_permutation_importance(prepared, trees, key, LABEL, repeats, SEED).select(
+        "feature",
+        shares[F.col("feature")].alias("impurity_importance"),
+        F.col("importance").alias("permutation_importance"),
+        F.col("importance_std").alias("permutation_std"),
+    )
+    nodes = describe_nodes(trees).withColumn("feature_index", F.get(F.lit(names), "feature_index"))
+    nodes = nodes.withColumnRenamed("feature_index", "feature")
+    both = ["permutation_importance", "impurity_importance"]
+    return Explanation(
+        nodes.join(F.broadcast(importances), "feature", "left").select(*nodes.columns, *sorted(both)),
+        rank_summary(importances, [*map(F.desc, both), "feature"]),
+    )
+
+
 def score_with_saved_model(spark: SparkSession, model_dir: str, pumps: DataFrame) -> DataFrame:
     """Class probabilities and prediction for raw pump records, from nothing but a saved model's folder."""
     return _flat(ModelStore(spark, model_dir).load().transform(pumps))
 
 
+def _fit_and_save(tables: PumpTables, outputs: Outputs, max_depth: int) -> PipelineModel:
+    with labelled_for_fitting(tables, USED) as pumps:
+        model = recipes.coded_tree(max_depth).fit(pumps)
+    outputs.model().save(model)
+    return model
+
+
 def _flat(scored: DataFrame) -> DataFrame:
     return scored.select(KEY, *per_class("p", F.col(PROBABILITIES), CLASSES), PREDICTION)

@@ -47,6 +47,11 @@ class PumpTables:
         """A delivery of CSV files, one row per line."""
         return self._read("pump_csv_lines", schema.LINE_SCHEMA)
 
+    @cached_property
+    def csv_pieces(self) -> DataFrame:
+        """Whole CSV files of field offices, one row per piece of their text."""
+        return self._read("pump_csv_pieces", schema.PIECE_SCHEMA)
+
     @cached_property
     def reports(self) -> DataFrame:
         """Later visits to pumps, one row per arrival of a report."""
@@ -70,9 +75,9 @@ class PumpTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def sizes(self, *names: str) -> dict[str, int]:
-        """The stored bytes of some tables: a cheap way to notice that they were exchanged or have grown."""
-        return {name: Files(self.spark, self.folder).size(self.path(name)) for name in names}
+    def identities(self, *names: str) -> dict[str, str]:
+        """A digest of each table's files, by which to notice that it was exchanged, rewritten or added to."""
+        return {name: Files(self.spark, self.folder).listing_digest(self.path(name)) for name in names}
 
     def _read(self, name: str, expected: StructType) -> DataFrame:
         table = self.spark.read.parquet(self.path(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -80,6 +81,14 @@ class Files:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def listing_digest(self, path: str) -> str:
+        """A digest of the path, length and modification time of a file, or of all files under a folder."""
+        files, listing = self._system.listFiles(self._path(path), True), []
+        while files.hasNext():
+            status = files.next()
+            listing.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(listing)).encode()).hexdigest()
+
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:

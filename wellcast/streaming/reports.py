@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.classes import per_class
+from wellcast.functions.dates import ISO_DATE
 from wellcast.ml.stage import PREDICTION, PROBABILITIES
 from wellcast.plans.cleaning.rules import model_ready
 from wellcast.plans.datasets import labelled_for_fitting
@@ -18,11 +19,15 @@ from wellcast.streaming.sinks import CATCH_UP, Pace, append_rows, once_per_repor
 
 
 def stream_wrangle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    date_pattern: str = ISO_DATE,
 ) -> DataFrame:
     """Clean reports exactly as in batch and append their model features to ``cleaned_reports``."""
     reports = PumpTables(spark, data_dir).report_stream(pace.files_per_batch)
-    cleaned = once_per_report(model_ready(reports, ["report_id", KEY, LABEL]))
+    cleaned = once_per_report(model_ready(reports, ["report_id", KEY, LABEL], date_pattern))
     return append_rows(cleaned, Outputs(spark, output_dir), "cleaned_reports", pace)
 
 
@@ -31,13 +36,14 @@ def stream_scoring(
 ) -> DataFrame:
     """Predict each report with the linear classifier and append the outcome to ``report_predictions``.
 
-    The first run fits the ``model`` on all labelled pumps and saves it; restarts use that one.
+    The first run fits the ``model`` whose coefficients ``logistic_coefficients`` reports, and saves it; restarts use
+    that one.
     """
     tables, outputs = PumpTables(spark, data_dir), Outputs(spark, output_dir)
 
     def fit() -> PipelineModel:
         with labelled_for_fitting(tables, USED) as pumps:
-            return recipes.logistic().fit(pumps)
+            return recipes.converged_logistic().fit(pumps)
 
     scored = outputs.model().load_or_fit(fit).transform(tables.report_stream(pace.files_per_batch))
     predictions = scored.select("report_id", KEY, LABEL, *per_class("p", F.col(PROBABILITIES), CLASSES), PREDICTION)
