@@ -10,9 +10,9 @@ from wellcast.plans.statements import sql_for
 
 
 def duck(data_dir):
-    """A DuckDB connection with a view for each pump table in the folder."""
+    """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("pump_*.parquet"):
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection

@@ -25,7 +25,7 @@ from wellcast.plans.training import (
 from wellcast.streaming import monitors, reports, upserts
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
     """A job is a function whose first two parameters are ``spark`` and ``data_dir``."""
     return {
         name: member
@@ -36,15 +36,15 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 TOPICS = {
-    "ingest": _jobs_in(delivery, field_files, labelling, revisits),
-    "cleaning": _jobs_in(records),
-    "profiling": _jobs_in(columns, status, places),
-    "features": _jobs_in(encoding),
-    "scoring": _jobs_in(predictions, diagnostics),
-    "training": _jobs_in(
+    "ingest": jobs_in(delivery, field_files, labelling, revisits),
+    "cleaning": jobs_in(records),
+    "profiling": jobs_in(columns, status, places),
+    "features": jobs_in(encoding),
+    "scoring": jobs_in(predictions, diagnostics),
+    "training": jobs_in(
         submissions, linear, single_trees, location, selection, early_stopping, tuning, serving, study
     ),
-    "streaming": _jobs_in(reports, monitors, upserts),
+    "streaming": jobs_in(reports, monitors, upserts),
 }
 JOBS = {name: job for jobs in TOPICS.values() for name, job in jobs.items()}
 

@@ -68,7 +68,8 @@ def join_records(lines: DataFrame, file: Sequence[str], run_lines: int = 50_000)
         .agg(_joined("line_no", "\n"))
     )
     records = placed.where(~continues & ~is_continued).select(*file, "line_no", text).union(long_records)
-    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    without_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("line_text", without_end)
 
 
 def with_fields(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
