@@ -31,6 +31,9 @@ LAYOUTS = {
     "headline apart": f"<div><h1>Title</h1><div><p>{ONE}</p><p>No.</p><p>{TWO}</p></div></div>",
     "two parts": f'<div class="part"><h1>Title</h1><p>{ONE}</p></div><div>Buy!</div>'
     f'<div class="part"><p>No.</p><p>{TWO}</p></div>',
+    "sections": f"<div><h1>Title</h1><p>{ONE}</p><div><h2>No.</h2><p>{TWO}</p></div></div><div><p>{NOISE}<p>b</div>",
+    "teasers": f'<div><div class="post-header"><h1>Title</h1></div><p>{ONE}<p>No.<p>{TWO}</div>'
+    f"<article>{NOISE}</article>",
     "line breaks": f"<div><h1>Title</h1>{ONE}<br><br>No.<br> <br/>{TWO}</div>",
 }
 
@@ -40,6 +43,11 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_text_goes_on_after_an_inset():
+    page = f"<div><p>{ONE}</p><div><p>Fig. 1</p><p>A pump</p></div><p>{TWO}</p></div><div><p>{THREE[:90]}<p>x</div>"
+    assert main_text(page) == f"{ONE}\n\nFig. 1\n\nA pump\n\n{TWO}"
+
+
 def test_stretches_run_from_surge_to_dive():
     lengths = [9, 0, 0, 0, 10, 100, 0, 0, 5, 0, 0, 0, 40, 50]
     assert list(dense_stretches(lengths, 3, 80)) == [(4, 9), (12, 14)]

@@ -105,7 +105,8 @@ class _Reader:
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         parent = self._open[-1]
-        hidden = tag in _UNREAD or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        hidden = tag in _UNREAD or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
         block = tag if tag in _BLOCKS else parent.block
         self._open.append(Element(tag, attributes, block, hidden or parent.hidden, len(self.lines)))
         self._open_tags[tag] += 1

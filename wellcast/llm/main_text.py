@@ -9,8 +9,9 @@ like, are stripped with the markup, since a long notice would outweigh a short a
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,12 +31,14 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BOXES = frozenset("article center div main td".split())
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 
 _MENU_LINK_SHARE = 0.7
-_HEADLINE_BONUS = 3
+# A headline, and being called an article, each make a stretch count this many times.
+_BONUS_PER_SIGN = 3
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -68,19 +71,25 @@ def main_text(page: str, window_lines: int = 3, surge_chars: int = 80) -> str:
     for number in range(len(lines)):
         column += [None] * (window_lines if number in edges else 0) + [number] * shown[number]
     lengths = [0 if number is None else _plain_chars(lines[number]) for number in column]
-    stretches = [column[start:stop] for start, stop in dense_stretches(lengths, window_lines, surge_chars)]
+    surges = set(dense_stretches(lengths, window_lines, surge_chars))
     # What the page itself calls an article counts however short it is.
-    declared = [column[start:stop] for start, stop in dense_stretches(lengths, window_lines, 1)]
-    stretches = [stretch for stretch in declared if in_article[stretch[0]]] or stretches
+    stretches = [
+        range(column[start], column[stop - 1] + 1)
+        for start, stop in dense_stretches(lengths, window_lines, 1)
+        if (start, stop) in surges or in_article[column[start]]
+    ]
     if not stretches:
         return ""
 
-    stretches = [_with_headline(stretch, lines, shown) for stretch in stretches]
-    best = max(stretches, key=lambda stretch: _weight([lines[number] for number in stretch]))
-    kept = _covered(_continuations(best, boxes), len(lines))
-    for number in best:
-        kept[number] = 1
-    return "\n\n".join(line.text for line, is_kept, is_shown in zip(lines, kept, shown) if is_kept and is_shown)
+    def merit(stretch: range) -> tuple[bool, int]:
+        own = [lines[number] for number in _with_headline(stretch, lines, shown) if shown[number]]
+        signs = any(line.tag == "h1" for line in own), in_article[stretch.start] > 0
+        return all(signs), sum(map(_plain_chars, own)) * _BONUS_PER_SIGN ** sum(signs)
+
+    parts = _parts_of_article(max(stretches, key=merit), stretches, boxes, lines)
+    own = _covered(parts, len(lines))
+    own[_with_headline(parts[0], lines, shown).start] = 1
+    return "\n\n".join(line.text for line, is_own, is_shown in zip(lines, own, shown) if is_own and is_shown)
 
 
 def dense_stretches(lengths: Sequence[int], window_lines: int, surge_chars: int) -> Iterator[tuple[int, int]]:
@@ -110,12 +119,12 @@ def _is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
 
-def _covered(elements: Iterable[Element], n_lines: int) -> list[int]:
-    """For each line, how many of the elements hold it."""
+def _covered(spans: Iterable[Element | range], n_lines: int) -> list[int]:
+    """For each line, how many of the spans hold it."""
     changes = [0] * (n_lines + 1)
-    for element in elements:
-        changes[element.start] += 1
-        changes[element.stop] -= 1
+    for span in spans:
+        changes[span.start] += 1
+        changes[span.stop] -= 1
     return list(accumulate(changes))
 
 
@@ -125,9 +134,9 @@ def _furniture(lines: Sequence[Line], elements: Sequence[Element], in_article: S
     headlines = [0, *accumulate(line.tag == "h1" for line in lines)]
     for element in elements:
         names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-        marks = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-        marks |= {element.tag} & _FURNITURE_TAGS | {element.attributes.get("role")} & _FURNITURE_ROLES
-        if in_article[element.start]:
+        words, role = {word.lower() for word in _NAME_WORD.findall(names)}, element.attributes.get("role")
+        marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS) | ({role} & _FURNITURE_ROLES)
+        if in_article[element.start] or words & _ARTICLE_WORDS:
             marks.discard("header")
         has_headline = headlines[element.stop] > headlines[element.start]
         is_wrapper = has_headline and 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
@@ -147,20 +156,41 @@ def _boxes(elements: Sequence[Element], shown: Sequence[bool], in_article: Seque
     ]
 
 
-def _with_headline(stretch: list[int], lines: Sequence[Line], shown: Sequence[bool]) -> list[int]:
+def _with_headline(stretch: range, lines: Sequence[Line], shown: Sequence[bool]) -> range:
     """A headline is too short to surge by itself, and often stands just outside the box of its text."""
-    above = next((number for number in range(stretch[0] - 1, -1, -1) if shown[number]), None)
-    is_headline = above is not None and lines[above].tag == "h1" and lines[stretch[0]].tag != "h1"
-    return [above, *stretch] if is_headline else stretch
+    above = next((number for number in range(stretch.start - 1, -1, -1) if shown[number]), None)
+    is_headline = above is not None and lines[above].tag == "h1" and lines[stretch.start].tag != "h1"
+    return range(above, stretch.stop) if is_headline else stretch
 
 
-def _weight(lines: Sequence[Line]) -> int:
-    return sum(map(_plain_chars, lines)) * (_HEADLINE_BONUS if any(line.tag == "h1" for line in lines) else 1)
+def _parts_of_article(
+    best: range, stretches: Sequence[range], boxes: Sequence[Element], lines: Sequence[Line]
+) -> list[range]:
+    """The best stretch and those that continue it, in page order.
 
-
-def _continuations(stretch: Sequence[int], boxes: Sequence[Element]) -> list[Element]:
-    """The boxes of the same class as the one a stretch ends in, over which a long article is often spread."""
-    own = next((box for box in reversed(boxes) if box.start <= stretch[-1] < box.stop), None)
-    if own is None or not own.attributes.get("class"):
-        return []
-    return [box for box in boxes if (box.tag, box.attributes) == (own.tag, own.attributes)]
+    Text goes on in its own box after an inset, in boxes of the same class, and in
+    sections with headings of their own that share a box with the headline above them.
+    """
+    homes = _innermost_boxes(stretches, boxes)
+    home = homes[best]
+    at_home = [stretch for stretch in stretches if homes[stretch] is home] if home else [best]
+    parts = [range(at_home[0].start, at_home[-1].stop)]
+    if home and home.attributes.get("class"):
+        parts += [own for own, box in homes.items() if box and (box.tag, box.attributes) == (home.tag, home.attributes)]
+    titled = [box for box in boxes if box.start <= best.start < box.stop and lines[box.start].tag == "h1"]
+    if titled:
+        later = [own for own in stretches if best.start < own.start < titled[-1].stop]
+        sections = takewhile(lambda own: lines[own.start].tag in HEADINGS or homes[own] is titled[-1], later)
+        parts += [range(titled[-1].start, best.stop), *sections]
+    return sorted(parts, key=lambda part: part.start)
+
+
+def _innermost_boxes(stretches: Sequence[range], boxes: Sequence[Element]) -> dict[range, Element | None]:
+    homes, opened, unopened = {}, [], deque(boxes)
+    for stretch in stretches:
+        while unopened and unopened[0].start <= stretch.start:
+            opened.append(unopened.popleft())
+        while opened and opened[-1].stop <= stretch.start:
+            opened.pop()
+        homes[stretch] = opened[-1] if opened else None
+    return homes
