@@ -56,7 +56,8 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, vocabulary, or
 def test_decoding_odd_ids(spark, vocabulary):
     half_a_character = [vocabulary.ranks[b"\xc3"]]
     lists = small_table(spark, [[None], [[]], [half_a_character], [[1, None]], [[-1]], [[10**6]]], "ids array<int>")
-    assert [row[0] for row in lists.select(decode(F.col("ids"), vocabulary)).collect()] == [None, b"", b"\xc3"] + [None] * 3
+    decoded = lists.select(decode(F.col("ids"), vocabulary)).collect()
+    assert [row[0] for row in decoded] == [None, b"", b"\xc3"] + [None] * 3
 
 
 def test_no_rows_and_an_incomplete_vocabulary(spark, vocabulary):

@@ -32,8 +32,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_none(spark):
     rows = [(1, prose(1, 9000)), (1, prose(1, 9000)), (None, f"{prose(2)} {LEAK}", None, None), (3, None), (4, "")]
-    clashing = dict.fromkeys(["key", "size", "document", "findings", "n_secrets", "row", "block", "token_ids"], F.lit(7))
-    docs = documents(spark, rows).withColumns(clashing)
+    clashing = ["key", "size", "document", "findings", "n_secrets", "row", "block", "token_ids"]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(clashing, F.lit(7)))
     n_rows = {}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, "")

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_sql
 from tests.llm.made_up import documents, prose, words
 from wellcast.llm.components import connected_components
 from wellcast.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
@@ -14,6 +15,7 @@ from wellcast.llm.jaccard_signatures import Threshold, choose_boundary
 from wellcast.llm.jobs import near_duplicate_groups
 from wellcast.llm.shingles import similar_sets
 from wellcast.operators.frames import small_table
+from wellcast.plans.statements import sql_for
 
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
 
@@ -41,7 +43,8 @@ def families():
         for _ in range(60 if size == 100 else 9):
             parent = draw.choice(family)
             place = draw.choice([0, len(parent), draw.randrange(len(parent) + 1)])
-            family.append(parent[:place] + words(draw.random(), draw.randint(0, 2)) + parent[place + draw.randint(0, 2) :])
+            inserted = words(draw.random(), draw.randint(0, 2))
+            family.append(parent[:place] + inserted + parent[place + draw.randint(0, 2) :])
         texts += [" ".join(member) for member in family]
     texts += [None, "", " \n", "", "Ab\tCD", "ab cd", "É", "é", "a\xa0b", "a b"]
     draw.shuffle(texts)
@@ -57,9 +60,11 @@ def test_equals_brute_force(spark, families, width, percent, settings):
     assert sorted(linked.select(RESULT).collect()) == brute_force(families, width, percent)
 
 
-def test_the_given_documents_equal_brute_force(spark, small):
+def test_the_given_documents_equal_brute_force_and_sql(spark, small):
     given = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()
-    assert sorted(near_duplicate_groups(spark, small).collect()) == brute_force(given, 4, 85)
+    groups = near_duplicate_groups(spark, small)
+    assert sorted(groups.collect()) == brute_force(given, 4, 85)
+    assert_matches_sql(groups, sql_for(near_duplicate_groups), small)
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):

@@ -81,7 +81,8 @@ def test_the_estimate_is_that_of_its_own_nearer_half_and_ignores_a_cluster_of_ou
     draw = np.random.default_rng(1)
     truth = np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     points = np.vstack([draw.multivariate_normal([5, 0, -3], truth, 3000), draw.normal([9, -6, 0], 0.5, (1000, 3))])
-    table = small_table(spark, [(1, point) for point in (np.rint(points * 1024) / 1024)], "cohort int, point array<double>")
+    points = np.rint(points * 1024) / 1024
+    table = small_table(spark, [(1, point) for point in points], "cohort int, point array<double>")
     found = robust_distance.fit_estimates(table, [0.01] * 3).first()
     precision = np.zeros((3, 3))
     precision[np.triu_indices(3)] = found.precision

@@ -25,7 +25,8 @@ def brute_force(texts, span_sentences, min_words):
 
 
 def test_sentences_add_up_to_the_text():
-    assert split_sentences('Pi is 3.14. "Really?" Yes\n\n好。好') == ["Pi is 3.14. ", '"Really?" ', "Yes\n\n", "好。", "好"]
+    sentences = ["Pi is 3.14. ", '"Really?" ', "Yes\n\n", "好。", "好"]
+    assert split_sentences("".join(sentences)) == sentences
 
 
 def test_equals_brute_force_in_any_layout(spark):

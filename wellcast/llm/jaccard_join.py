@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.llm.components import connected_components
-from wellcast.llm.corpus import broadcast_if_small, match_rows, row_key, unused_name, whole_text
+from wellcast.llm.corpus import match_rows, row_key, unused_name, whole_text
 from wellcast.llm.jaccard_signatures import Threshold, choose_boundary, profile_sets, signatures
 from wellcast.llm.shingles import Shingler, scan_lists, similar_sets
+from wellcast.operators.joins import broadcast_if_small
 from wellcast.sources.storage import checkpoint, scratch_tables
 
 # A set loads its block like this many shingles at least, which bounds the number of sets in a tile as well.

@@ -74,8 +74,8 @@ def frequent_shingles(texts: DataFrame, shingler: Shingler) -> tuple[np.ndarray,
             yield pa.record_batch({"shingle": shingles[counts > 1], "n": counts[counts > 1]})
 
     summed = texts.select("text").mapInArrow(recurring, "shingle long, n long").groupBy("shingle").sum("n")
-    counts = summed.toDF("shingle", "n").where(F.col("n") >= _MIN_FREQUENT_COUNT).withColumn("octave", F.floor(F.log2("n")))
-    counts = checkpoint(counts)
+    counts = summed.toDF("shingle", "n").where(F.col("n") >= _MIN_FREQUENT_COUNT)
+    counts = checkpoint(counts.withColumn("octave", F.floor(F.log2("n"))))
     octaves = counts.groupBy("octave").count().collect()
     fitting = [low for low, _ in octaves if sum(n for high, n in octaves if high >= low) <= _MAX_FREQUENT_SHINGLES]
     commonest = counts.where(F.col("octave").isin(fitting)).drop("octave").toArrow().sort_by("shingle")

@@ -152,7 +152,7 @@ def _pool(responses: Iterable[np.ndarray]) -> np.ndarray:
     return np.maximum(np.hstack([response.max(axis=0) for response in responses]), 0)
 
 
-def _descend(model: LanguageModel, excerpts: Sequence[Sequence[bytes]], steps: int, random: np.random.Generator) -> None:
+def _descend(model: LanguageModel, excerpts: list[list[bytes]], steps: int, random: np.random.Generator) -> None:
     """Lower the model's cross-entropy in place, by Adam with a rate that falls to zero."""
     parameters = [*model.banks, model.weights, model.bias]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))

@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.llm.corpus import broadcast_if_small, unused_name, whole_text, word_count
+from wellcast.llm.corpus import unused_name, whole_text, word_count
+from wellcast.operators.joins import broadcast_if_small
 from wellcast.sources.storage import checkpoint
 
 Weights = Mapping[str | None, float] | Sequence[float]

@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 # Words that, near a string, speak for or against its being a credential.
 SECRET_CUES = frozenset(
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token".split()
+    """apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret
+    token""".split()
 )
 HARMLESS_CUES = frozenset(
     "base build checksum commit digest etag guid hash id integrity md revision sha trace uuid version".split()
@@ -28,7 +29,8 @@ ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "hf_
 _CANDIDATE = re.compile(
     r"""(?P<key_block> -----BEGIN[A-Z ]{0,20}PRIVATE\ KEY-----[^-]*(?:-----END[A-Z ]{0,20}PRIVATE\ KEY-----)? )
     | ://[^\s:/@]{1,64}: (?P<url_password> [^\s/@]{1,256} ) @
-    | (?:=>?|:(?!//)=?)[ \t]{0,8}["'`]? (?P<assigned> [^\s"'`,;=:][^\s"'`,;=]{5,} (?:={1,2}(?!["'`]?\w))? ) (?![^\s"'`,;])
+    | (?:=>?|:(?!//)=?)[ \t]{0,8}["'`]?
+      (?P<assigned> [^\s"'`,;=:][^\s"'`,;=]{5,} (?:={1,2}(?!["'`]?\w))? ) (?![^\s"'`,;])
     | (?<![\w+/-]) (?P<long_run> [\w+/-]{16,} (?:\.[\w+/-]{4,})* (?:={1,2}(?!["'`]?\w))? )""",
     re.VERBOSE | re.ASCII,
 )
@@ -93,7 +95,9 @@ class Features:
 
 
 def _kind(character: str) -> str:
-    return "digit" if character.isdigit() else "upper" if character.isupper() else "lower" if character.isalpha() else "sign"
+    if character.isalpha():
+        return "upper" if character.isupper() else "lower"
+    return "digit" if character.isdigit() else "sign"
 
 
 def _words_in(text: str) -> list[str]:
@@ -114,8 +118,9 @@ def _neighbourhood(candidate: Candidate) -> list[bool]:
     """Whether the string is assigned to a name, and which cues stand right before it or a little further off."""
     before = _words_in(candidate.before.rpartition("\n")[2])[-_NEIGHBOURS:]
     after = _words_in(candidate.after.partition("\n")[0])[:_NEIGHBOURS]
+    reaches = before[-1:], before, after
     return [
         candidate.before.rstrip(" \t\"'`").endswith(("=", ":", ">")),
         candidate.after.startswith("@") and "://" in candidate.before,
-        *[not cues.isdisjoint(words) for cues in (SECRET_CUES, HARMLESS_CUES) for words in (before[-1:], before, after)],
+        *[not cues.isdisjoint(words) for cues in (SECRET_CUES, HARMLESS_CUES) for words in reaches],
     ]

@@ -21,17 +21,17 @@ COMMON_WORDS = """
     buffer build cache call case change check class client code com config connection content context control count
     create current data database date default delete description dev document dummy element email end env error event
     example factory fake false field file filter first for form format from function get group handler header here host
-    http image index info input insert instance interface into item key label last length level line link list load local
-    log main manager map message method model module name new next node none not null number object open option order
-    output page parent password path placeholder point private process product project property provider public query
-    read redacted replace request required resource response result return sample secret server service session set
-    setting size source start state status store stream string system table test text that the this time title token
-    true type update url user value version view with word work write your
+    http image index info input insert instance interface into item key label last length level line link list load
+    local log main manager map message method model module name new next node none not null number object open option
+    order output page parent password path placeholder point private process product project property provider public
+    query read redacted replace request required resource response result return sample secret server service session
+    set setting size source start state status store stream string system table test text that the this time title
+    token true type update url user value version view with word work write your
 """.split()
 
 _PATHS = (
-    "", "", "", "", "web", "news/article.html", "src/client.py", "lib/main.js", "config/settings.yml", "deploy/prod.env",
-    "docs/readme.md", "tests/test_login.py",
+    "", "", "", "", "web", "news/article.html", "src/client.py", "lib/main.js", "config/settings.yml",
+    "deploy/prod.env", "docs/readme.md", "tests/test_login.py",
 )
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
@@ -62,7 +62,7 @@ class _Lines(random.Random):
     def leak(self) -> tuple[str, str]:
         """A credential, and a phrase that holds it."""
         prefix = self.choice(ISSUER_PREFIXES)
-        body = self.run(string.ascii_uppercase + string.digits, 16, 16) if prefix.isupper() else self.run(_BASE62, 20, 60)
+        body = self.run(_BASE62, 16, 16).upper() if prefix.isupper() else self.run(_BASE62, 20, 60)
         issued, opaque = prefix + body, self.run(self.choice([_BASE62, _BASE64]), 32, 64)
         chosen = self.word().title() + self.run(string.digits + "!#$", 2, 5)
         any_shape = self.choice([issued, opaque, chosen, self.cased(self.run(_HEX, 12, 64)), self.run(_BASE62, 8, 24)])
