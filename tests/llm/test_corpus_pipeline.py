@@ -20,8 +20,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (103, " | ".join(words(103, 90)), "en", "a"),
         (104, None, None, None),
     ]
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    documents(spark, rows).write.parquet(f"{tmp_path}/my corpus/documents.parquet")
+    tokens = corpus_pipeline.run(spark, f"{tmp_path}/my corpus").collect()
 
     texts, copies = clean | {100: f"{prose(100)} password=[SECRET]"}, Counter(row.doc_id for row in tokens)
     assert set(copies) == set(texts)

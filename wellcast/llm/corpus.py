@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def ready_for_text_work(scan: DataFrame, key: str) -> DataFrame:
     spark = scan.sparkSession
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    cores, files = spark.sparkContext.defaultParallelism, [unquote(uri) for uri in scan.inputFiles()]
     if 0 < len(files) < cores and 2 * sum(Files(spark, file).size(file) for file in files) < cores * _ROW_GROUP_BYTES:
         return scan.repartition(cores, key)
     return scan
