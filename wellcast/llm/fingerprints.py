@@ -7,6 +7,9 @@ are a sample of that set, from which the Jaccard similarity of two sets can be e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -34,6 +37,11 @@ def phrase_fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
 
     Equal texts have equal fingerprints. A null or empty text has the empty fingerprint.
     """
+    return phrase_fingerprints([text], size)[0]
+
+
+def phrase_fingerprints(texts: Sequence[Column], size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the :func:`phrase_fingerprint` of each text. One that recurs in nearby rows is parsed once."""
 
     def signature(whole: str) -> str:
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases_of(whole))), np.uint32)
@@ -41,11 +49,12 @@ def phrase_fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
         distinct = np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
         return distinct[:size].astype(">u4").tobytes().hex("-", _HASH_BYTES)
 
-    @F.arrow_udf("string")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(value.as_py() or "") for value in texts], pa.string())
+    @F.arrow_udf("array<string>")
+    def fingerprints(rows: pa.Array) -> pa.Array:
+        remembered = cache(signature)
+        return pa.array([[remembered(text or "") for text in row] for row in rows.to_pylist()], pa.list_(pa.string()))
 
-    return fingerprint(text.cast("string"))
+    return fingerprints(F.array(*[text.cast("string") for text in texts]))
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
