@@ -26,11 +26,13 @@ _PATH_CUES = (
 # How the keys of well-known issuers begin.
 ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
+# No branch can fail after a long scan and then try again a character later, so matching stays linear.
 _CANDIDATE = re.compile(
-    r"""(?P<key_block> -----BEGIN[A-Z ]{0,20}PRIVATE\ KEY-----[^-]*(?:-----END[A-Z ]{0,20}PRIVATE\ KEY-----)? )
+    r"""(?P<key_block> -----BEGIN[A-Z ]{0,20}PRIVATE\ KEY-----
+      (?: [^-]*-----END[A-Z ]{0,20}PRIVATE\ KEY----- | (?:\s+[\w+/=]{16,})* ) )
     | ://[^\s:/@]{1,64}: (?P<url_password> [^\s/@]{1,256} ) @
     | (?:=>?|:(?!//)=?)[ \t]{0,8}["'`]?
-      (?P<assigned> [^\s"'`,;=:][^\s"'`,;=]{5,} (?:={1,2}(?!["'`]?\w))? ) (?![^\s"'`,;])
+      (?P<assigned> [^\s"'`,;=:][^\s"'`,;=]{5,} (?:={1,2}(?!["'`]?\w))? )
     | (?<![\w+/-]) (?P<long_run> [\w+/-]{16,} (?:\.[\w+/-]{4,})* (?:={1,2}(?!["'`]?\w))? )""",
     re.VERBOSE | re.ASCII,
 )
