@@ -101,7 +101,7 @@ def _list_spans(batches: Iterable[pa.RecordBatch], span_sentences: int, min_word
     """All spans of some documents.
 
     A span that repeats an earlier one in the same few megabytes is known to go, and is sent on under its
-    document's hash. So the task that ranks a very common span gets one row per slice, not one per copy.
+    document's key. So the task that ranks a very common span gets one row per slice, not one per copy.
     """
     for piece in text_slices(batches, _SLICE_BYTES):
         seen, rows = set(), []
@@ -109,7 +109,7 @@ def _list_spans(batches: Iterable[pa.RecordBatch], span_sentences: int, min_word
         for doc_id, content, text in dict.fromkeys(documents):
             for digest, start, stop in _spans_of(text, span_sentences, min_words):
                 if digest in seen:
-                    rows.append((content, 0, doc_id, content, start, stop, True))
+                    rows.append((content ^ (doc_id or 0), 0, doc_id, content, start, stop, True))
                 else:
                     seen.add(digest)
                     rows.append((*struct.unpack(_HASH_LAYOUT, digest), doc_id, content, start, stop, False))
