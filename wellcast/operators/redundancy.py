@@ -49,6 +49,8 @@ def _contingency_tables(df: DataFrame, vocabularies: dict[str, list[str]]) -> Da
     n_columns, n_codes = max(len(codes), 1), max(map(len, vocabularies.values()), default=0) + 1
     pairs = [{"a": a, "b": b} for a, b in combinations(range(n_columns), 2)]
     rows = df.groupBy(F.array(*codes).cast("array<smallint>").alias("codes")).count()
+    # The counted rows are few bytes but much work, and would otherwise be left to a task or two.
+    rows = rows.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cells = rows.select("*", F.inline(constant(pairs, "array<struct<a: bigint, b: bigint>>")))
     cell = F.expr(f"((a * {n_columns} + b) * {n_codes} + codes[a]) * {n_codes} + codes[b]").alias("cell")
     counts = cells.groupBy(cell).agg(F.sum("count").alias("n_rows"))
