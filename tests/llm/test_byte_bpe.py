@@ -46,11 +46,12 @@ def test_stitched_pieces_are_those_of_the_whole_text(text, step, overlap):
 @pytest.mark.parametrize("sizes", [{}, {"chunk_chars": 50, "overlap_chars": 10}])
 def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, vocabulary, oracle, sizes):
     rows = [*enumerate(TEXTS), (5, TEXTS[5]), (5, TEXTS[4]), (None, TEXTS[3]), (2, TEXTS[2])]
-    encoded = encode(documents(spark, rows).withColumn("chunks", F.lit(0)), vocabulary, **sizes)
+    encoded = encode(documents(spark, rows).withColumn("chunks", F.lit(0)), vocabulary, proof=True, **sizes)
     found = encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary)).collect()
     expected = [(doc_id, oracle.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert Counter(str((row.doc_id, row.token_ids, bytes(row.decoded))) for row in found) == Counter(map(str, expected))
     assert all(row.n_tokens == len(row.token_ids) for row in found)
+    assert all(row.decoded_sha256 == hashlib.sha256(row.decoded).hexdigest() for row in found)
 
 
 def test_decoding_odd_ids(spark, vocabulary):

@@ -9,6 +9,7 @@ shares with the text before it, all its boundaries are true, and there the two a
 from __future__ import annotations
 
 import base64
+import hashlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -54,13 +55,22 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id, null where there is no such token."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256, proof: bool = False
+) -> DataFrame:
     """A row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``token_ids`` of its whole ``text``.
 
     The ids do not depend on the chunk sizes, and there are no special tokens. A null or empty text has
     no ids. Ids of documents may be null or repeat. Further columns are ignored. A text that fits in one
     chunk has nothing to stitch, and is encoded where it lies without a shuffle.
+
+    With ``proof``, the same Python process decodes the ids again and adds the ``decoded_sha256`` of those bytes.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunks need a positive length, and the overlap cannot be negative")
@@ -77,8 +87,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
             ids = np.frombuffer(b"".join(map(ids_of, pieces)), np.int32)
             yield from [(doc_id, len(ids), ids)] * n_rows
 
-    layout = "doc_id long, n_tokens long, token_ids array<int>"
-    return short.unionByName(chunked).mapInArrow(lambda batches: batches_of(rows(batches), _ENCODED), layout)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = batches_of(rows(batches), _ENCODED)
+        return _with_proof(encoded, vocabulary.tokens()) if proof else encoded
+
+    layout = "doc_id long, n_tokens long, token_ids array<int>" + (", decoded_sha256 string" if proof else "")
+    return short.unionByName(chunked).mapInArrow(run, layout)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -86,16 +100,11 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     No ids give no bytes. A null array gives null, and so does one with an id that is null or unknown.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    tokens = vocabulary.tokens()
 
     @F.arrow_udf("binary")
     def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-        spelled = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.take(known), mask=lists.is_null())
-        return pc.binary_join(spelled, pa.scalar(b""))
+        return _join_tokens(lists, tokens)
 
     return join_tokens(token_ids)
 
@@ -126,6 +135,20 @@ def stitch(chunks: Sequence[Mapping]) -> list[str]:
     return [text[start:stop] for start, stop in pairwise(true)]
 
 
+def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+    spelled = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.take(known), mask=lists.is_null())
+    return pc.binary_join(spelled, pa.scalar(b""))
+
+
+def _with_proof(encoded: Iterable[pa.RecordBatch], tokens: pa.Array) -> Iterator[pa.RecordBatch]:
+    for batch in encoded:
+        digests = [hashlib.sha256(text.as_buffer()).hexdigest() for text in _join_tokens(batch["token_ids"], tokens)]
+        yield batch.append_column("decoded_sha256", pa.array(digests, pa.string()))
+
+
 def _split_in_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Each distinct row's ``chunks``, split by tasks all over the cluster, and how often the row occurs."""
 
