@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellcast.llm.byte_bpe import encode
 from wellcast.llm.corpus import ready_for_text_work
 from wellcast.llm.jaccard_join import drop_near_duplicates
-from wellcast.llm.jobs import STANDARD_MIX, multilingual_vocabulary, with_token_digests
+from wellcast.llm.jobs import STANDARD_MIX, multilingual_vocabulary
 from wellcast.llm.mixing import mix_documents
 from wellcast.llm.quality import drop_low_quality
 from wellcast.llm.secret_examples import starter_findings
@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids`` (none for a null text), with the digest of what they decode to as proof."""
-    vocabulary = multilingual_vocabulary()
-    return with_token_digests(encode(ready_for_text_work(docs, "doc_id"), vocabulary), vocabulary)
+    return encode(ready_for_text_work(docs, "doc_id"), multilingual_vocabulary(), proof=True)
 
 
 STAGES = [
