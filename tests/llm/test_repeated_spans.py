@@ -1,8 +1,10 @@
 import random
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import by_id, documents, prose
+from tests.llm.made_up import by_id, documents, prose, words
 from wellcast.llm.jobs import documents_without_repeats
 from wellcast.llm.repeated_spans import remove_repeated_spans, split_sentences
 
@@ -29,6 +31,30 @@ def test_sentences_add_up_to_the_text():
     assert split_sentences("".join(sentences)) == sentences
 
 
+@given(st.lists(st.text("aİß \t\x1c\x85\xa0", min_size=1, max_size=4), min_size=60, max_size=120))
+def test_the_clauses_of_run_on_text_are_short_and_add_up_to_it(parts):
+    text = " x".join(parts)
+    clauses = split_sentences(text)
+    assert "".join(clauses) == text
+    assert all(1 <= len(clause.split()) <= 15 for clause in clauses)
+
+
+def test_a_passage_without_sentence_ends_is_found_wherever_it_stands(spark):
+    rows, surroundings = [], {}
+    for number in range(60):
+        passage, before, after = words(number, 51), words(f"before {number}", number), words(f"after {number}", 30)
+        rows += [(number, " ".join(passage)), (100 + number, " ".join(before + passage + after))]
+        surroundings[100 + number] = " ".join(before), " ".join(after)
+    found = by_id(remove_repeated_spans(documents(spark, [*rows, (200, "again " * 50_000)])))
+    assert all(found[number].removed_chars == 0 for number in range(60))
+    for doc_id, (before, after) in surroundings.items():
+        left = found[doc_id].text
+        assert left.startswith(before) and left.endswith(after)
+        assert len(left.split()) <= len(f"{before} {after}".split()) + 30
+    # The first word stays, and so does the last clause, which alone has fifteen words.
+    assert found[200].text == "again " * 16
+
+
 def test_equals_brute_force_in_any_layout(spark):
     draw = random.Random(1)
     stock = [prose(seed, n_words, n_words) for seed, n_words in enumerate([1, 1, 2, 3, 5, 8, 11])]

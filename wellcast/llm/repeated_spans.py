@@ -12,8 +12,10 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -23,6 +25,10 @@ from wellcast.llm.corpus import row_key, unused_name, whole_text
 from wellcast.sources.storage import checkpoint
 
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]”’]{0,3}\s+|[。！？\n]\s*""")
+_WORD = re.compile(r"\S+")
+# Text that runs on for longer than this without a sentence end is cut into clauses of at most so many words.
+_RUN_ON_WORDS = 50
+_CLAUSE_WORDS = 15
 _SLICE_BYTES = 2**22
 # A span is known by 96 bits, so that chance matches stay out of reach among trillions of spans.
 _HASH_LAYOUT = "<qi4x"
@@ -45,7 +51,8 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, min_words: i
 
     A span is a run of ``span_sentences`` sentences, lengthened until it has ``min_words`` words, so that stock
     phrases stay. A shorter run that has as many words is a span too. Sentences end at ``.!?`` before white
-    space and at line ends, and are compared without regard to case or spacing.
+    space and at line ends, and are compared without regard to case or spacing. Text without such ends, as in
+    transcripts, is cut into clauses that count as sentences, so that a repeat of over 50 words is found there too.
 
     The first of equal spans is the one with the lowest ``doc_id`` (null last), and then the earliest in its
     text. Rows equal in id and text are one document with one result. Every row stays, even if nothing is left
@@ -83,7 +90,21 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, min_words: i
 def split_sentences(text: str) -> list[str]:
     """Each sentence with the white space after it, so that together they are the text."""
     edges = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-    return [text[start:stop] for start, stop in pairwise(edges) if start < stop]
+    return [clause for start, stop in pairwise(edges) if start < stop for clause in _clauses(text[start:stop])]
+
+
+def _clauses(sentence: str) -> list[str]:
+    """A run-on sentence cut before the word with the least hash in each window of words; any other as it is.
+
+    The cuts follow from the words alone (Schleimer and others, 2003), so a passage is cut alike wherever it stands.
+    """
+    if len(sentence) <= 2 * _RUN_ON_WORDS or len(sentence.split()) <= _RUN_ON_WORDS:
+        return [sentence]
+    hashes = np.array([xxhash.xxh32_intdigest(word.lower().encode()) for word in sentence.split()], np.int64)
+    starts = np.array([word.start() for word in _WORD.finditer(sentence)])
+    least = sliding_window_view(hashes * len(sentence) + starts, _CLAUSE_WORDS).min(axis=1)
+    edges = [0, *np.setdiff1d(least % len(sentence), starts[:1]).tolist(), len(sentence)]
+    return [sentence[start:stop] for start, stop in pairwise(edges)]
 
 
 def _spans_of(text: str, span_sentences: int, min_words: int) -> Iterator[tuple[bytes, int, int]]:
