@@ -1,4 +1,5 @@
 import hashlib
+import sys
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,15 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, vocabulary, or
     assert all(row.decoded_sha256 == hashlib.sha256(row.decoded).hexdigest() for row in found)
 
 
+def test_every_character_is_classed_as_tiktoken_does(spark, vocabulary, oracle):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    # A contraction is a piece after a letter or digit, while any other sign takes its apostrophe away.
+    texts = ["'s".join(characters[start : start + 12_000]) for start in range(0, len(characters), 12_000)]
+    rows = list(enumerate([*texts, *(text[:20_000] for text in texts)]))
+    found = encode(documents(spark, rows), vocabulary).toArrow().sort_by("doc_id")["token_ids"]
+    assert [doc_id for doc_id, text in rows if found[doc_id].as_py() != oracle.encode_ordinary(text)] == []
+
+
 def test_decoding_odd_ids(spark, vocabulary):
     half_a_character = [vocabulary.ranks[b"\xc3"]]
     lists = small_table(spark, [[None], [[]], [half_a_character], [[1, None]], [[-1]], [[10**6]]], "ids array<int>")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -83,7 +85,7 @@ def encode(
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         ids_of = _PieceIds(vocabulary).__getitem__
         for doc_id, chunks, n_rows in rows_in(batches):
-            pieces = stitch(chunks) if len(chunks) > 1 else _SPLIT.findall(chunks[0]["text"])
+            pieces = stitch(chunks) if len(chunks) > 1 else split_pieces(chunks[0]["text"])
             ids = np.frombuffer(b"".join(map(ids_of, pieces)), np.int32)
             yield from [(doc_id, len(ids), ids)] * n_rows
 
@@ -109,9 +111,18 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return join_tokens(token_ids)
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern in a whole text."""
+    masked = _mask_disputed(text)
+    pieces = _SPLIT.findall(masked)
+    if masked is text:
+        return pieces
+    return [text[start:stop] for start, stop in pairwise(accumulate(map(len, pieces), initial=0))]
+
+
 def piece_lengths(chunk: str) -> bytes:
     """The code points in each piece of a chunk, as packed integers."""
-    return np.fromiter(map(len, _SPLIT.findall(chunk)), "<i4").tobytes()
+    return np.fromiter(map(len, split_pieces(chunk)), "<i4").tobytes()
 
 
 def stitch(chunks: Sequence[Mapping]) -> list[str]:
@@ -121,7 +132,7 @@ def stitch(chunks: Sequence[Mapping]) -> list[str]:
     on from the last true boundary until one is met.
     """
     text = "".join([*(a["text"][: b["start"] - a["start"]] for a, b in pairwise(chunks)), chunks[-1]["text"]])
-    true = [0]
+    masked, true = _mask_disputed(text), [0]
     for chunk in chunks:
         end = chunk["start"] + len(chunk["text"])
         own = list(accumulate(np.frombuffer(chunk["lengths"], "<i4").tolist(), initial=chunk["start"]))
@@ -131,10 +142,39 @@ def stitch(chunks: Sequence[Mapping]) -> list[str]:
             if own[place] == true[-1]:
                 true += own[place + 1 :]
                 break
-            true.append(_SPLIT.match(text, true[-1]).end())
+            true.append(_SPLIT.match(masked, true[-1]).end())
     return [text[start:stop] for start, stop in pairwise(true)]
 
 
+def _mask_disputed(text: str) -> str:
+    """The text with a stand-in for each character that tiktoken would class otherwise; itself if there is none."""
+    if text.isascii():
+        return text
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    masked = _stand_ins()[points]
+    return text if np.array_equal(masked, points) else masked.tobytes().decode("utf-32-le")
+
+
+@cache
+def _stand_ins() -> np.ndarray:
+    """For each code point, one that is to ``regex`` what it is to tiktoken: a letter, a digit or some other sign.
+
+    The two libraries seldom know the same version of Unicode, so both are asked about every character.
+    """
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = points.tobytes().decode("utf-32-le", "ignore")
+    single_bytes, signs, classed = {bytes([byte]): byte for byte in range(256)}, {}, {}
+    for pattern, stand_in in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matches = bytes(probe.encode_ordinary(everything)).decode(), "".join(regex.findall(pattern, everything))
+        theirs, ours = (np.frombuffer(own.encode("utf-32-le"), "<u4") for own in matches)
+        signs |= dict.fromkeys(np.setdiff1d(ours, theirs, assume_unique=True), "#")
+        classed |= dict.fromkeys(np.setdiff1d(theirs, ours, assume_unique=True), stand_in)
+    for point, stand_in in (signs | classed).items():
+        points[point] = ord(stand_in)
+    return points
+
+
 def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
