@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import documents, prose, words
 from wellcast.llm.components import connected_components
-from wellcast.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
+from wellcast.llm.jaccard_join import drop_near_duplicates, link_near_duplicates, seat_in_tiles
 from wellcast.llm.jaccard_signatures import Threshold, choose_boundary
 from wellcast.llm.jobs import near_duplicate_groups
-from wellcast.llm.shingles import similar_sets
+from wellcast.llm.shingles import is_in_core, similar_sets
 from wellcast.operators.frames import small_table
 from wellcast.plans.statements import sql_for
 
@@ -60,6 +60,38 @@ def test_equals_brute_force(spark, families, width, percent, settings):
     assert sorted(linked.select(RESULT).collect()) == brute_force(families, width, percent)
 
 
+def test_crowds_of_tight_and_loose_near_copies_equal_brute_force(spark):
+    draw, texts = random.Random(2), []
+    # Two made-up templates, just similar enough for some copies of one to link with some of the other.
+    for template in (words(1, 200), words(1, 188) + words(2, 12)):
+        for _ in range(250):
+            copy = list(template)
+            for place in draw.sample(range(200), draw.choice([1, 1, 1, 1, 2, 3, 5])):
+                copy[place] = words(draw.random(), 1)[0]
+            texts += [" ".join(copy)] * draw.choice([1, 1, 1, 3])
+    draw.shuffle(texts)
+    rows = list(enumerate(texts))
+    linked = link_near_duplicates(documents(spark, rows), 4, 85, block_shingles=15_000)
+    assert sorted(linked.select(RESULT).collect()) == brute_force(rows, 4, 85)
+
+
+def test_the_sets_of_a_core_meet_only_the_loose_ones(spark):
+    def n_seats(n_in_core, n_loose):
+        fields = "id AS node", "250L AS n_shingles", "1L AS n_copies", "'' AS text", "array(0L) AS leaders"
+        placed = spark.range(n_in_core + n_loose).selectExpr(*fields, f"if(id < {n_in_core}, 7L, NULL) AS core")
+        return seat_in_tiles(placed, block_shingles=25_000).count()
+
+    assert n_seats(10_000, 0) == 0
+    assert n_seats(10_000, 3) == 10_000 + 3 * 101
+
+
+@given(st.lists(st.sets(st.integers(0, 59), max_size=6), min_size=2, max_size=8), st.sampled_from([60, 80, 85, 100]))
+def test_the_sets_of_a_core_are_all_similar(changes, percent):
+    sets = [set(range(40)) ^ changed for changed in changes]
+    core = [own for own in sets if is_in_core(np.array(sorted(own)), np.arange(40), percent)]
+    assert all(100 * len(a & b) >= percent * len(a | b) for a, b in combinations(core, 2))
+
+
 def test_the_given_documents_equal_brute_force_and_sql(spark, small):
     given = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()
     groups = near_duplicate_groups(spark, small)

@@ -4,24 +4,27 @@
 2. Light sets enumerate subsets and heavy sets enter inverted lists (:mod:`jaccard_signatures`).
 3. The first set under a signature leads all others under it. Similar sets thus have a leader in common,
    while a set that shares too little of its prefix with anyone drops out.
-4. Each leader's sets are compared in full, in tiles of bounded size, by scanning inverted lists. A tile
-   reports one link per set and a count, never the pairs.
-5. The links are joined up into components.
+4. Where a leader has more sets than a block holds, those that lie close to their consensus form a core. They
+   are certain to link with each other, so they are counted and not compared.
+5. All other pairs of a leader's sets are compared in full, in tiles of bounded size, by scanning inverted
+   lists. A tile reports one link per set and a count, never the pairs.
+6. The links are joined up into components.
 
-Only the comparisons of step 4 grow faster than the corpus, with the square of a group of different near copies.
+Only step 5 grows faster than the corpus: with the size of a group of near copies times its sets outside the core.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.llm.components import connected_components
 from wellcast.llm.corpus import match_rows, row_key, unused_name, whole_text
 from wellcast.llm.jaccard_signatures import Threshold, choose_boundary, profile_sets, signatures
-from wellcast.llm.shingles import Shingler, scan_lists, similar_sets
+from wellcast.llm.shingles import Shingler, consensus, is_in_core, scan_lists, similar_sets
 from wellcast.operators.joins import broadcast_if_small
 from wellcast.sources.storage import checkpoint, scratch_tables
 
@@ -57,7 +60,11 @@ def link_near_duplicates(
         prefixes = profiles.join(broadcast_if_small(copies, 16), "node", "anti")
         boundary = boundary or choose_boundary(sets, threshold)
         members = store(_members(_leaders(prefixes, boundary, threshold), sets, boundary, threshold))
-        links = store(_compare(members, texts, shingler, threshold, block_shingles))
+        candidates = store(_with_texts(members, texts))
+        cores = store(_find_cores(candidates, shingler, threshold, block_shingles))
+        placed = candidates.join(broadcast_if_small(cores.select("node", "core"), 32), "node", "left")
+        seats = seat_in_tiles(placed, block_shingles)
+        links = store(_compare(seats, shingler, threshold).union(_links_in_cores(cores)))
 
         groups = broadcast_if_small(store(_groups(sets, links)), 128)
         keeper, n_links = F.coalesce("keeper", "key"), F.coalesce("n_links", F.lit(0))
@@ -122,36 +129,81 @@ def _members(followed: DataFrame, sets: DataFrame, boundary: int, threshold: Thr
     )
 
 
-def _compare(
-    members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Threshold, block_shingles: int
-) -> DataFrame:
-    """Per tile and linked ``node``: the lowest node it is connected to there, and its ``n_links`` to documents.
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    fetched = texts.join(broadcast_if_small(members.select("key", "node"), 64), "key").select("node", "text")
+    return fetched.dropDuplicates(["node"]).join(members.drop("key"), "node")
+
+
+def _load() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_MIN_LOAD)))
+
+
+def _find_cores(candidates: DataFrame, shingler: Shingler, threshold: Threshold, block_shingles: int) -> DataFrame:
+    """The ``node`` and ``n_copies`` of each set that is in a ``core``.
 
-    A leader's sets are hashed into blocks, and a tile is a block with itself or with another.
+    Every block of a leader's sets finds a consensus of its own, whose hash names the core. So blocks need not
+    meet: nearly always they agree, and where they do not, their sets are compared like any others.
     """
-    load = F.sum(F.greatest("n_shingles", F.lit(_MIN_LOAD)))
-    led = members.select("n_shingles", F.explode("leaders").alias("leader")).groupBy("leader")
-    sizes = checkpoint(led.agg(F.count("*").alias("n"), F.ceil(load / block_shingles).alias("n_blocks")).where("n > 1"))
-    seats = (
-        texts.join(broadcast_if_small(members.select("key", "node"), 64), "key")
-        .dropDuplicates(["node"])
-        .join(members.drop("key"), "node")
-        .select("node", "n_copies", "text", "leaders", F.posexplode("leaders").alias("n_earlier", "leader"))
-        .join(broadcast_if_small(sizes, 48), "leader")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+
+    def find(block: pa.Table) -> pa.Table:
+        sets = [shingler(text) for text in block["text"].to_pylist()]
+        centre = consensus(sets)
+        near = block.select(["node", "n_copies"]).filter([is_in_core(own, centre, threshold.percent) for own in sets])
+        return near.append_column("core", pa.array([xxhash.xxh3_64_intdigest(centre) >> 1] * len(near), pa.int64()))
+
+    led = candidates.withColumn("leader", F.col("leaders")[0])
+    sizes = led.groupBy("leader").agg(F.ceil(_load() / block_shingles).alias("n_blocks"))
+    crowded = led.join(broadcast_if_small(checkpoint(sizes.where("n_blocks > 1")), 32), "leader")
+    blocks = crowded.select("leader", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"), "node", "n_copies", "text")
+    return blocks.groupBy("leader", "block").applyInArrow(find, "node long, n_copies long, core long")
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    """Each ``node`` of a core with the lowest one there, and its ``n_links`` to the documents of the others."""
+    totals = checkpoint(cores.groupBy("core").agg(F.min("node").alias("lowest"), F.sum("n_copies").alias("n_all")))
+    counted = cores.join(broadcast_if_small(totals, 48), "core")
+    return counted.selectExpr("node", "lowest", "n_all - n_copies AS n_links")
+
+
+def seat_in_tiles(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """A row per set and tile (``leader``, ``low``, ``high``) in which it is compared.
+
+    A leader's sets are hashed into blocks, and a tile is a block with itself or with another. The sets of its
+    largest ``core`` have blocks of their own, which meet those of the loose sets but never each other.
+    """
+    led = placed.select("*", F.posexplode("leaders").alias("n_earlier", "leader"))
+    parts = led.groupBy("leader", "core").agg(F.count("*").alias("n"), _load().alias("load"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    settled = F.coalesce(largest["load"], F.lit(0))
+    sizes = parts.groupBy("leader").agg(
+        F.sum("n").alias("n"),
+        largest["core"].alias("largest_core"),
+        F.ceil(settled / block_shingles).alias("n_settled"),
+        F.ceil((F.sum("load") - settled) / block_shingles).alias("n_loose"),
+    )
+    is_settled, n_loose, draw = F.col("core") == F.col("largest_core"), F.col("n_loose"), F.xxhash64("node")
+    n_tiles = F.when(is_settled, n_loose).otherwise(n_loose + F.col("n_settled"))
+    return (
+        led.join(broadcast_if_small(checkpoint(sizes.where("n > 1 AND n_loose > 0")), 64), "leader")
+        .withColumn("block", F.when(is_settled, n_loose + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, n_loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .selectExpr(
             "leader",
             "least(block, other) AS low",
             "greatest(block, other) AS high",
             "block",
             "node",
+            "core",
             "n_copies",
             "text",
             "slice(leaders, 1, n_earlier) AS earlier_leaders",
         )
     )
 
+
+def _compare(seats: DataFrame, shingler: Shingler, threshold: Threshold) -> DataFrame:
+    """Per tile and linked ``node``: the lowest node it is connected to there, and its ``n_links`` to documents."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, shingler, threshold.percent)
 
@@ -159,14 +211,16 @@ def _compare(
 
 
 def _compare_tile(tile: pa.Table, shingler: Shingler, min_percent: int) -> pa.Table:
-    """A pair is counted under the first leader it has in common, in the tile of its two blocks, and so only once."""
+    """A pair is counted once: by its core, or else under its first common leader in the tile of its two blocks."""
     nodes, n_copies, blocks = (tile[name].to_numpy() for name in ("node", "n_copies", "block"))
+    cores = tile["core"].fill_null(-1).to_numpy()
     is_one_block = tile["low"][0] == tile["high"][0]
     similar = similar_sets([shingler(text) for text in tile["text"].to_pylist()], min_percent)
     met_before = scan_lists([np.array(leaders, np.int64) for leaders in tile["earlier_leaders"].to_pylist()])
     lowest, n_links = nodes.copy(), np.zeros_like(nodes)
     for number, (is_similar, n_meetings) in enumerate(zip(similar, met_before)):
-        partners = np.flatnonzero(is_similar & (n_meetings == 0) & (is_one_block | (blocks[:number] != blocks[number])))
+        is_counted = (n_meetings > 0) | ((cores[:number] == cores[number]) & (cores[number] >= 0))
+        partners = np.flatnonzero(is_similar & ~is_counted & (is_one_block | (blocks[:number] != blocks[number])))
         if len(partners):
             n_links[partners] += n_copies[number]
             n_links[number] += n_copies[partners].sum()

@@ -43,14 +43,29 @@ def scan_lists(sets: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.bincount(owners[entries], minlength=number)
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The elements that most of the sets hold."""
+    elements, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return elements[2 * counts > len(sets)]
+
+
+def is_in_core(own: np.ndarray, centre: np.ndarray, min_percent: int) -> bool:
+    """Whether a set is so near to a centre that it is similar to every other set of which that holds.
+
+    At worst two sets lack different elements of the centre and add different ones, so each may use half the slack.
+    """
+    shared = len(np.intersect1d(own, centre, assume_unique=True))
+    drift = 100 * (len(centre) - shared) + min_percent * (len(own) - shared)
+    return 2 * drift <= (100 - min_percent) * len(centre)
+
+
 def similar_sets(sets: Sequence[np.ndarray], min_percent: int) -> Iterator[np.ndarray]:
     """For each set in turn, which sets before it have a Jaccard similarity of ``min_percent`` or more with it.
 
     Each set is first replaced by its difference from what most of the sets hold. That leaves the differences
     between sets as they are, and removes the long lists which near copies would otherwise scan over and over.
     """
-    elements, counts = np.unique(np.concatenate(sets), return_counts=True)
-    usual = elements[2 * counts > len(sets)]
+    usual = consensus(sets)
     oddities = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
     sizes, n_odd = (np.array([len(own) for own in group]) for group in (sets, oddities))
     for number, shared in enumerate(scan_lists(oddities)):
