@@ -121,19 +121,23 @@ def _spans_of(text: str, span_sentences: int, min_words: int) -> Iterator[tuple[
 def _list_spans(batches: Iterable[pa.RecordBatch], span_sentences: int, min_words: int) -> Iterator[pa.RecordBatch]:
     """All spans of some documents.
 
-    A span that repeats an earlier one in the same few megabytes is known to go, and is sent on under its
-    document's key. So the task that ranks a very common span gets one row per slice, not one per copy.
+    Spans that repeat earlier ones in the same few megabytes are known to go, and are sent on as unbroken runs under
+    their document's key. So the task that ranks a very common span gets one row per slice, not one per copy.
     """
     for piece in text_slices(batches, _SLICE_BYTES):
         seen, rows = set(), []
         documents = rows_in([piece.sort_by([("doc_id", "ascending"), ("content", "ascending")])])
         for doc_id, content, text in dict.fromkeys(documents):
+            known = []
             for digest, start, stop in _spans_of(text, span_sentences, min_words):
-                if digest in seen:
-                    rows.append((content ^ (doc_id or 0), 0, doc_id, content, start, stop, True))
-                else:
+                if digest not in seen:
                     seen.add(digest)
                     rows.append((*struct.unpack(_HASH_LAYOUT, digest), doc_id, content, start, stop, False))
+                elif known and start <= known[-1][1]:
+                    known[-1][1] = max(known[-1][1], stop)
+                else:
+                    known.append([start, stop])
+            rows += [(content ^ (doc_id or 0), 0, doc_id, content, start, stop, True) for start, stop in known]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SPANS)))
 
 
