@@ -34,6 +34,9 @@ LAYOUTS = {
     "sections": f"<div><h1>Title</h1><p>{ONE}</p><div><h2>No.</h2><p>{TWO}</p></div></div><div><p>{NOISE}<p>b</div>",
     "teasers": f'<div><div class="post-header"><h1>Title</h1></div><p>{ONE}<p>No.<p>{TWO}</div>'
     f"<article>{NOISE}</article>",
+    "nameless comments": f"<div>{BODY}</div><div><div><h3>12 Comments</h3></div>" + f"<p>{NOISE}</p>" * 12,
+    "comments inside": f"<article>{BODY}<section><h2>Leave a reply</h2><h4>Guest</h4><p>{NOISE}</section></article>",
+    "advert label": f"<article><h1>Title</h1><p>{ONE}<p>ADVERTISEMENT<p>No.<p>{TWO}</article>",
     "line breaks": f"<div><h1>Title</h1>{ONE}<br><br>No.<br> <br/>{TWO}</div>",
 }
 
@@ -43,6 +46,26 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{MENU}<div><p>{ONE}<p>{TWO}</div></form>",
+        f'<div class="page has-sidebar"><div><p>{ONE}<p>{TWO}</div><div class="sidebar">{NOISE}</div></div>',
+        f'<article class="comments-open tag-social"><p>{ONE}<p>{TWO}</article><aside>{NOISE * 5}</aside>',
+        f'<div><p>{ONE}<p>{TWO}<p class="no-comments">Nobody has written yet.</div>',
+        f"<div><p>{ONE}<p>{TWO}</div><form><p>{NOISE * 5}</form>",
+    ],
+    ids=["page in a form", "layout class", "article's states", "small state", "long form"],
+)
+def test_wrappers_are_told_from_furniture_without_a_headline(page):
+    assert main_text(page) == f"{ONE}\n\n{TWO}"
+
+
+def test_comments_end_with_their_section_and_a_headline_never_starts_them():
+    page = f"<article><h1>Comments</h1><p>{ONE}<h2>Comments (1)</h2><p>{NOISE}<h2>Update</h2><p>{TWO}</article>"
+    assert main_text(page) == f"Comments\n\n{ONE}\n\nUpdate\n\n{TWO}"
+
+
 def test_text_goes_on_after_an_inset():
     page = f"<div><p>{ONE}</p><div><p>Fig. 1</p><p>A pump</p></div><p>{TWO}</p></div><div><p>{THREE[:90]}<p>x</div>"
     assert main_text(page) == f"{ONE}\n\nFig. 1\n\nA pump\n\n{TWO}"

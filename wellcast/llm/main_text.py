@@ -27,10 +27,19 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    cookies copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# With one of these, a name such as "has-sidebar" or "comments-open" may describe a page and not its furniture.
+_STATE_WORDS = frozenset("category closed disabled enabled has layout no open tag with without".split())
+# How pages head their readers' comments and label their adverts, in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"""(\d+\ )? ((reader|user)s?\ )? (comments?|kommentare?|comentarios?|commentaires?) (\ ?\(\d+\))? :?
+    | \d+\ (repl(y|ies)|responses?) | leave\ a\ (comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|publicidad|publicité", re.IGNORECASE)
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BOXES = frozenset("article center div main td".split())
@@ -62,7 +71,7 @@ def main_text(page: str, window_lines: int = 3, surge_chars: int = 80) -> str:
     """The article of one page."""
     lines, elements = strip_markup(page.removeprefix("\N{BYTE ORDER MARK}"))
     in_article = _covered(filter(_is_article, elements), len(lines))
-    stripped = _covered(_furniture(lines, elements, in_article), len(lines))
+    stripped = _covered([*_furniture(lines, elements, in_article), *_labelled_furniture(lines, elements)], len(lines))
     shown = [not gone and not _is_menu(line) for line, gone in zip(lines, stripped)]
     boxes = _boxes(elements, shown, in_article)
 
@@ -129,21 +138,49 @@ def _covered(spans: Iterable[Element | range], n_lines: int) -> list[int]:
 
 
 def _furniture(lines: Sequence[Line], elements: Sequence[Element], in_article: Sequence[int]) -> Iterator[Element]:
-    """The marked elements, but for an article's own header and for wrappers around headline and most of the text."""
+    """The marked elements, but for an article's own header and for wrappers.
+
+    A wrapper holds most of the text, and either has the headline, is marked by states alone or is a form with menus.
+    """
     chars = [0, *accumulate(0 if line.tag in HEADINGS else _plain_chars(line) for line in lines)]
     headlines = [0, *accumulate(line.tag == "h1" for line in lines)]
+    menus = [0, *accumulate(map(_is_menu, lines))]
     for element in elements:
-        names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-        words, role = {word.lower() for word in _NAME_WORD.findall(names)}, element.attributes.get("role")
-        marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS) | ({role} & _FURNITURE_ROLES)
-        if in_article[element.start] or words & _ARTICLE_WORDS:
-            marks.discard("header")
-        has_headline = headlines[element.stop] > headlines[element.start]
-        is_wrapper = has_headline and 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
-        if marks and not is_wrapper and element.tag not in ("html", "body", "main"):
+        marks, states = _marks(element, in_article[element.start] > 0)
+        if not (marks or states) or element.tag in ("html", "body", "main"):
+            continue
+        n_chars, n_headlines, n_menus = (sums[element.stop] - sums[element.start] for sums in (chars, headlines, menus))
+        may_wrap = n_headlines or not marks or (marks == {"form"} and n_menus)
+        if not (may_wrap and 2 * n_chars > chars[-1]):
             yield element
 
 
+def _marks(element: Element, is_in_article: bool) -> tuple[set[str], set[str]]:
+    """The words that call an element furniture, and those that may only tell its state, as they do on an article."""
+    marks = ({element.tag} & _FURNITURE_TAGS) | ({element.attributes.get("role")} & _FURNITURE_ROLES)
+    states = set()
+    for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        (states if words & _STATE_WORDS else marks).update(words & _FURNITURE_WORDS)
+        is_in_article |= bool(words & _ARTICLE_WORDS)
+    return marks - {"header"} if is_in_article else marks, set() if _is_article(element) else states
+
+
+def _labelled_furniture(lines: Sequence[Line], elements: Sequence[Element]) -> Iterator[range]:
+    """What only its text gives away: advert labels, and comments from their heading to the end of its section."""
+    headings = []
+    for number, line in enumerate(lines):
+        if line.tag != "h1" and _ADVERT_LABEL.fullmatch(line.text):
+            yield range(number, number + 1)
+        elif line.tag != "h1" and line.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(line.text):
+            headings.append(range(number, number + 1))
+    holders = [element for element in elements if element.stop - element.start > 1]
+    for heading, holder in _innermost_boxes(headings, holders).items():
+        below, rank = range(heading.stop, holder.stop if holder else len(lines)), lines[heading.start].tag
+        peers = (number for number in below if lines[number].tag in HEADINGS and lines[number].tag <= rank)
+        yield range(heading.start, next(peers, below.stop))
+
+
 def _boxes(elements: Sequence[Element], shown: Sequence[bool], in_article: Sequence[int]) -> list[Element]:
     """The elements whose edges leave blank lines: outermost articles, and boxes of several lines outside them."""
     before = [0, *accumulate(shown)]
