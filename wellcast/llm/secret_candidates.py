@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 # Words that, near a string, speak for or against its being a credential.
 SECRET_CUES = frozenset(
-    """apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret
-    token""".split()
+    """apikey auth authorization bearer clave credential credentials kennwort key pass passe passphrase passwd password
+    passwort pwd secret token""".split()
 )
 HARMLESS_CUES = frozenset(
     "base build checksum commit digest etag guid hash id integrity md revision sha trace uuid version".split()
@@ -28,15 +28,25 @@ ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "hf_
 
 # No branch can fail after a long scan and then try again a character later, so matching stays linear.
 _CANDIDATE = re.compile(
-    r"""(?P<key_block> -----BEGIN[A-Z ]{0,20}PRIVATE\ KEY-----
-      (?: [^-]*-----END[A-Z ]{0,20}PRIVATE\ KEY----- | (?:\s+[\w+/=]{16,})* ) )
+    r"""(?P<key_block> -----BEGIN[A-Z ]{0,20}PRIVATE\ KEY(?:\ BLOCK)?-----
+      (?: [^-]*(?:-(?!----)[^-]*)* -----END[A-Z ]{0,20}PRIVATE\ KEY(?:\ BLOCK)?-----
+        | (?:\s+(?:Proc-Type|DEK-Info|Version|Comment):.*)* (?:\s+[\w+/=]{16,})* ) )
     | ://[^\s:/@]{1,64}: (?P<url_password> [^\s/@]{1,256} ) @
-    | (?:=>?|:(?!//)=?)[ \t]{0,8}["'`]?
-      (?P<assigned> [^\s"'`,;=:][^\s"'`,;=]{5,} (?:={1,2}(?!["'`]?\w))? )
+    | (?:=>?|:(?!//)=?)[ \t]{0,8}["'`]? (?=[^\s"'`,;=:][^\s"'`,;=]{5}) (?!\S{0,5}&\w{1,32}=)
+      (?P<assigned> [^\s"'`,;=&]* (?:&(?!\w{1,32}=)[^\s"'`,;=&]*)* (?:={1,2}(?!["'`]?\w))? )
+    | (?=[ >"']) (?i: (?<=password) | (?<=passwd) | (?<=passphrase) | (?<=secret) | (?<=token) | (?<=key) )
+      (?: > | ["'],\ ?["'] | \ (?:is\ )?["'`]? ) (?=[^\s"'`,;=:<>]{0,64}\d)
+      (?P<announced> [^\s"'`,;=:<>]{6,} ) (?![^\s"'`,;<>])
     | (?<![\w+/-]) (?P<long_run> [\w+/-]{16,} (?:\.[\w+/-]{4,})* (?:={1,2}(?!["'`]?\w))? )""",
     re.VERBOSE | re.ASCII,
 )
+# A name such as "accesstoken" or "DBPASSWORD" runs its words together.
+_GLUED_CUE = re.compile("(password|passwd|secret|token|(?:api|access|private|secret)key)$")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Signs that close the sentence or call around a value, unless a quote or tag after them shows them to be its own.
+_CLOSING_SIGNS = ".:)"
+_VALUE_ENDS = ('"', "'", "`", "<")
+_MIN_VALUE_CHARS = 6
 _CONTEXT_CHARS = 48
 _NEIGHBOURS = 3
 _WORD_LENGTHS = range(12, 2, -1)
@@ -52,9 +62,16 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """Private key blocks, passwords in URLs, assigned values and long unbroken runs. They never overlap."""
+    """Private key blocks, passwords in URLs, assigned values and long unbroken runs. They never overlap.
+
+    A value with a digit is also one if a cue announces it, as a flag, a tag, an earlier argument or a sentence does.
+    """
     for found in _CANDIDATE.finditer(text):
         start, stop = found.span(found.lastgroup)
+        if found.lastgroup in ("assigned", "announced") and not text.startswith(_VALUE_ENDS, stop):
+            stop = start + len(text[start:stop].rstrip(_CLOSING_SIGNS))
+            if stop - start < _MIN_VALUE_CHARS:
+                continue
         before, after = text[max(0, start - _CONTEXT_CHARS) : start], text[stop : stop + _CONTEXT_CHARS]
         yield Candidate(text[start:stop], before, after, start)
 
@@ -118,11 +135,12 @@ def _make_up(value: str) -> list[float]:
 
 def _neighbourhood(candidate: Candidate) -> list[bool]:
     """Whether the string is assigned to a name, and which cues stand right before it or a little further off."""
-    before = _words_in(candidate.before.rpartition("\n")[2])[-_NEIGHBOURS:]
+    before = [word for word in _words_in(candidate.before.rpartition("\n")[2]) if word != "is"][-_NEIGHBOURS:]
     after = _words_in(candidate.after.partition("\n")[0])[:_NEIGHBOURS]
     reaches = before[-1:], before, after
     return [
         candidate.before.rstrip(" \t\"'`").endswith(("=", ":", ">")),
         candidate.after.startswith("@") and "://" in candidate.before,
-        *[not cues.isdisjoint(words) for cues in (SECRET_CUES, HARMLESS_CUES) for words in reaches],
+        *[any(word in SECRET_CUES or _GLUED_CUE.search(word) for word in words) for words in reaches],
+        *[not HARMLESS_CUES.isdisjoint(words) for words in reaches],
     ]

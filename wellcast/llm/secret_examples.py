@@ -5,6 +5,7 @@ Every credential here is made up: random characters in the shapes that real ones
 
 from __future__ import annotations
 
+import base64
 import random
 import string
 import uuid
@@ -37,6 +38,11 @@ _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
 _ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}"')
+_ANNOUNCEMENTS = ("--{} {}", "<{0}>{1}</{0}>", "set('{}', '{}')", "the {} is {}")
+# Short forms and numbers that are common in names, and the expressions of code in which names stand.
+_ACRONYMS = "ABC AES API BOM CPU DB GL HTTP ID IO IP JSON RGB SHA SQL SSL TCP TLS UDF URL UTF XML".split()
+_NAME_NUMBERS = ("", "", "", "0", "1", "2", "3", "8", "16", "32", "64", "256", "v1", "v4", "v6", "2D")
+_EXPRESSIONS = ("{}", "{}", "_{}", "{}()", "{}({})", "{}({}", "{}.{}", "{}.{}()", "{}[{}]", "{}):", "({}<<{})", "{}+{}")
 
 
 def starter_findings(spark: SparkSession, n_lines: int = 6000, seed: int = 42) -> DataFrame:
@@ -51,7 +57,8 @@ class _Lines(random.Random):
     def findings(self, n_lines: int) -> Iterator[tuple]:
         for _ in range(n_lines):
             path = self.choice(_PATHS)
-            secret, phrase = self.leak() if self.random() < 0.4 else (None, self.lookalike())
+            harmless = self.choice([self.lookalike, self.code])
+            secret, phrase = self.leak() if self.random() < 0.35 else (None, harmless())
             if secret is None and self.random() < 0.03:
                 path, phrase = self.choice(["go.sum", "yarn.lock", "vendor/modules.txt"]), self.run(_BASE64, 28, 88)
             stray = self.run(string.punctuation, 1, 3) if self.random() < 0.2 else ""
@@ -64,12 +71,15 @@ class _Lines(random.Random):
         prefix = self.choice(ISSUER_PREFIXES)
         body = self.run(_BASE62, 16, 16).upper() if prefix.isupper() else self.run(_BASE62, 20, 60)
         issued, opaque = prefix + body, self.run(self.choice([_BASE62, _BASE64]), 32, 64)
-        chosen = self.word().title() + self.run(string.digits + "!#$", 2, 5)
+        stem = self.choice([self.word(), self.word() + self.word(), self.foreign_word(5, 14)])
+        chosen = self.choice([stem, stem.title()]) + self.run(string.digits + "!#$", 2, 5)
         any_shape = self.choice([issued, opaque, chosen, self.cased(self.run(_HEX, 12, 64)), self.run(_BASE62, 8, 24)])
-        named = self.assigned(self.choice(["", self.word() + "_"]) + self.choice(sorted(SECRET_CUES)), any_shape)
+        named = self.told(self.choice(["", self.word() + "_"]) + self.choice(sorted(SECRET_CUES)), any_shape)
         block = f"-----BEGIN PRIVATE KEY-----\n{self.run(_BASE64, 64, 400)}\n-----END PRIVATE KEY-----"
         in_url = f"postgres://{self.word()}:{any_shape}@{self.word()}.example.com"
-        others = [(opaque, opaque), (any_shape, f"Bearer {any_shape}"), (block, block), (any_shape, in_url)]
+        login = base64.b64encode(f"{self.word()}:{chosen}".encode()).decode()
+        header = self.choice([(any_shape, f"Bearer {any_shape}"), (login, f"Authorization: Basic {login}")])
+        others = [(opaque, opaque), header, (block, block), (any_shape, in_url)]
         return self.choices([(any_shape, named), (issued, issued), self.choice(others)], [5, 3, 2])[0]
 
     def lookalike(self) -> str:
@@ -98,6 +108,32 @@ class _Lines(random.Random):
             ]
         )
 
+    def code(self) -> str:
+        """A piece of a program or of its settings, whose names mix cases, digits and signs as passwords do."""
+        operand = self.choice([self.symbol(), self.word(), self.run(string.digits, 1, 3)])
+        expression = self.choice(_EXPRESSIONS).format(self.choice([self.symbol(), self.symbol(), self.word()]), operand)
+        figure = self.choice(".-:").join(self.run(string.digits, 1, 4) for _ in range(3))
+        setting = self.choice([self.run(_BASE62, 6, 12), self.run(_BASE62 + string.punctuation, 6, 20), figure])
+        call = f"{self.word()}.{self.symbol()}{self.choice(['', '()', '[0]', f'({operand})'])}"
+        phrases = [
+            self.assigned(self.choice([self.symbol(), self.foreign_word(1, 9)]), expression),
+            self.assigned(self.foreign_word(1, 9), setting),
+            self.told(self.choice(sorted(SECRET_CUES)), self.choice([call, call, figure])),
+            f"{self.symbol()}{self.choice('_.')}{self.symbol()}",
+        ]
+        return self.choices(phrases, [4, 2, 2, 2])[0]
+
+    def symbol(self) -> str:
+        """A name in a program, such as ``IPv6Address`` or ``BOM_UTF32``."""
+        parts = [self.choice([self.word(), self.foreign_word(2, 7)]).title() for _ in range(self.randint(1, 3))]
+        short_form = self.choice(["", self.choice(_ACRONYMS)]) + self.choice(_NAME_NUMBERS)
+        parts.insert(self.randint(0, len(parts)), short_form)
+        spaced = "_".join(filter(None, parts))
+        return self.choice(["".join(parts), "".join(parts), spaced.upper(), spaced.lower()])
+
+    def told(self, name: str, value: str) -> str:
+        return self.choice(_ANNOUNCEMENTS).format(name, value) if self.random() < 0.3 else self.assigned(name, value)
+
     def assigned(self, name: str, value: str) -> str:
         return self.choice(_ASSIGNMENTS).format(self.cased(name), value)
 
