@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.llm.made_up import documents, prose, words
+from wellcast.llm import jaccard_join
 from wellcast.llm.components import connected_components
 from wellcast.llm.jaccard_join import drop_near_duplicates, link_near_duplicates, seat_in_tiles
 from wellcast.llm.jaccard_signatures import Threshold, choose_boundary
@@ -75,6 +76,37 @@ def test_crowds_of_tight_and_loose_near_copies_equal_brute_force(spark):
     assert sorted(linked.select(RESULT).collect()) == brute_force(rows, 4, 85)
 
 
+def edited_copies(template, n_copies, n_edits):
+    """Made-up copies of a list of words, each with one of the numbers ``n_edits`` of its words replaced."""
+    draw = random.Random(n_copies)
+    for _ in range(n_copies):
+        places = draw.sample(range(len(template)), draw.choice(n_edits))
+        yield " ".join(words(draw.random(), 1)[0] if i in places else word for i, word in enumerate(template))
+
+
+def test_components_without_link_counts_equal_brute_force(spark, families):
+    # Most of these copies have so few links that random blocks miss them.
+    texts = [text for _, text in families] + list(edited_copies(words("sparse", 200), 300, [2, 3, 3, 3, 4]))
+    rows = list(enumerate(texts))
+    linked = link_near_duplicates(documents(spark, rows), 5, 80, block_shingles=4000, count_links=False)
+    assert "n_links" not in linked.columns
+    assert sorted(linked.select(RESULT[:3]).collect()) == [row[:3] for row in brute_force(rows, 5, 80)]
+
+
+def test_dropping_a_crowd_of_loose_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+    n_seats = []
+
+    def counting(placed, block_shingles):
+        seats = seat_in_tiles(placed, block_shingles)
+        n_seats.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard_join, "seat_in_tiles", counting)
+    docs = documents(spark, list(enumerate(edited_copies(words(1, 200), 2000, [1, 3, 3, 3]))))
+    assert [row.doc_id for row in drop_near_duplicates(docs, block_shingles=20_000).collect()] == [0]
+    assert n_seats == [0]
+
+
 def test_the_sets_of_a_core_meet_only_the_loose_ones(spark):
     def n_seats(n_in_core, n_loose):
         fields = "id AS node", "250L AS n_shingles", "1L AS n_copies", "'' AS text", "array(0L) AS leaders"

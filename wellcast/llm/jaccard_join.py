@@ -5,7 +5,8 @@
 3. The first set under a signature leads all others under it. Similar sets thus have a leader in common,
    while a set that shares too little of its prefix with anyone drops out.
 4. Where a leader has more sets than a block holds, those that lie close to their consensus form a core. They
-   are certain to link with each other, so they are counted and not compared.
+   are certain to link with each other, so they are counted and not compared. If links need not be counted, a
+   core is wider: all sets that comparisons within random blocks have already connected.
 5. All other pairs of a leader's sets are compared in full, in tiles of bounded size, by scanning inverted
    lists. A tile reports one link per set and a count, never the pairs.
 6. The links are joined up into components.
@@ -30,6 +31,8 @@ from wellcast.sources.storage import checkpoint, scratch_tables
 
 # A set loads its block like this many shingles at least, which bounds the number of sets in a tile as well.
 _MIN_LOAD = 250
+# A set that is dealt into two random blocks ties them together, and a few such sets tie all blocks of a crowd.
+_DEALS = 2
 
 
 def link_near_duplicates(
@@ -38,13 +41,17 @@ def link_near_duplicates(
     min_percent: int = 80,
     boundary: int | None = None,
     block_shingles: int = 400_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """A row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, its ``key`` and its ``keeper``'s.
 
     Two documents link if their sets of shingles share at least ``min_percent`` of their union. The component
-    is named by the smallest id that links lead to. A null or wordless text has the empty set and no links.
-    A repeated row is a copy like any other. A null id takes part, but names a component only if all its ids
-    are null. Further columns are ignored.
+    is named by the smallest id that links lead to, its keeper; a document without links has a null ``keeper``.
+    A null or wordless text has the empty set and no links. A repeated row is a copy like any other. A null id
+    takes part, but names a component only if all its ids are null. Further columns are ignored.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, but sets that are known to be
+    connected are not compared again, so a connected crowd of near copies costs only in proportion to its size.
 
     ``boundary`` (by default chosen by cost) and ``block_shingles`` (a task compares two such blocks at a
     time) change the work and never the result.
@@ -61,20 +68,21 @@ def link_near_duplicates(
         boundary = boundary or choose_boundary(sets, threshold)
         members = store(_members(_leaders(prefixes, boundary, threshold), sets, boundary, threshold))
         candidates = store(_with_texts(members, texts))
-        cores = store(_find_cores(candidates, shingler, threshold, block_shingles))
+        find_cores = _tight_cores if count_links else _connected_cores
+        cores = store(find_cores(candidates, shingler, threshold, block_shingles))
         placed = candidates.join(broadcast_if_small(cores.select("node", "core"), 32), "node", "left")
         seats = seat_in_tiles(placed, block_shingles)
         links = store(_compare(seats, shingler, threshold).union(_links_in_cores(cores)))
 
         groups = broadcast_if_small(store(_groups(sets, links)), 128)
-        keeper, n_links = F.coalesce("keeper", "key"), F.coalesce("n_links", F.lit(0))
-        described = [keeper["doc_id"].alias("component_id"), n_links.alias("n_links"), "key", keeper.alias("keeper")]
+        counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+        described = [F.coalesce("keeper", "key")["doc_id"].alias("component_id"), *counted, "key", "keeper"]
         return checkpoint(profiles.join(groups, "digest", "left").select("key.doc_id", "n_shingles", *described))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Of each component of :func:`link_near_duplicates` the one row that names it, with all its columns."""
-    linked = link_near_duplicates(docs, **settings).where("n_links > 0")
+    linked = link_near_duplicates(docs, count_links=False, **settings).where("keeper IS NOT NULL")
     key, name = row_key("text"), unused_name(docs, "key")
     keepers = match_rows(docs, key, linked.where("key <=> keeper").select("key"), "semi")
     once_each = keepers.withColumn(name, key).dropDuplicates([name]).drop(name)
@@ -138,8 +146,8 @@ def _load() -> Column:
     return F.sum(F.greatest("n_shingles", F.lit(_MIN_LOAD)))
 
 
-def _find_cores(candidates: DataFrame, shingler: Shingler, threshold: Threshold, block_shingles: int) -> DataFrame:
-    """The ``node`` and ``n_copies`` of each set that is in a ``core``.
+def _tight_cores(candidates: DataFrame, shingler: Shingler, threshold: Threshold, block_shingles: int) -> DataFrame:
+    """The ``node`` and ``n_copies`` of each set that is in a ``core``, all of whose sets link with each other.
 
     Every block of a leader's sets finds a consensus of its own, whose hash names the core. So blocks need not
     meet: nearly always they agree, and where they do not, their sets are compared like any others.
@@ -158,6 +166,28 @@ def _find_cores(candidates: DataFrame, shingler: Shingler, threshold: Threshold,
     return blocks.groupBy("leader", "block").applyInArrow(find, "node long, n_copies long, core long")
 
 
+def _connected_cores(candidates: DataFrame, shingler: Shingler, threshold: Threshold, block_shingles: int) -> DataFrame:
+    """Like :func:`_tight_cores`, but a ``core`` is merely connected, and each of its sets stands for one copy."""
+    links = _compare(seat_in_random_blocks(candidates, block_shingles), shingler, threshold)
+    roots = connected_components(links.select("node", "lowest"))
+    return roots.selectExpr("explode(array(node, root)) AS node", "1L AS n_copies", "root AS core").distinct()
+
+
+def seat_in_random_blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Rows as of :func:`seat_in_tiles`, but two per set and crowded leader, in blocks that meet only themselves."""
+    led = candidates.withColumn("leader", F.explode("leaders"))
+    sizes = led.groupBy("leader").agg(F.ceil(_load() / block_shingles).alias("n_blocks"))
+    crowded = checkpoint(sizes.where(F.col("n_blocks") > _DEALS))
+    block = F.col("deal") * F.col("n_blocks") + F.pmod(F.xxhash64("node", "leader", "deal"), "n_blocks")
+    no_history = {"core": F.lit(None).cast("long"), "earlier_leaders": F.array().cast("array<long>")}
+    return (
+        led.join(broadcast_if_small(crowded, 32), "leader")
+        .withColumn("deal", F.explode(F.lit(list(range(_DEALS)))))
+        .select("leader", *[block.alias(name) for name in ("low", "high", "block")], "node", "n_copies", "text")
+        .withColumns(no_history)
+    )
+
+
 def _links_in_cores(cores: DataFrame) -> DataFrame:
     """Each ``node`` of a core with the lowest one there, and its ``n_links`` to the documents of the others."""
     totals = checkpoint(cores.groupBy("core").agg(F.min("node").alias("lowest"), F.sum("n_copies").alias("n_all")))
