@@ -94,6 +94,13 @@ def test_there_is_no_depth_limit(spark):
     assert tree.transform(rows).where("label != prediction").isEmpty()
 
 
+def test_dozens_of_levels_of_large_nodes_leave_the_plan_small(spark):
+    rows = small_table(spark, [(float(n), "ab"[n % 2]) for n in range(36)], "x double, label string").coalesce(1)
+    tree = Tree(inputCols=["x"], taskRows=2, **TARGET).fit(rows)
+    assert tree_size(tree) == (36, 35, 1)
+    assert tree.nodes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**70
+
+
 def test_one_deep_tree_stands_for_all_shallower_ones(points):
     def grow(depth):
         return Tree(inputCols=["x", "y"], maxDepth=depth, **TARGET).fit(rows_of(points, "train"))

@@ -4,15 +4,16 @@ MLlib's trees stop at depth 30, merge leaves that predict one class, live in one
 samples by partition. These have no such limits. Growth follows PLANET (Panda and others, 2009): large
 nodes are split level by level from distributed counts, and each small one is finished by one task.
 
-The task modules import nothing else of the library, and travel with the tasks to executors that lack it.
+The task modules import only each other, and travel with the tasks to executors that lack the library.
 """
 
 from pyspark import cloudpickle
 
-from wellcast.ml.gini import splitting, walking
+from wellcast.ml.gini import packing, splitting, walking
 from wellcast.ml.gini.estimators import Forest, Tree
 from wellcast.ml.gini.model import TreeModel
 
+cloudpickle.register_pickle_by_value(packing)
 cloudpickle.register_pickle_by_value(splitting)
 cloudpickle.register_pickle_by_value(walking)
 
