@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.ml.gini import Tree
+from wellcast.ml.gini import Forest, Tree, growth
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
 FEATURES = ["x", "y", "noise", "fixed"]
@@ -43,3 +43,13 @@ def test_a_fit_leaves_no_copy_of_its_rows_behind(spark, wide):
     assert bytes_added(spark, before) < N_WIDE_ROWS * len(WIDE) / 4
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     assert tree.transform(wide).where("label != prediction").isEmpty()
+
+
+def test_a_forest_stores_no_rows_per_tree_and_is_the_same_when_finished_in_turns(spark, wide, monkeypatch):
+    forest = Forest(inputCols=WIDE, keyCol="id", numTrees=4, maxDepth=4, **TARGET)
+    at_once = forest.fit(wide).nodes.orderBy("tree", "path").collect()
+    monkeypatch.setattr(growth, "_DEALT_ROWS_PER_CORE", 1)
+    before = shared_files(spark)
+    in_turns = forest.fit(wide, {forest.taskRows: 12_000})
+    assert bytes_added(spark, before) < N_WIDE_ROWS * len(WIDE) / 4
+    assert in_turns.nodes.orderBy("tree", "path").collect() == at_once
