@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.ml.gini import Forest, Tree, growth
+from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
 FEATURES = ["x", "y", "noise", "fixed"]
@@ -53,3 +53,24 @@ def test_a_forest_stores_no_rows_per_tree_and_is_the_same_when_finished_in_turns
     in_turns = forest.fit(wide, {forest.taskRows: 12_000})
     assert bytes_added(spark, before) < N_WIDE_ROWS * len(WIDE) / 4
     assert in_turns.nodes.orderBy("tree", "path").collect() == at_once
+
+
+@pytest.fixture(scope="module")
+def forest(points):
+    return Forest(inputCols=FEATURES, keyCol="id", numTrees=6, taskRows=700, **TARGET).fit(points)
+
+
+@pytest.fixture
+def too_large(forest, monkeypatch):
+    """The forest, where a task has room for any one of its trees but not for all, and joins are ruled out."""
+    monkeypatch.setattr(model, "_BLOCK_BYTES", 1)
+    monkeypatch.delattr(TreeModel, "_judge_by_joins")
+    limited = TreeModel(forest.nodes, inputCols=FEATURES, classes=TARGET["classes"], broadcastNodes=900)
+    assert limited.broadcast() is None
+    return limited
+
+
+def test_a_forest_too_large_to_broadcast_is_scored_without_copying_rows_per_tree(points, forest, too_large):
+    rows = points.crossJoin(points.sparkSession.range(40).toDF("copy")).coalesce(1)
+    found, expected = (own.transform(rows).orderBy("id", "copy").toArrow() for own in (too_large, forest))
+    assert found.to_pydict() == expected.to_pydict()
