@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from wellcast.ml import importance
 from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
@@ -74,3 +75,10 @@ def test_a_forest_too_large_to_broadcast_is_scored_without_copying_rows_per_tree
     rows = points.crossJoin(points.sparkSession.range(40).toDF("copy")).coalesce(1)
     found, expected = (own.transform(rows).orderBy("id", "copy").toArrow() for own in (too_large, forest))
     assert found.to_pydict() == expected.to_pydict()
+
+
+def test_swaps_in_a_forest_too_large_to_broadcast_are_scored_by_their_detours(points, forest, too_large):
+    found, expected = (
+        importance.tree_permutation_importance(points, own, "id", "label", repeats=2) for own in (too_large, forest)
+    )
+    assert found.collect() == expected.collect()
