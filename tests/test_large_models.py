@@ -82,3 +82,9 @@ def test_swaps_in_a_forest_too_large_to_broadcast_are_scored_by_their_detours(po
         importance.tree_permutation_importance(points, own, "id", "label", repeats=2) for own in (too_large, forest)
     )
     assert found.collect() == expected.collect()
+
+
+def test_a_fitted_forest_is_stored_in_a_few_bytes_per_node(spark, wide):
+    noisy, before = wide.withColumn("label", F.expr("chr(97 + pmod(xxhash64(id), 3))")), shared_files(spark)
+    fitted = Forest(inputCols=WIDE, keyCol="id", numTrees=2, **TARGET).fit(noisy)
+    assert bytes_added(spark, before) < 8 * fitted.nodes.count()
