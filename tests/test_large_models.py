@@ -88,3 +88,11 @@ def test_a_fitted_forest_is_stored_in_a_few_bytes_per_node(spark, wide):
     noisy, before = wide.withColumn("label", F.expr("chr(97 + pmod(xxhash64(id), 3))")), shared_files(spark)
     fitted = Forest(inputCols=WIDE, keyCol="id", numTrees=2, **TARGET).fit(noisy)
     assert bytes_added(spark, before) < 8 * fitted.nodes.count()
+
+
+def test_scoring_by_joins_keeps_no_rows_of_the_levels_it_has_left(spark, wide):
+    tree = Tree(inputCols=WIDE, **TARGET).fit(wide)
+    before = shared_files(spark)
+    scored = tree.transform(wide, {tree.broadcastNodes: 0})
+    assert bytes_added(spark, before) < 2 * 8 * N_WIDE_ROWS * len(WIDE)
+    assert scored.where("label = prediction").count() == N_WIDE_ROWS
