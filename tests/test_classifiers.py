@@ -78,6 +78,18 @@ def test_permutation_importance_equals_scoring_every_shuffled_table(points):
     assert found["fixed"].losses == [0, 0]
 
 
+def test_text_of_few_values_is_shuffled_as_codes_and_comes_back_unchanged(points):
+    # The bytes that are no UTF-8 are made up for the test.
+    texts = {"gappy": "nullif(kind, 'p')", "absent": "string(NULL)", "free": "string(id)", "odd": "string(X'FF')"}
+    rows, features = points.withColumns({name: F.expr(own) for name, own in texts.items()}), ["x", "kind", *texts]
+    paired = importance._with_donors_by_code(rows, "id", features, 2, 42, 900)
+    assert paired.count() == 1800 and with_donors(rows, "id", features, 2, seed=42).exceptAll(paired).isEmpty()
+    step = paired._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.child()
+    assert set(step.schema().fieldNames()) & {"label", "kind", *texts} == {"free", "odd"}
+
+
 def test_following_detours_in_a_forest_equals_rescoring_it(points):
     rows = points.withColumns({"flag": F.col("x") > 15, "absent": F.lit(None).cast("double")})
     features = ["x", "y", "noise", "fixed", "flag", "absent"]

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -60,3 +61,12 @@ def test_donors_are_random_but_repeatable(spark):
     assert (found == donors(spark.range(n - 1, -1, -1, 3))).all()
     assert all(abs(np.corrcoef(np.arange(n), repeat)[0, 1]) < 5 / math.sqrt(n) for repeat in found)
     assert (found[0] == found[1]).mean() < 0.02
+
+
+def test_wide_rows_are_sorted_by_more_tasks_than_narrow_ones(spark):
+    def n_tasks(n_columns):
+        rows = spark.range(10).withColumns({f"c{place}": F.col("id") for place in range(n_columns - 1)})
+        paired = with_donors(rows, "id", rows.columns, repeats=5, seed=42, n_rows=10**8)
+        return int(re.search(r"\[_ring#\w+\], (\d+)", paired._jdf.queryExecution().analyzed().toString())[1])
+
+    assert n_tasks(30) > 4 * n_tasks(2)
