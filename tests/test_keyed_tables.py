@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
 from wellcast.operators.frames import small_table
@@ -68,3 +69,36 @@ def test_a_growing_table_gets_more_buckets_and_its_changes_still_add_up(spark, t
     expected = Counter((key, (key >= 5) + (key >= 8)) for key in range(50))
     assert totals == Counter(table.read().collect()) == expected
     assert table.changes_since(table.last_write()).count() == 0
+
+
+def bytes_shuffled(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def bulky_rows(spark):
+    """Two thousand rows of about a thousand bytes that hardly compress."""
+    text = ", ".join(f"sha2(string(8 * id + {part}), 512)" for part in range(8))
+    return spark.range(0, 2000, 1, 2).selectExpr("int(id) AS k", f"concat({text}) AS text")
+
+
+def test_a_table_started_from_a_join_shuffles_its_rows_once(spark, tmp_path):
+    rows, extra = bulky_rows(spark), spark.range(1000, 2500, 1, 2).selectExpr("int(id) AS k", "int(id % 7) AS at")
+    table, before = KeyedTable(spark, str(tmp_path), "k", bucket_rows=500), bytes_shuffled(spark)
+    table.replace_with_join(rows, extra, StructType.fromDDL("k int, text string, at int"))
+    assert 1_500_000 < bytes_shuffled(spark) - before < 3_000_000
+    assert len(list(Path(table.versions.current().path).glob("key_bucket=*/*.parquet"))) == 4
+    assert_same_rows(table.read().collect(), rows.join(extra, "k", "left").collect())
+
+
+def test_untouched_rows_are_not_shuffled_when_the_keys_are_too_many_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, str(tmp_path), "k", max_broadcast_keys=0)
+    table.replace(bulky_rows(session))
+    before = bytes_shuffled(spark)
+    changes = small_table(session, [(5, "z"), (9000, "z")], "k int, text string")
+    table.merge(changes, lambda rows: latest_per_key(rows, "k", ["text"]))
+    assert dict(table.read().collect()) == dict(bulky_rows(session).collect()) | {5: "z", 9000: "z"}
+    assert 0 < bytes_shuffled(spark) - before < 100_000

@@ -27,8 +27,8 @@ def resurvey_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     pumps = outputs.keyed_table("pumps", KEY)
     if not pumps.exists():
-        original = tables.features.join(tables.labels, KEY, "left").withColumn("is_original", F.lit(True))
-        pumps.replace(original.to(incoming.schema.toNullable()))
+        original = tables.features.withColumn("is_original", F.lit(True))
+        pumps.replace_with_join(original, tables.labels, incoming.schema.toNullable())
     outputs.keyed_table("quarantine", "report_id").merge(tables.reports.where(anonymous), DataFrame.distinct)
     pumps.merge(incoming, _latest_facts_and_status)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellcast.functions.values import as_category
-from wellcast.operators.frames import small_table
+from wellcast.operators.frames import small_table, sort_task_count
 from wellcast.operators.latest import latest_per_key
 from wellcast.sources.storage import Files
 from wellcast.sources.versions import Versions
@@ -25,13 +25,14 @@ _BUCKET = "key_bucket"
 # Every stored row carries the number of the write that gave it its values.
 _WRITE = "_write"
 _MAX_BUCKETS = 2**17
+_BITMAP_WORDS = 2**20
 
 
 class KeyedTable:
     """Buckets hold about ``bucket_rows`` rows, and one is written whole again after ``max_layers`` merges into it.
 
     Up to ``max_broadcast_keys`` touched keys are broadcast, so that the rows of their buckets are scanned
-    but not shuffled; beyond that the join is an ordinary one, on a key that is unique on both sides.
+    but not shuffled. Beyond that a bitmap of their hashes is, and only the rows that it lets through are joined.
     """
 
     def __init__(
@@ -65,11 +66,21 @@ class KeyedTable:
 
     def replace(self, df: DataFrame) -> None:
         """Store rows with distinct keys in place of all earlier ones, in as many buckets as they need."""
-        n_rows, write = df.count(), self.last_write() + 1
-        n_buckets = min(max(1, math.ceil(n_rows / self.bucket_rows)), _MAX_BUCKETS)
-        room = 2 * max(n_rows, self.bucket_rows) - n_rows
-        note = {"schema": df.schema.jsonValue(), "write": write, "n_buckets": n_buckets, "room": room, "layers": {}}
-        self._commit(df.withColumn(_WRITE, F.lit(write)), note, {})
+        note = self._first_note(df.count())
+        self._commit(df.withColumn(_WRITE, F.lit(note["write"])), {**note, "schema": df.schema.jsonValue()}, {})
+
+    def replace_with_join(self, df: DataFrame, extra: DataFrame, schema: StructType) -> None:
+        """:meth:`replace` with the left join of the rows and a few ``extra`` columns by key, laid out as ``schema``.
+
+        Both sides are dealt out by bucket, so one shuffle serves the join and the write.
+        """
+        n_rows = df.count()
+        note = {**self._first_note(n_rows), "schema": schema.jsonValue()}
+        n_tasks = note["n_buckets"] * math.ceil(sort_task_count(self.spark, n_rows, len(schema)) / note["n_buckets"])
+        task = F.pmod(self._hash(), n_tasks).cast("int")
+        df, extra = (side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (df, extra))
+        joined = df.join(extra.hint("shuffle_hash"), ["_task", self.key], "left").to(schema)
+        self._commit(joined.withColumn(_WRITE, F.lit(note["write"])), note, {}, is_dealt=True)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Update and insert rows. ``incoming`` may repeat keys, but none may be null.
@@ -113,13 +124,21 @@ class KeyedTable:
         removed = self._match(removed, added.select(self.key), added.count() if write else 0, "left_semi")
         return added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1))).drop(_WRITE)
 
+    def _first_note(self, n_rows: int) -> dict:
+        n_buckets = min(max(1, math.ceil(n_rows / self.bucket_rows)), _MAX_BUCKETS)
+        room = 2 * max(n_rows, self.bucket_rows) - n_rows
+        return {"write": self.last_write() + 1, "n_buckets": n_buckets, "room": room, "layers": {}}
+
+    def _hash(self) -> Column:
+        return F.xxhash64(as_category(self.key))
+
     def _bucket(self, note: dict) -> Column:
-        return F.pmod(F.xxhash64(as_category(self.key)), note["n_buckets"]).cast("string").alias(_BUCKET)
+        return F.pmod(self._hash(), note["n_buckets"]).cast("string").alias(_BUCKET)
 
-    def _commit(self, rows: DataFrame, note: dict, touched: dict[str, int]) -> None:
-        """Write the rows as a new top layer of each bucket that they fall into."""
+    def _commit(self, rows: DataFrame, note: dict, touched: dict[str, int], is_dealt: bool = False) -> None:
+        """Write the rows as a new top layer of each bucket that they fall into, dealing them out unless they are."""
         filed = rows.select("*", self._bucket(note))
-        if note["n_buckets"] > 1:
+        if note["n_buckets"] > 1 and not is_dealt:
             filed = filed.hint("rebalance", _BUCKET)
 
         def write(folder: str) -> dict:
@@ -151,8 +170,18 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def _match(self, rows: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-        sized = F.broadcast(keys) if n_keys <= self.max_broadcast_keys else keys
-        return rows.join(sized, self.key, how).select(rows.columns)
+        if n_keys <= self.max_broadcast_keys:
+            return rows.join(F.broadcast(keys), self.key, how).select(rows.columns)
+        word = F.pmod(F.shiftright(self._hash(), 32), _BITMAP_WORDS).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(self._hash(), 58).cast("int"))
+        bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+        marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+        may_match = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+        # Spark would move a semi or anti join in front of the filter, and shuffle every row after all.
+        checked = marked.where(may_match).join(keys.distinct().withColumn("_found", F.lit(True)), self.key, "left")
+        if how == "left_semi":
+            return checked.where("_found").select(rows.columns)
+        return checked.where("_found IS NULL").select(rows.columns).union(marked.where(~may_match).select(rows.columns))
 
 
 def _changed_buckets(note: dict, other: dict) -> list[str]:
