@@ -80,7 +80,8 @@ def test_permutation_importance_equals_scoring_every_shuffled_table(points):
 
 def test_text_of_few_values_is_shuffled_as_codes_and_comes_back_unchanged(points):
     # The bytes that are no UTF-8 are made up for the test.
-    texts = {"gappy": "nullif(kind, 'p')", "absent": "string(NULL)", "free": "string(id)", "odd": "string(X'FF')"}
+    texts = {"gappy": "nullif(kind, 'p')", "absent": "string(NULL)", "free": "string(id)"}
+    texts["odd"] = "concat(kind, string(X'FF'))"
     rows, features = points.withColumns({name: F.expr(own) for name, own in texts.items()}), ["x", "kind", *texts]
     paired = importance._with_donors_by_code(rows, "id", features, 2, 42, 900)
     assert paired.count() == 1800 and with_donors(rows, "id", features, 2, seed=42).exceptAll(paired).isEmpty()
