@@ -1,14 +1,17 @@
 """Large models must cost little disk and memory, and give the results of small ones."""
 
 import os
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wellcast.ml import importance
 from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
+from wellcast.ml.gini.splitting import Splitter
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
 FEATURES = ["x", "y", "noise", "fixed"]
@@ -96,3 +99,21 @@ def test_scoring_by_joins_keeps_no_rows_of_the_levels_it_has_left(spark, wide):
     scored = tree.transform(wide, {tree.broadcastNodes: 0})
     assert bytes_added(spark, before) < 2 * 8 * N_WIDE_ROWS * len(WIDE)
     assert scored.where("label = prediction").count() == N_WIDE_ROWS
+
+
+def test_a_row_that_is_drawn_often_is_held_once_and_counts_like_its_copies():
+    rows = np.random.default_rng(0).integers(0, 7, (2000, 10), np.uint8)
+    splitter = Splitter(np.zeros((9, 255)), n_classes=7, n_tried=3, min_leaf_rows=1, max_depth=6)
+
+    def finished(own, draws):
+        ((_, *arrays),) = splitter.finish_nodes([(0, ((0, "", 1), own, np.full(len(own), draws, np.uint8)))])
+        return [array.tolist() for array in arrays]
+
+    copies = rows.repeat(100, axis=0)
+    expected = finished(copies, 1)
+    tracemalloc.start()
+    try:
+        assert finished(rows, 100) == expected
+        assert tracemalloc.get_traced_memory()[1] < copies.nbytes
+    finally:
+        tracemalloc.stop()
