@@ -117,3 +117,23 @@ def test_a_row_that_is_drawn_often_is_held_once_and_counts_like_its_copies():
         assert tracemalloc.get_traced_memory()[1] < copies.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_refits_without_each_feature_bin_the_rows_once_and_leave_only_their_trees(spark, wide, monkeypatch):
+    learn_edges, learned = growth.learn_edges, []
+    monkeypatch.setattr(growth, "learn_edges", lambda *given: learned.append(given) or learn_edges(*given))
+    rows = wide.withColumn("split", F.expr("IF(id % 5 = 0, 'validation', 'train')"))
+    before, sent_before = shared_files(spark), set(os.listdir(spark.sparkContext._temp_dir))
+    ranked = importance.drop_column_importance(rows, Tree(inputCols=["x0", "id", "x1"], maxDepth=5, **TARGET))
+    assert len(learned) == 1 and bytes_added(spark, before) < N_WIDE_ROWS
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= sent_before
+    assert {row.feature for row in ranked.collect() if row.importance > 0} == {"x0", "x1"}
+
+
+def test_a_refit_on_shared_bins_has_the_nodes_of_a_fit_from_the_start(points):
+    forest, kept = Forest(inputCols=FEATURES, keyCol="id", numTrees=2, maxBins=8, **TARGET), ["noise", "x", "fixed"]
+    with forest.refitting(points) as fit:
+        found = fit(kept)
+    expected = forest.fit(points, {forest.inputCols: kept})
+    assert found["inputCols"] == kept
+    assert found.nodes.orderBy("tree", "path").collect() == expected.nodes.orderBy("tree", "path").collect()
