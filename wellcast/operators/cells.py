@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wellcast.functions.values import as_category, as_number, constant, named
+from wellcast.functions.values import as_category, as_number, constant, named, quoted
 from wellcast.operators.columns import columns_by_type
-from wellcast.operators.frames import small_table
+from wellcast.operators.frames import small_table, task_count
+
+# A column with more distinct values than this is crowded: the tasks that count them must grow with the rows.
+_MAX_FEW_VALUES = 100_000
+_BUCKETS_PER_TASK = 256
 
 
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -35,15 +39,23 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``column_name`` and distinct value, given as ``value_text`` or ``value_number``.
 
     Both are null for the missing value. Each type of column is counted as that type, so whole
-    numbers are told apart also beyond the range in which doubles can.
+    numbers are told apart also beyond the range in which doubles can. A large table is read
+    several times, first to find its crowded columns, so it should be stored or cached.
     """
     numeric, text = columns_by_type(df, columns)
     whole = [name for name in numeric if isinstance(df.schema[name].dataType, IntegralType)]
     real = [name for name in numeric if name not in whole]
+    n_rows = df.count()
+    crowded = _crowded_columns(df, columns) if n_rows > _MAX_FEW_VALUES else set()
 
     def count(names: list[str], read: Callable[[str], Column], *slots: str) -> DataFrame:
-        counts = df.select(_cells(names, read, "value")).groupBy("_place", "value").count()
-        return _with_names(counts, names).selectExpr("column_name", *slots, "count")
+        parts = []
+        if few := [name for name in names if name not in crowded]:
+            parts.append(_with_names(df.select(_cells(few, read, "value")).groupBy("_place", "value").count(), few))
+        if many := [name for name in names if name in crowded]:
+            cells = df.select(_cells(many, read, "value"))
+            parts.append(_with_names(_count_in_shares(cells, n_rows * len(many)), many))
+        return reduce(DataFrame.union, parts).selectExpr("column_name", *slots, "count")
 
     kinds = [
         (text, as_category, "value", "double(NULL)"),
@@ -80,6 +92,32 @@ def for_every_column(per_column: DataFrame, columns: Sequence[str], counts: Sequ
     return names.join(F.broadcast(per_column), "column_name", "left").fillna(0, list(counts))
 
 
+def _crowded_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The columns that seem to have many values. This decides only how they are counted, never the counts.
+
+    Values that are hashed into as many slots fill 63% of them. One word per column shows which of the first are filled.
+    """
+    slots = [f"least(pmod(hash({quoted(name)}), {_MAX_FEW_VALUES}), 63)" for name in columns]
+    filled = df.selectExpr(*[f"bit_count(bit_or(shiftleft(1L, {slot})))" for slot in slots]).first()
+    return {name for name, n_filled in zip(columns, filled) if n_filled > 0.63 * 64}
+
+
+def _count_in_shares(cells: DataFrame, n_cells: int) -> DataFrame:
+    """The ``count`` per ``_place`` and ``value``, with a bounded share of the values in each task.
+
+    Spark sizes the tasks of an aggregate by compressed bytes, which gives one task many millions of short values.
+    So the cells are dealt out by their number, in hashed buckets. The few buckets that a frequent value
+    overfills are instead summed where they are read, which keeps that value from flooding a task.
+    """
+    n_tasks = task_count(cells.sparkSession, n_cells)
+    bucketed = cells.withColumn("_bucket", F.pmod(F.xxhash64("_place", "value"), F.lit(n_tasks * _BUCKETS_PER_TASK)))
+    overfull = bucketed.groupBy("_bucket").count().where(F.col("count") > n_cells / n_tasks / 2).collect()
+    is_overfull = F.col("_bucket").isin([bucket for bucket, _ in overfull])
+    parts = bucketed.where(~is_overfull).repartition(n_tasks, "_bucket"), bucketed.where(is_overfull)
+    counted = [part.groupBy("_bucket", "_place", "value").count() for part in parts]
+    return reduce(DataFrame.union, counted).drop("_bucket")
+
+
 def _cells(columns: Sequence[str], read: Callable[[str], Column], name: str) -> Column:
     """A row per cell, marked by its column's ``_place``, which is half as costly to group by as its name."""
     if not columns:
