@@ -1,10 +1,14 @@
 """Profiles of large tables must give every task a bounded share, and the results of small ones."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.test_jobs_against_sql import plans_run
 from wellcast.operators import cells, frames
+from wellcast.plans.profiling.columns import profile_report
 
 N_ROWS = 40_000
 ROWS_PER_TASK = 5_000
@@ -32,3 +36,16 @@ def test_no_task_counts_more_than_its_share_of_values(table, monkeypatch):
     counts = cells.value_counts(table, table.columns).withColumn("task", F.spark_partition_id()).toArrow()
     assert max(counts.group_by("task").aggregate([([], "count_all")])["count_all"].to_pylist()) < 1.5 * ROWS_PER_TASK
     assert_same_rows(list(zip(*counts.drop_columns("task").to_pydict().values())), expected)
+
+
+def test_a_report_joins_the_wide_rows_once_and_neither_sorts_nor_keeps_them(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "_MIN_ROWS_PER_TASK", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    earlier = plans_run(session)
+    profile = profile_report(session, awkward, str(tmp_path))
+    plans = plans_run(session, after=max(earlier, default=-1)).values()
+    (joining,) = [plan for plan in plans if "hashpartitioning(id#" in plan and "funder#" in plan]
+    assert "ShuffledHashJoin" in joining and "Sort" not in joining
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("train-*"))
+    assert not profile.isEmpty()

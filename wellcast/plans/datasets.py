@@ -26,6 +26,15 @@ def with_test_pumps(split: DataFrame, test: DataFrame) -> DataFrame:
     return split.withColumn("is_test", F.lit(False)).unionByName(unlabelled.withColumn("is_test", F.lit(True)))
 
 
+def labelled_in_full(tables: PumpTables) -> DataFrame:
+    """All columns and the label of the labelled pumps, without sorting the wide rows, which would spill them.
+
+    Each task holds a bounded share of the labels, and its pumps pass by.
+    """
+    n_rows = tables.labels.count()
+    return spread(tables.features, KEY, n_rows).join(spread(tables.labels, KEY, n_rows).hint("shuffle_hash"), KEY)
+
+
 def labelled_for_fitting(tables: PumpTables, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """Key, ``columns`` and label of the labelled pumps, cached in a layout that makes every fit repeatable.
 

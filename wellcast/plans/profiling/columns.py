@@ -14,10 +14,11 @@ from wellcast.operators.ranking import top_k
 from wellcast.operators.redundancy import column_dependencies
 from wellcast.operators.report import full_profile
 from wellcast.operators.split import SPLIT, TRAIN, rows_of
-from wellcast.plans.datasets import split_pumps
+from wellcast.plans.datasets import labelled_in_full, split_pumps
 from wellcast.schema import KEY, MAX_CATEGORIES, NUMERIC
 from wellcast.sources.outputs import Outputs
 from wellcast.sources.pump_tables import PumpTables
+from wellcast.sources.storage import scratch_tables
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
@@ -133,8 +134,9 @@ def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole ``profile`` of the train split: overview, statistics, histograms, values and alerts.
 
-    The profile is one long table with a row per fact; :func:`full_profile` lists its sections.
+    The profile is one long table with a row per fact; :func:`full_profile` lists its sections. Labels are
+    joined once, and the values are counted on a compressed copy of the train rows that goes when the job ends.
     """
-    train = rows_of(split_pumps(PumpTables(spark, data_dir).labelled()), TRAIN).drop(SPLIT)
-    with cached(value_counts(train, train.columns)) as counts:
+    train = rows_of(split_pumps(labelled_in_full(PumpTables(spark, data_dir))), TRAIN).drop(SPLIT)
+    with scratch_tables(spark, "train") as store, cached(value_counts(store(train), train.columns)) as counts:
         return Outputs(spark, output_dir).table("profile").replace(full_profile(counts, train.schema, MAX_CATEGORIES))
