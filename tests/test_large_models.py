@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellcast.ml import importance
 from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
-from wellcast.ml.gini.splitting import Splitter
+from wellcast.ml.gini.splitting import Routes, Splitter
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
 FEATURES = ["x", "y", "noise", "fixed"]
@@ -137,3 +137,27 @@ def test_a_refit_on_shared_bins_has_the_nodes_of_a_fit_from_the_start(points):
     expected = forest.fit(points, {forest.inputCols: kept})
     assert found["inputCols"] == kept
     assert found.nodes.orderBy("tree", "path").collect() == expected.nodes.orderBy("tree", "path").collect()
+
+
+def test_a_blocks_counts_take_a_few_bytes_per_cell():
+    bins = np.random.default_rng(0).integers(0, [[200], [200], [3]], (3, 50_000), np.uint8)
+    splitter = Splitter(np.zeros((2, 255)), n_classes=3, n_tried=2, min_leaf_rows=1, max_depth=None)
+    counted = list(splitter.count_rows([(np.arange(50_000), bins)] * 5, Routes({(0, ""): (1, 0)}, {}, None)))
+    assert all(cells.itemsize + counts.itemsize <= 4 for _, (_, cells, counts) in counted)
+    assert [node["counts"] for node in splitter.decide_nodes(counted)] == [(5 * np.bincount(bins[-1])).tolist()]
+
+
+def test_a_wide_level_is_counted_in_parts_that_give_the_same_nodes(points, monkeypatch):
+    forest = Forest(inputCols=FEATURES, keyCol="id", numTrees=3, maxDepth=2, **TARGET)
+    sent, widths = growth._Growth._sent, []
+
+    def noting_widths(grown, take, sizes):
+        if take.__name__ == "count_rows":
+            widths.append(len(sizes))
+        return sent(grown, take, sizes)
+
+    monkeypatch.setattr(growth._Growth, "_sent", noting_widths)
+    monkeypatch.setattr(growth, "_NODES_PER_COUNT", 2)
+    in_parts = forest.fit(points, {forest.taskRows: 600}).nodes.orderBy("tree", "path").collect()
+    assert widths[:2] == [2, 1] and max(widths) == 2
+    assert in_parts == forest.fit(points).nodes.orderBy("tree", "path").collect()
