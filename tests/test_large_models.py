@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wellcast.ml import importance
+from wellcast.ml.boosting import BoostedTrees
+from wellcast.ml.boosting.rows import BinnedRows
 from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
 from wellcast.ml.gini.splitting import Routes, Splitter
 
@@ -161,3 +163,18 @@ def test_a_wide_level_is_counted_in_parts_that_give_the_same_nodes(points, monke
     in_parts = forest.fit(points, {forest.taskRows: 600}).nodes.orderBy("tree", "path").collect()
     assert widths[:2] == [2, 1] and max(widths) == 2
     assert in_parts == forest.fit(points).nodes.orderBy("tree", "path").collect()
+
+
+def test_boosting_keeps_only_its_latest_margins_on_disk_and_none_afterwards(spark, wide, monkeypatch):
+    before, advance, added = shared_files(spark), BinnedRows.advance, []
+
+    def noting_files(binned, rounds):
+        outcome = advance(binned, rounds)
+        added.append({folder for folder, _ in shared_files(spark).keys() - before.keys()})
+        return outcome
+
+    monkeypatch.setattr(BinnedRows, "advance", noting_files)
+    monkeypatch.setattr("wellcast.ml.boosting.rows._ROUNDS_PER_CHECKPOINT", 1)
+    BoostedTrees(inputCols=WIDE[:3], maxRounds=3, maxDepth=1, **TARGET).fit(wide)
+    assert [len(folders) for folders in added] == [1, 2, 2, 2] and added[-1] != added[-2]
+    assert bytes_added(spark, before) == 0
