@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from wellcast.ml import importance
@@ -14,6 +15,7 @@ from wellcast.ml.boosting import BoostedTrees
 from wellcast.ml.boosting.rows import BinnedRows
 from wellcast.ml.gini import Forest, Tree, TreeModel, growth, model
 from wellcast.ml.gini.splitting import Routes, Splitter
+from wellcast.sources.storage import checkpoint
 
 TARGET = {"labelCol": "label", "classes": ["a", "b", "c"]}
 FEATURES = ["x", "y", "noise", "fixed"]
@@ -178,3 +180,40 @@ def test_boosting_keeps_only_its_latest_margins_on_disk_and_none_afterwards(spar
     BoostedTrees(inputCols=WIDE[:3], maxRounds=3, maxDepth=1, **TARGET).fit(wide)
     assert [len(folders) for folders in added] == [1, 2, 2, 2] and added[-1] != added[-2]
     assert bytes_added(spark, before) == 0
+
+
+def test_a_forest_too_large_to_broadcast_stores_less_than_a_plain_copy_of_the_scored_rows(spark, points, too_large):
+    before = shared_files(spark)
+    rows = checkpoint(points.crossJoin(spark.range(40).toDF("copy")).coalesce(1))
+    plain, before = bytes_added(spark, before), shared_files(spark)
+    scored = too_large.transform(rows)
+    assert bytes_added(spark, before) < plain
+    assert scored.count() == rows.count()
+
+
+def test_a_forest_too_large_to_broadcast_leaves_other_columns_as_they_are(points, forest, too_large):
+    others = {
+        "a.b": F.expr("map(kind, array(nullif(x, 3), double('NaN')))"),
+        "row": F.expr("named_struct('at', timestamp_seconds(id), 'cost', CAST(x / 7 AS DECIMAL(20, 4)))"),
+        "shares": array_to_vector(F.array("x", "y")),
+        "nothing": F.lit(None),
+        # Made up for the test: text that is no UTF-8.
+        "values": F.expr("concat(kind, string(X'FF'))"),
+    }
+    rows = points.withColumns(others).withMetadata("kind", {"comment": "a letter"})
+    found, expected = (own.transform(rows).withColumn("values", F.hex("values")) for own in (too_large, forest))
+    assert found.dtypes == expected.dtypes and found.schema["kind"] == rows.schema["kind"]
+    assert repr(found.orderBy("id").collect()) == repr(expected.orderBy("id").collect())
+    assert too_large.transform(rows.where("id < 0")).isEmpty()
+
+
+def test_swaps_in_a_forest_too_large_to_broadcast_move_a_byte_per_feature(points, too_large, monkeypatch):
+    with_donors, lent = importance.with_donors, []
+
+    def noting_values(rows, *given, **named):
+        lent.append(rows.first()["_values"])
+        return with_donors(rows, *given, **named)
+
+    monkeypatch.setattr(importance, "with_donors", noting_values)
+    importance.tree_permutation_importance(points, too_large, "id", "label", repeats=1)
+    assert [(type(values), len(values)) for values in lent] == [(bytes, len(FEATURES))]
