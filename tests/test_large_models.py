@@ -217,3 +217,10 @@ def test_swaps_in_a_forest_too_large_to_broadcast_move_a_byte_per_feature(points
     monkeypatch.setattr(importance, "with_donors", noting_values)
     importance.tree_permutation_importance(points, too_large, "id", "label", repeats=1)
     assert [(type(values), len(values)) for values in lent] == [(bytes, len(FEATURES))]
+
+
+def test_a_fit_prepares_each_row_once(spark, points):
+    prepared = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: prepared.add(1) or value, "double", useArrow=False)
+    Tree(inputCols=["x", "y"], maxDepth=2, **TARGET).fit(points.withColumn("x", counting("x")))
+    assert prepared.value == points.count()

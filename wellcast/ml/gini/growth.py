@@ -5,8 +5,8 @@ The passes use RDDs, because those can give back the files of a shuffle as soon
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 from itertools import chain, groupby, islice
 from typing import NamedTuple
@@ -20,12 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wellcast.ml.gini import packing, splitting
 from wellcast.ml.gini.splitting import MAX_BINS, Node, Routes, Splitter, child_keys, root_keys
-from wellcast.operators.frames import cached_blocks, task_count
+from wellcast.operators.frames import cached, cached_blocks, task_count
 from wellcast.operators.quantiles import equal_count_edges
 from wellcast.operators.ranking import top_k
 from wellcast.sources.storage import checkpoint, scratch_tables
 
-_BLOCKS, _PIECES, _NODES = map(from_arrow_schema, (splitting.BLOCKS, packing.PIECES, packing.UNPACKED))
+_RANKED, _BLOCKS = map(from_arrow_schema, (splitting.RANKED, splitting.BLOCKS))
+_PIECES, _NODES = map(from_arrow_schema, (packing.PIECES, packing.UNPACKED))
 # Trees are finished a few at a time, so that about this many rows per core, or one tree's, are on disk at once.
 _DEALT_ROWS_PER_CORE = 750_000
 # Every block sends counts for every large node, and there are more of both in a larger table. So a level is
@@ -51,28 +52,26 @@ class Binned(NamedTuple):
 
 @contextmanager
 def binned_rows(rows: DataFrame, max_bins: int) -> Iterator[Binned]:
-    """Rows of hashed key, class index and feature values, binned and cached for the length of the block."""
-    edges, n_rows = learn_edges(rows, max_bins)
-    binned = rows.mapInArrow(partial(splitting.bin_rows, edges=edges), _BLOCKS)
-    with cached_blocks(binned.rdd.mapPartitions(partial(splitting.make_blocks, n_features=len(edges)))) as blocks:
+    """Rows of hashed key, class index and feature values, binned and cached for the length of the block.
+
+    Preparing the rows often costs more than binning them, so they are read once, and kept as ranks until then.
+    """
+    with ExitStack() as held:
+        with cached(rows.mapInArrow(splitting.rank_rows, _RANKED)) as ranked:
+            edges, n_rows = learn_edges(ranked, max_bins)
+            binned = ranked.drop("n").mapInArrow(partial(splitting.bin_rows, edges=edges), _BLOCKS)
+            blocks = binned.rdd.mapPartitions(partial(splitting.make_blocks, n_features=len(edges)))
+            held.enter_context(cached_blocks(blocks)).count()
         yield Binned(rows.sparkSession, blocks, edges, n_rows)
 
 
-def learn_edges(rows: DataFrame, max_bins: int) -> tuple[np.ndarray, int]:
-    """The candidate thresholds of each feature in the array ``values``, and the number of rows.
+def learn_edges(ranked: DataFrame, max_bins: int) -> tuple[np.ndarray, int]:
+    """The candidate thresholds of each feature of ranked batches, and the number of rows.
 
     A feature with no more values than bins is cut midway between all of them, any other at exact quantiles.
     """
-
-    def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1)
-            values, counts = zip(*(np.unique(column + 0.0, return_counts=True) for column in matrix.T))
-            features = np.arange(len(values)).repeat([len(own) for own in values])
-            yield pa.record_batch({"feature": features, "value": np.concatenate(values), "n": np.concatenate(counts)})
-
-    per_batch = rows.select("values").mapInArrow(count_values, "feature long, value double, n long")
-    with scratch_tables(rows.sparkSession, "values") as store:
+    per_batch = ranked.select(F.inline(F.arrays_zip("feature", "value", "n")))
+    with scratch_tables(ranked.sparkSession, "values") as store:
         counts = store(per_batch.groupBy("feature", "value").agg(F.sum("n").alias("n")))
         lowest = top_k(counts, max_bins + 1, ["value"], by=["feature"]).groupBy("feature")
         listed = dict(lowest.agg(F.sort_array(F.collect_list("value"))).collect())

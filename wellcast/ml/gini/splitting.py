@@ -18,6 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NODE = {"tree": pa.int32(), "path": pa.string(), "key": pa.int64()}
+RANKED = pa.schema(
+    {"feature": pa.list_(pa.int32()), "value": pa.list_(pa.float64()), "n": pa.list_(pa.int32()), "rows": pa.binary()}
+)
 BLOCKS = pa.schema({"keys": pa.binary(), "bins": pa.binary()})
 NODES = pa.schema(
     {
@@ -90,13 +93,28 @@ def gathered(parts: Iterable[Sequence[bytes]], n_bytes: int) -> Iterator[list[tu
         yield held
 
 
+def rank_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of hashed key, class index and feature values: one row of ``RANKED`` per batch.
+
+    It lists and counts each feature's distinct values. Its compressed ``rows`` hold their ranks in place of them.
+    """
+    for batch in batches:
+        columns = np.add(batch[2].flatten().to_numpy().reshape(batch.num_rows, -1).T, 0.0, order="C")
+        values, counts = zip(*(np.unique(column, return_counts=True) for column in columns))
+        ranks = map(narrowed, map(np.searchsorted, values, columns))
+        features = np.arange(len(values)).repeat([len(own) for own in values])
+        fields = features, np.concatenate(values), np.concatenate(counts), compressed([batch[0], batch[1], *ranks])
+        yield pa.record_batch([[field] for field in fields], names=RANKED.names).cast(RANKED)
+
+
 def bin_rows(batches: Iterable[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """From rows of hashed key, class index and feature values: a small block per batch, as bytes."""
+    """From each row of ``RANKED``: a small block, as bytes."""
     for batch in batches:
-        row_keys, labels = batch[0].to_numpy(), batch[1].to_numpy()
-        values = batch[2].flatten().to_numpy().reshape(len(labels), len(edges))
-        bins = np.stack([*map(np.searchsorted, edges, values.T), labels]).astype(np.uint8)
-        yield pa.record_batch([[row_keys.tobytes()], [bins.tobytes()]], schema=BLOCKS)
+        for features, values, rows in zip(batch["feature"], batch["value"], batch["rows"]):
+            row_keys, labels, *ranks = (column.to_numpy() for column in expanded(rows.as_py()))
+            distinct = np.split(values.values.to_numpy(), _runs(features.values.to_numpy())[0][1:])
+            bins = np.stack([*map(np.take, map(np.searchsorted, edges, distinct), ranks), labels]).astype(np.uint8)
+            yield pa.record_batch([[row_keys.tobytes()], [bins.tobytes()]], schema=BLOCKS)
 
 
 def make_blocks(binned: Iterable[Sequence[bytes]], n_features: int) -> Iterator[Block]:
